@@ -79,7 +79,10 @@ def volatility_columns(s: Series, n: int = 6) -> dict[str, Column]:
 
 def momentum_columns(s: Series, periods) -> dict[str, Column]:
     """momentum_k = (x[i] / x[i-k] - 1) * 100; null without a non-zero base."""
-    return {f"momentum_{k}": pct_change(s.x, F.lag(s.x, k).over(s.window())) for k in periods}
+    return {
+        f"momentum_{k}": (F.try_divide(s.x, F.lag(s.x, k).over(s.window())) - F.lit(1.0)) * F.lit(100.0)
+        for k in periods
+    }
 
 
 def target_columns(s: Series, horizons) -> dict[str, Column]:
