@@ -258,11 +258,11 @@ def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths,
 
 
 def read_features(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
-    """Rows written to the features table, one per (symbol, window_start)."""
-    f = spark.read.parquet(paths.features_table).drop("batch")
-    cols = [c for c in f.columns if c not in ("symbol", "window_start")]
-    return f.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*cols), F.lit(0)).alias("_r")).select(
-        "symbol", "window_start", "_r.*").select(*f.columns)
+    """Rows written to the features table, keeping the last write per (symbol, window_start)."""
+    f = spark.read.parquet(paths.features_table)
+    cols = [c for c in f.columns if c not in ("symbol", "window_start", "batch")]
+    latest = f.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return latest.select("symbol", "window_start", "_r.*").select(*[c for c in f.columns if c != "batch"])
 
 
 def run_bar_store_upsert(spark: SparkSession, source: TopicSource, store_dir: str, out_dir: str,
