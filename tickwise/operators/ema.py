@@ -37,78 +37,75 @@ def block_length(n: int) -> int:
 
 def _series_windows(keys, order):
     w = Window.partitionBy(*keys).orderBy(*order)
-    return w, w.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy(*keys)
+    return w, w.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def with_warmup_columns(df: DataFrame, keys, order, value: str) -> DataFrame:
-    """Add the row number, expanding mean and running null count of ``value``."""
-    w, cum, _ = _series_windows(keys, order)
-    x = F.col(value)
-    return df.withColumns(
-        {
-            "_ema_i": F.row_number().over(w),
-            "_ema_warm": F.avg(x).over(cum),
-            "_ema_nulls": F.count(F.when(x.isNull(), F.lit(1))).over(cum),
-        }
-    )
-
-
-def ema_column(n: int, keys, order, value: str) -> tuple[dict[str, Column], Column]:
-    """Columns to add (in order) and the final ema_n expression.
+def ema_layers(periods, keys, order, value: str, prefix: str = "ema_") -> list[dict[str, Column]]:
+    """The EMA as dependency layers of columns shared by all ``periods``.
 
-    Requires :func:`with_warmup_columns` to have run.
+    1. row number, expanding mean and running null count (the series window);
+    2. each period's seed ema[n] and null count at row n, carried forward on the same
+       window, plus its block and offset;
+    3. each period's block-local partial sum (one window per period, keyed by block);
+    4. each period's value at the end of the previous block, carried forward;
+    5. the final ``ema_{n}`` columns.
+    Scratch columns start with ``_ema``.
     """
-    if n < 1:
+    if any(n < 1 for n in periods):
         raise ValueError("EMA period must be at least 1")
-    w, cum, whole = _series_windows(keys, order)
+    w, cum = _series_windows(keys, order)
     x = F.col(value)
     i = F.col("_ema_i")
-    a = 2.0 / (n + 1)
-    r = 1.0 - a
-    tag = f"_ema{n}"
-    seed = F.max(F.when(i == n, F.col("_ema_warm"))).over(whole)
-    nulls_at_n = F.max(F.when(i == n, F.col("_ema_nulls"))).over(whole)
-    steps: dict[str, Column] = {f"{tag}_seed": seed, f"{tag}_nulls_n": nulls_at_n}
-    length = block_length(n)
-    if length == 0:
-        after = x
-    else:
-        k = i - F.lit(n)
-        blk = F.floor((k - 1) / F.lit(length))
-        off = (k - 1) - blk * F.lit(length)
-        steps[f"{tag}_blk"] = F.when(k >= 1, blk)
-        steps[f"{tag}_off"] = F.when(k >= 1, off)
-        blk_c, off_c = F.col(f"{tag}_blk"), F.col(f"{tag}_off")
-        in_block = Window.partitionBy(*keys, blk_c).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        term = F.when(blk_c.isNotNull(), F.lit(a) * x * F.pow(F.lit(r), -off_c))
-        seed_part = F.when(blk_c == 0, F.pow(F.lit(r), k) * F.col(f"{tag}_seed")).otherwise(F.lit(0.0))
-        steps[f"{tag}_part"] = F.when(
-            blk_c.isNotNull(), F.pow(F.lit(r), off_c) * F.sum(term).over(in_block) + seed_part
-        )
-        # value at the end of the previous (full) block: its partial at offset L-1
-        prev_end = F.last(F.when(off_c == F.lit(length - 1), F.col(f"{tag}_part")), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        steps[f"{tag}_start"] = F.when(blk_c > 0, prev_end)
-        after = F.col(f"{tag}_part") + F.when(
-            blk_c > 0, F.pow(F.lit(r), off_c + 1) * F.col(f"{tag}_start")
-        ).otherwise(F.lit(0.0))
-    broken = (F.col("_ema_nulls") - F.col(f"{tag}_nulls_n") > 0) | F.col(f"{tag}_seed").isNull()
-    final = F.when(i <= n, F.col("_ema_warm")).when(broken, F.lit(None).cast("double")).otherwise(after)
-    return steps, final
+    one = {
+        "_ema_i": F.row_number().over(w),
+        "_ema_warm": F.avg(x).over(cum),
+        "_ema_nulls": F.count(F.when(x.isNull(), F.lit(1))).over(cum),
+    }
+    two, three, four, five = {}, {}, {}, {}
+    for n in periods:
+        tag = f"_ema{n}"
+        two[f"{tag}_seed"] = F.first(F.when(i == n, F.col("_ema_warm")), ignorenulls=True).over(cum)
+        two[f"{tag}_nulls_n"] = F.first(F.when(i == n, F.col("_ema_nulls")), ignorenulls=True).over(cum)
+        a = 2.0 / (n + 1)
+        r = 1.0 - a
+        length = block_length(n)
+        if length == 0:
+            after = x
+        else:
+            k = i - F.lit(n)
+            blk = F.floor((k - 1) / F.lit(length))
+            two[f"{tag}_blk"] = F.when(k >= 1, blk)
+            two[f"{tag}_off"] = F.when(k >= 1, (k - 1) - blk * F.lit(length))
+            blk_c, off_c = F.col(f"{tag}_blk"), F.col(f"{tag}_off")
+            in_block = Window.partitionBy(*keys, blk_c).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+            term = F.when(blk_c.isNotNull(), F.lit(a) * x * F.pow(F.lit(r), -off_c))
+            seed_part = F.when(blk_c == 0, F.pow(F.lit(r), k) * F.col(f"{tag}_seed")).otherwise(F.lit(0.0))
+            three[f"{tag}_part"] = F.when(
+                blk_c.isNotNull(), F.pow(F.lit(r), off_c) * F.sum(term).over(in_block) + seed_part
+            )
+            # value at the end of the previous (full) block: its partial at offset L-1
+            four[f"{tag}_start"] = F.when(
+                blk_c > 0,
+                F.last(F.when(off_c == F.lit(length - 1), F.col(f"{tag}_part")), ignorenulls=True).over(
+                    w.rowsBetween(Window.unboundedPreceding, -1)),
+            )
+            after = F.col(f"{tag}_part") + F.when(
+                blk_c > 0, F.pow(F.lit(r), off_c + 1) * F.col(f"{tag}_start")
+            ).otherwise(F.lit(0.0))
+        broken = (F.col("_ema_nulls") - F.col(f"{tag}_nulls_n") > 0) | F.col(f"{tag}_seed").isNull()
+        five[f"{prefix}{n}"] = F.when(i <= n, F.col("_ema_warm")).when(broken, F.lit(None).cast("double")).otherwise(after)
+    return [one, two, three, four, five]
+
+
+def apply_layers(df: DataFrame, layers) -> DataFrame:
+    for layer in layers:
+        if layer:
+            df = df.withColumns(layer)
+    return df
 
 
 def add_ema(df: DataFrame, periods, keys=("symbol",), order=("timestamp",), value: str = "price",
             prefix: str = "ema_") -> DataFrame:
     """Append ``ema_{n}`` for each period in ``periods``."""
-    keys, order = list(keys), list(order)
-    out = with_warmup_columns(df, keys, order, value)
-    finals = {}
-    for n in periods:
-        steps, final = ema_column(n, keys, order, value)
-        for name, expr in steps.items():
-            out = out.withColumn(name, expr)
-        out = out.withColumn(f"{prefix}{n}", final)
-        finals[n] = f"{prefix}{n}"
-    scratch = [c for c in out.columns if c.startswith("_ema")]
-    return out.drop(*scratch)
+    out = apply_layers(df, ema_layers(list(periods), list(keys), list(order), value, prefix))
+    return out.drop(*[c for c in out.columns if c.startswith("_ema")])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.calendar import calendar_columns
 from tickwise.functions.numeric import pct_change, ratio_pct
-from tickwise.operators.ema import add_ema
+from tickwise.operators.ema import add_ema, apply_layers, ema_layers
 
 
 @dataclass(frozen=True)
@@ -175,19 +175,22 @@ def add_all_features(df: DataFrame, series: Series = Series(), time_column: str
     """
     s = series
     ema_periods = list(dict.fromkeys(list(preset.ema) + [preset.macd_fast, preset.macd_slow]))
-    layer1 = {}
-    layer1.update(calendar_columns(F.col(time_column)))
-    layer1.update(sma_columns(s, list(dict.fromkeys(list(preset.sma) + [preset.macd_slow]))))
-    layer1.update(bollinger_columns(s, preset.bollinger_n, preset.bollinger_k))
-    layer1["_rsi_d"] = price_change(s)
-    layer1.update(volatility_columns(s, preset.volatility_n))
-    layer1.update(momentum_columns(s, preset.momentum))
+    layers = ema_layers(ema_periods, list(s.keys), list(s.order), s.value)
+    first = dict(layers[0])
+    first.update(calendar_columns(F.col(time_column)))
+    first.update(sma_columns(s, list(dict.fromkeys(list(preset.sma) + [preset.macd_slow]))))
+    first.update(bollinger_columns(s, preset.bollinger_n, preset.bollinger_k))
+    first["_rsi_d"] = price_change(s)
+    first.update(volatility_columns(s, preset.volatility_n))
+    first.update(momentum_columns(s, preset.momentum))
     if labels:
-        layer1.update(target_columns(s, preset.horizons))
-    out = df.withColumns(layer1)
-    out = out.withColumn(f"rsi_{preset.rsi_n}", rsi_column(s, preset.rsi_n))
-    out = add_ema(out, ema_periods, s.keys, s.order, s.value)
+        first.update(target_columns(s, preset.horizons))
+    second = dict(layers[1])
+    second[f"rsi_{preset.rsi_n}"] = rsi_column(s, preset.rsi_n)
+    out = apply_layers(df, [first, second] + layers[2:])
     out = out.withColumn("macd_line", F.col(f"ema_{preset.macd_fast}") - F.col(f"ema_{preset.macd_slow}"))
-    out = out.withColumn("macd_signal", F.avg("macd_line").over(s.trailing(preset.macd_signal)))
+    out = out.withColumns({
+        "macd_signal": F.avg("macd_line").over(s.trailing(preset.macd_signal)),
+    })
     out = out.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal"))
     return out.select(*df.columns, *preset.feature_names(labels))
