@@ -137,3 +137,19 @@ def test_decode_candles(spark):
     rows = decode_candles(env).orderBy("offset").collect()
     assert rows[0].high == 2.0 and rows[0].number_of_trades == 5 and rows[0].interval == "4h"
     assert rows[1].symbol is None and rows[1].open_time is None
+
+
+def test_encoded_records_read_back(spark):
+    import datetime as dt
+    from tickwise.sources.topics import encode_records
+
+    t = dt.datetime(2026, 5, 1, 0, 1)
+    bars = spark.createDataFrame([("abc", t, t + dt.timedelta(minutes=1), 0.1 + 0.2, None, t)],
+                                 "symbol string, window_start timestamp, window_end timestamp, price double, "
+                                 "volume double, timestamp timestamp")
+    msg = encode_records(bars).first()
+    assert msg.key == "abc"
+    assert '"window_start":"2026-05-01T00:01:00.000Z"' in msg.value and "volume" not in msg.value
+    back = spark.createDataFrame([(msg.value,)], "v string").select(
+        F.from_json("v", "symbol string, price double, window_end timestamp").alias("r")).first().r
+    assert back.price == 0.1 + 0.2 and back.symbol == "abc" and back.window_end == t + dt.timedelta(minutes=1)

@@ -13,7 +13,8 @@ from tickwise.operators.lateness import lateness
 from tickwise.plans.common import bars, timed_trades, trade_messages
 from tickwise.schemas import INTERVAL_MS, TRADE_FIELDS
 from tickwise.session import new_work_dir
-from tickwise.sources.topics import message_status, raw_messages, trade_message_columns
+from tickwise.sources.topics import encode_records, message_status, raw_messages, trade_message_columns
+from tickwise.sources.watchlist import keep_tracked
 from tickwise.session import read_table
 
 
@@ -127,3 +128,16 @@ def approx_unique_trades_job(spark: SparkSession, root: str) -> DataFrame:
 def trade_source_batch(spark: SparkSession, root: str) -> DataFrame:
     """The raw trade topic as text (batch view of the stream)."""
     return raw_messages(read_table(spark, root, "trade_envelopes"))
+
+
+def filter_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded trade messages of the watchlist's symbols (trimmed, case ignored);
+    the decoded columns are unchanged and watchlist repeats never duplicate a row."""
+    m = trade_messages(spark, root).where(F.col("symbol").isNotNull())
+    kept = keep_tracked(m, read_table(spark, root, "watchlist"))
+    return kept.select("partition", "offset", *TRADE_FIELDS)
+
+
+def encode_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute bars as keyed messages: key = symbol, value = JSON of every bar column."""
+    return encode_records(bars(spark, root, "1 minute"))

@@ -153,8 +153,16 @@ FROM b GROUP BY symbol"""
 # closed bars of the watermarked stream: bars ending at least the delay before the latest trade
 CLOSED_MINUTE_BARS_SQL = f"""WITH {DECODED_TRADES_CTE}, {bars_cte(60_000)}
 SELECT * FROM bars
-WHERE epoch_us(window_end) <= (SELECT max(ts_ms) FROM decoded WHERE symbol IS NOT NULL) * 1000 - 600000000"""
+WHERE epoch_us(window_end) <= (SELECT max(ts_ms) FROM decoded) * 1000 - 600000000"""
+
+CLOSED_TRADE_CANDLES_SQL = f"""WITH {DECODED_TRADES_CTE}, {trade_candles_cte()}
+SELECT * FROM candles
+WHERE close_time + 1 <= (SELECT max(ts_ms) FROM decoded) - 600000"""
 
 RAW_TRADE_MESSAGES_SQL = """SELECT decode("key") AS "key", decode("value") AS "value", topic, "partition", "offset",
   timezone('UTC', "timestamp") AS "timestamp"
 FROM trade_envelopes"""
+
+TRACKED_TRADE_MESSAGES_SQL = f"""WITH {DECODED_TRADES_CTE}
+SELECT "partition", "offset", symbol, price, quantity, ts_ms AS "timestamp", trade_id, is_buyer_maker
+FROM decoded WHERE lower(trim(symbol)) IN (SELECT lower(trim(symbol)) FROM watchlist)"""

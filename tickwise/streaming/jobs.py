@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickwise.operators.bars import CANDLE_OUTPUT, candle_aggregates, interval_label, time_bars
+from tickwise.operators.bars import CANDLE_OUTPUT, interval_label, time_bars
 from tickwise.operators.dedup import latest_bar_versions
 from tickwise.operators.indicators import Preset
 from tickwise.plans.store import merge_bars
@@ -67,11 +67,19 @@ def trade_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 
 
 def closed_bars(trades: DataFrame, duration: str = "1 minute", delay: str = "10 minutes") -> DataFrame:
-    """Event-time bars that are final: the watermark trails the largest trade time by
-    ``delay``; a bar is appended once its end passes the watermark, and trades for a
-    bar already emitted are dropped (its state is gone)."""
-    t = trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
-    return time_bars(t, duration)
+    """Event-time bars that are final: the watermark trails the largest trade time of
+    any message by ``delay``; a bar is appended once its end passes the watermark, and
+    trades for a bar already emitted are dropped (its state is gone)."""
+    t = trades.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    # Messages without a symbol still advance the watermark: they form their own group,
+    # dropped after aggregation through an aggregate flag (which cannot be pushed below
+    # the watermark the way a filter on the symbol would be).
+    g = t.groupBy(F.col("symbol"), F.window("timestamp", duration).alias("w")).agg(
+        F.avg("price").alias("price"), F.sum("quantity").alias("volume"),
+        F.max(F.col("symbol").isNotNull()).alias("_keyed"))
+    return g.where(F.col("_keyed")).select(
+        "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price", "volume",
+        F.col("w.start").alias("timestamp"))
 
 
 def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, checkpoint: str,
@@ -86,16 +94,34 @@ def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, chec
 def closed_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], delay: str = "10 minutes") -> DataFrame:
     """Exchange-style candles of the trade stream, appended once their interval closes.
 
-    Re-sent copies of a trade are dropped within the watermark before aggregation.
+    Every message with a trade time advances the watermark; only complete trades
+    (symbol, price, quantity, time and id present) enter a candle, and re-sent copies
+    of a trade are dropped within the watermark before aggregation.
     """
-    t = trades.where(
-        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
-        & F.col("timestamp").isNotNull() & F.col("trade_id").isNotNull()
-    ).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["symbol", "trade_id"])
-    t = t.withColumn("timestamp_ms", F.unix_millis("timestamp"))
+    ok = (F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
+          & F.col("trade_id").isNotNull())
+    t = trades.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    t = t.withColumns({"_ok": ok, "_trade": F.when(ok, F.col("trade_id"))})
+    t = t.dropDuplicatesWithinWatermark(["symbol", "_trade"])
+    t = t.withColumn("_ms", F.when(F.col("_ok"), F.unix_millis("timestamp")))
+    order = F.when(F.col("_ok"), F.struct("_ms", "trade_id"))
+    price = F.when(F.col("_ok"), F.col("price"))
+    qty = F.when(F.col("_ok"), F.col("quantity"))
+    taker = F.col("_ok") & (F.col("is_buyer_maker") == F.lit(False))
     g = t.groupBy("symbol", F.window("timestamp", f"{interval_ms // 1000} seconds").alias("w")).agg(
-        *candle_aggregates_ms())
-    return g.select(
+        F.min_by(price, order).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, order).alias("close"),
+        F.sum(qty).alias("volume"),
+        F.sum(price * qty).alias("quote_asset_volume"),
+        F.count(F.when(F.col("_ok"), F.lit(1))).alias("number_of_trades"),
+        F.coalesce(F.sum(F.when(taker, F.col("quantity"))), F.lit(0.0)).alias("taker_buy_base_asset_volume"),
+        F.coalesce(F.sum(F.when(taker, F.col("price") * F.col("quantity"))), F.lit(0.0)).alias(
+            "taker_buy_quote_asset_volume"),
+        F.max(F.col("_ok")).alias("_keyed"),
+    )
+    return g.where(F.col("_keyed")).select(
         "symbol",
         F.unix_millis("w.start").alias("open_time"),
         *CANDLE_OUTPUT[2:7],
@@ -105,15 +131,6 @@ def closed_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], dela
     )
 
 
-def candle_aggregates_ms():
-    """Candle aggregates ordered by epoch-ms trade time, as the batch candles are."""
-    aggs = candle_aggregates()
-    order = F.struct("timestamp_ms", "trade_id")
-    aggs[0] = F.min_by("price", order).alias("open")
-    aggs[3] = F.max_by("price", order).alias("close")
-    return aggs
-
-
 def run_stream_candles(spark: SparkSession, source: TopicSource, candle_dir: str, checkpoint: str,
                        interval_ms: int = INTERVAL_MS["4h"], delay: str = "10 minutes", available_now: bool = True):
     c = closed_candles(trade_stream(spark, source), interval_ms, delay)
