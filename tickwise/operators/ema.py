@@ -44,8 +44,8 @@ def ema_layers(periods, keys, order, value: str, prefix: str = "ema_") -> list[d
     """The EMA as dependency layers of columns shared by all ``periods``.
 
     1. row number, expanding mean and running null count (the series window);
-    2. each period's seed ema[n] and null count at row n, carried forward on the same
-       window, plus its block and offset;
+    2. each period's seed ema[n] and null count at row n (one struct), carried forward
+       on the same window;
     3. each period's block-local partial sum (one window per period, keyed by block);
     4. each period's value at the end of the previous block, carried forward;
     5. the final ``ema_{n}`` columns.
@@ -64,8 +64,10 @@ def ema_layers(periods, keys, order, value: str, prefix: str = "ema_") -> list[d
     two, three, four, five = {}, {}, {}, {}
     for n in periods:
         tag = f"_ema{n}"
-        two[f"{tag}_seed"] = F.first(F.when(i == n, F.col("_ema_warm")), ignorenulls=True).over(cum)
-        two[f"{tag}_nulls_n"] = F.first(F.when(i == n, F.col("_ema_nulls")), ignorenulls=True).over(cum)
+        two[f"{tag}_at_n"] = F.first(
+            F.when(i == n, F.struct(F.col("_ema_warm").alias("seed"), F.col("_ema_nulls").alias("nulls"))),
+            ignorenulls=True,
+        ).over(cum)
         a = 2.0 / (n + 1)
         r = 1.0 - a
         length = block_length(n)
@@ -79,7 +81,7 @@ def ema_layers(periods, keys, order, value: str, prefix: str = "ema_") -> list[d
             blk_c, off_c = F.col(f"{tag}_blk"), F.col(f"{tag}_off")
             in_block = Window.partitionBy(*keys, blk_c).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
             term = F.when(blk_c.isNotNull(), F.lit(a) * x * F.pow(F.lit(r), -off_c))
-            seed_part = F.when(blk_c == 0, F.pow(F.lit(r), k) * F.col(f"{tag}_seed")).otherwise(F.lit(0.0))
+            seed_part = F.when(blk_c == 0, F.pow(F.lit(r), k) * F.col(f"{tag}_at_n.seed")).otherwise(F.lit(0.0))
             three[f"{tag}_part"] = F.when(
                 blk_c.isNotNull(), F.pow(F.lit(r), off_c) * F.sum(term).over(in_block) + seed_part
             )
@@ -92,7 +94,7 @@ def ema_layers(periods, keys, order, value: str, prefix: str = "ema_") -> list[d
             after = F.col(f"{tag}_part") + F.when(
                 blk_c > 0, F.pow(F.lit(r), off_c + 1) * F.col(f"{tag}_start")
             ).otherwise(F.lit(0.0))
-        broken = (F.col("_ema_nulls") - F.col(f"{tag}_nulls_n") > 0) | F.col(f"{tag}_seed").isNull()
+        broken = (F.col("_ema_nulls") - F.col(f"{tag}_at_n.nulls") > 0) | F.col(f"{tag}_at_n.seed").isNull()
         five[f"{prefix}{n}"] = F.when(i <= n, F.col("_ema_warm")).when(broken, F.lit(None).cast("double")).otherwise(after)
     return [one, two, three, four, five]
 
