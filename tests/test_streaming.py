@@ -139,3 +139,57 @@ def test_stream_bars_restart_equals_uninterrupted(spark):
     for key in a:
         assert a[key].window_end == b[key].window_end
         assert _close(a[key].price, b[key].price) and _close(a[key].volume, b[key].volume)
+
+
+def test_stream_dedup_equals_batch_without_late_copies(spark):
+    from tickwise.operators.dedup import earliest_trade_copies
+    from tickwise.streaming.jobs import run_stream_dedup
+
+    rng = random.Random(6)
+    rows = _envelope_rows(rng, 400)
+    # re-send some trades a little later, as a faulty producer would (made up for the test)
+    resent = [(k, v, "market_trades", 1, 1000 + i, t + dt.timedelta(seconds=3), 0)
+              for i, (k, v, _, _, _, t, _) in enumerate(rows[::9])]
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    work = new_work_dir(spark, "test-stream-dedup")
+    spark.createDataFrame(rows + resent, schema).write.parquet(f"{work}/src")
+    src = TopicSource(f"{work}/src", file_glob="*.parquet")
+    run_stream_dedup(spark, src, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out")
+    expected = earliest_trade_copies(decode_trades(spark.createDataFrame(rows + resent, schema)))
+    key = ["symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker"]
+    assert got.count() == len(rows)
+    assert sorted(got.select(*key).collect()) == sorted(expected.select(*key).collect())
+
+
+def test_stream_upsert_is_idempotent_and_matches_batch_merge(spark):
+    from tickwise.plans.store import merge_bars
+    from tickwise.streaming.jobs import run_bar_store_upsert, upserted_table
+
+    rng = random.Random(7)
+    rows = _envelope_rows(rng, 500)
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    work = new_work_dir(spark, "test-stream-upsert")
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/src")
+    t0 = dt.datetime(2026, 5, 1)
+    m = dt.timedelta(minutes=1)
+    store = spark.createDataFrame(
+        [("aaa", t0 + i * m, t0 + (i + 1) * m, 1.0, 1.0, t0 + i * m, 1, t0) for i in range(0, 90, 3)]
+        + [("zzz", t0, t0 + m, None, 2.0, t0, 4, t0)],
+        BAR_SCHEMA.simpleString().replace("struct<", "").rstrip(">").replace(":", " ")
+        + ", batch_id long, written_at timestamp")
+    src = TopicSource(f"{work}/src", file_glob="*.parquet")
+    run_bar_store_upsert(spark, src, f"{work}/store", work)
+    first = sorted(upserted_table(spark, store, work).collect())
+    # replay the last micro-batch's write, as a restart after a failed commit would
+    updates = spark.read.parquet(f"{work}/updates")
+    last = updates.agg(F.max("batch")).first()[0]
+    updates.where(F.col("batch") == last).drop("batch").write.mode("overwrite").parquet(
+        f"{work}/replay")
+    spark.read.parquet(f"{work}/replay").write.mode("overwrite").parquet(f"{work}/updates/batch={last}")
+    assert sorted(upserted_table(spark, store, work).collect()) == first
+    closed = spark.read.parquet(f"{work}/updates").drop("batch", "batch_id")
+    expected = sorted(merge_bars(store, closed).collect())
+    assert [tuple(r) for r in first] == [tuple(r) for r in expected]

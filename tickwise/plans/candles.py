@@ -10,7 +10,7 @@ from tickwise.operators.dedup import most_complete_candles
 from tickwise.operators.gaps import candle_gaps
 from tickwise.operators.indicators import Series, add_all_features
 from tickwise.plans.common import candle_messages, trade_messages
-from tickwise.plans.features import candle_series, training_rows
+from tickwise.plans.features import candle_series, preset_over, training_rows
 from tickwise.schemas import CANDLE_FIELDS
 from tickwise.session import new_work_dir, read_table
 from tickwise.sources.watchlist import clean_symbol, small_side
@@ -74,7 +74,7 @@ def candle_features(candles: DataFrame, labels: bool = True) -> DataFrame:
     """The preset over each (symbol, interval) candle history in open-time order."""
     c = candle_series(candles).select(
         "symbol", "interval", "open_time", "timestamp", "price", "volume", "number_of_trades")
-    return add_all_features(c, Series(("symbol", "interval"), ("timestamp",), "price"), labels=labels)
+    return preset_over(c, Series(("symbol", "interval"), ("timestamp",), "price"), labels=labels)
 
 
 def candle_features_job(spark: SparkSession, root: str) -> DataFrame:

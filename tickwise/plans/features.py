@@ -19,12 +19,32 @@ from tickwise.operators.indicators import (
     add_targets,
     add_volatility,
 )
+from tickwise.operators.long_series import DEFAULT_ROWS_PER_BLOCK, add_all_features_long
 from tickwise.plans.common import bars, trade_messages
+from tickwise.session import shared_dir
 from tickwise.schemas import BAR_COLUMNS, MODEL_ALIASES, MODEL_FEATURES, MODEL_LABEL, NON_LABEL_FEATURES
 
 _ID = ["symbol", "timestamp", "price"]
 
 
+def preset_over(series_df: DataFrame, series: Series = Series(), labels: bool = True, preset: Preset = Preset(),
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The indicator preset over a series table, laid out by the length of its series.
+
+    The series is materialized first with a reliable checkpoint in the shared folder,
+    which also cuts lineage, so a lost executor during the window stage does not re-run
+    the decoding upstream. When every key's series fits in one block, one partition per
+    key is cheapest. Otherwise the series are cut into row blocks, so a key with a
+    long history spreads over many tasks.
+    """
+    shared_dir(series_df.sparkSession)
+    table = series_df.checkpoint()
+    longest = table.groupBy(*series.keys).count().agg(F.max("count")).first()[0] or 0
+    if longest <= rows_per_block:
+        return add_all_features(table, series, preset=preset, labels=labels)
+    return add_all_features_long(table, series, preset=preset, labels=labels, rows_per_block=rows_per_block)
+
+
 def sma_job(spark: SparkSession, root: str, periods=(3, 6, 12, 24, 72)) -> DataFrame:
     """Simple moving averages of 4-hour bar price per symbol."""
     return add_sma(bars(spark, root).select(*_ID), periods)
@@ -80,12 +100,12 @@ def bar_sma_momentum_job(spark: SparkSession, root: str) -> DataFrame:
 
 def all_features_job(spark: SparkSession, root: str, duration: str = "4 hours") -> DataFrame:
     """The full indicator preset over per-symbol bars (4-hour by default)."""
-    return add_all_features(bars(spark, root, duration))
+    return preset_over(bars(spark, root, duration))
 
 
 def batch_minute_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The preset over every one-minute bar of the trade topic, labels included."""
-    return add_all_features(bars(spark, root, "1 minute"))
+    return preset_over(bars(spark, root, "1 minute"))
 
 
 def latest_features_per_symbol_job(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +113,7 @@ def latest_features_per_symbol_job(spark: SparkSession, root: str) -> DataFrame:
 
     A max_by aggregation (partial per partition) rather than a ranking window.
     """
-    f = add_all_features(bars(spark, root), labels=False)
+    f = preset_over(bars(spark, root), labels=False)
     cols = [c for c in BAR_COLUMNS if c != "symbol"] + NON_LABEL_FEATURES
     return f.groupBy("symbol").agg(F.max_by(F.struct(*cols), F.col("timestamp")).alias("_r")).select("symbol", "_r.*")
 
@@ -108,7 +128,7 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 def training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs and the next-bar percentage change label over 4-hour bars."""
-    return training_rows(add_all_features(bars(spark, root)))
+    return training_rows(preset_over(bars(spark, root)))
 
 
 def candle_series(candles: DataFrame) -> DataFrame:
@@ -120,4 +140,4 @@ def trade_candle_features_job(spark: SparkSession, root: str) -> DataFrame:
     """4-hour candles built from trades, with the preset over their closes."""
     c = candle_series(ohlcv_candles(trade_messages(spark, root)))
     c = c.select("symbol", "open_time", "timestamp", "price", "volume")
-    return add_all_features(c, Series(("symbol",), ("timestamp",), "price"))
+    return preset_over(c, Series(("symbol",), ("timestamp",), "price"))

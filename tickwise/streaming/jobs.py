@@ -145,7 +145,8 @@ def deduplicated_trades(trades_ms: DataFrame, delay: str = "10 minutes") -> Data
     t = trades_ms.withColumn("symbol", F.lower("symbol")).where(
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull() & F.col("timestamp").isNotNull())
     t = t.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
-    return t.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(*TRADE_FIELDS)
+    return t.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(
+        "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
 
 
 def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,

@@ -61,7 +61,8 @@ def stream_dedup_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Trades of the stream with re-sent copies dropped within the watermark."""
     src, work = _start(spark, root, "stream_dedup_trades")
     run_stream_dedup(spark, src, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(*TRADE_FIELDS)
+    return spark.read.parquet(f"{work}/out").select(
+        "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
 
 
 def stream_trade_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
