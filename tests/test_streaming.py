@@ -193,3 +193,31 @@ def test_stream_upsert_is_idempotent_and_matches_batch_merge(spark):
     closed = spark.read.parquet(f"{work}/updates").drop("batch", "batch_id")
     expected = sorted(merge_bars(store, closed).collect())
     assert [tuple(r) for r in first] == [tuple(r) for r in expected]
+
+
+def test_started_pipeline_keeps_running_and_matches_the_batch_run(spark):
+    from tickwise.streaming.jobs import run_pipeline, start_pipeline
+
+    rows = _envelope_rows(random.Random(9), 500)
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    work = new_work_dir(spark, "test-start-pipeline")
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).write.parquet(f"{work}/src")
+    src = TopicSource(f"{work}/src", file_glob="*.parquet")
+    live = PipelinePaths(f"{work}/live")
+    bars_q, feats_q = start_pipeline(spark, src, live, every="1 second", console_rows=0)
+    try:
+        feats_q.processAllAvailable()
+        spark.createDataFrame(rows[half:], schema).write.mode("append").parquet(f"{work}/src")
+        bars_q.processAllAvailable()
+        feats_q.processAllAvailable()
+        assert bars_q.isActive and feats_q.isActive
+    finally:
+        bars_q.stop()
+        feats_q.stop()
+    got = {(r.symbol, r.window_start) for r in read_features(spark, live).collect()}
+    batch = PipelinePaths(f"{work}/batch")
+    run_pipeline(spark, src, batch, console_rows=0)
+    expected = {(r.symbol, r.window_start) for r in read_features(spark, batch).collect()}
+    assert got and got <= expected

@@ -9,7 +9,7 @@ contents; on a live feed the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +43,20 @@ class TopicSource:
     fmt: str = "parquet"
     file_glob: str | None = TRADE_TABLE
     max_files_per_trigger: int | None = None
+    options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        opts = {}
+        opts = dict(self.options)
         if self.max_files_per_trigger and self.fmt != "kafka":
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
         return read_topic_stream(spark, self.location, self.fmt, opts, self.file_glob)
 
 
-def _run(writer, available_now: bool = True):
+def _run(writer, available_now: bool = True, every: str | None = None):
+    """Run until the input available now is consumed, or start a query that keeps
+    running (every ``every``, e.g. '1 minute') and return its handle."""
+    if every:
+        return writer.trigger(processingTime=every).start()
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         q.awaitTermination()
@@ -83,12 +88,13 @@ def closed_bars(trades: DataFrame, duration: str = "1 minute", delay: str = "10
 
 
 def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, checkpoint: str,
-                    duration: str = "1 minute", delay: str = "10 minutes", available_now: bool = True):
+                    duration: str = "1 minute", delay: str = "10 minutes", available_now: bool = True,
+                    every: str | None = None):
     """Append closed bars of the trade stream to the bar table at ``bar_dir``."""
     bars = closed_bars(trade_stream(spark, source), duration, delay)
     w = bars.writeStream.format("parquet").outputMode("append").option("path", bar_dir).option(
         "checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return _run(w, available_now, every)
 
 
 def closed_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], delay: str = "10 minutes") -> DataFrame:
@@ -240,7 +246,8 @@ class PipelinePaths:
 
 def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset: Preset = Preset(),
                  labelled: bool = False, console_rows: int = 0, fmt: str = "parquet",
-                 available_now: bool = True, query: str = "features"):
+                 available_now: bool = True, query: str = "features", sink_options: dict | None = None,
+                 every: str | None = None):
     """Second query: the bar table as a stream -> per-symbol state -> fan-out.
 
     Every micro-batch is written as keyed JSON to the features topic, as rows to the
@@ -256,7 +263,7 @@ def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset
             batch.show(console_rows, truncate=False)
         msgs = encode_records(batch)
         if fmt == "kafka":
-            msgs.write.format("kafka").option("topic", paths.features_topic).save()
+            msgs.write.format("kafka").options(**(sink_options or {})).option("topic", paths.features_topic).save()
         else:
             msgs.write.mode("overwrite").parquet(f"{paths.features_topic}/batch={batch_id}")
         batch.write.mode("overwrite").parquet(f"{paths.features_table}/batch={batch_id}")
@@ -264,7 +271,7 @@ def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset
 
     w = feats.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", paths.checkpoint(query))
-    return _run(w, available_now)
+    return _run(w, available_now, every)
 
 
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, duration: str = "1 minute",
@@ -275,6 +282,23 @@ def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths,
     run_features(spark, paths.bars, paths, preset, labelled, console_rows)
 
 
+def start_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, every: str = "1 minute",
+                   duration: str = "1 minute", delay: str = "10 minutes", preset: Preset = Preset(),
+                   labelled: bool = False, console_rows: int = 20, fmt: str = "parquet",
+                   sink_options: dict | None = None):
+    """Start the streaming job on a live feed: both queries keep running, triggered every
+    ``every``, each from its own checkpoint. Returns (bars query, features query).
+
+    The bar query processes what is already available before the feature query starts,
+    so the bar table exists when the feature query first lists it.
+    """
+    bars_query = run_stream_bars(spark, source, paths.bars, paths.checkpoint("bars"), duration, delay, every=every)
+    bars_query.processAllAvailable()
+    features_query = run_features(spark, paths.bars, paths, preset, labelled, console_rows, fmt,
+                                  sink_options=sink_options, every=every)
+    return bars_query, features_query
+
+
 def read_features(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
     """Rows written to the features table, keeping the last write per (symbol, window_start)."""
     f = spark.read.parquet(paths.features_table)
