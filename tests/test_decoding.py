@@ -153,3 +153,69 @@ def test_encoded_records_read_back(spark):
     back = spark.createDataFrame([(msg.value,)], "v string").select(
         F.from_json("v", "symbol string, price double, window_end timestamp").alias("r")).first().r
     assert back.price == 0.1 + 0.2 and back.symbol == "abc" and back.window_end == t + dt.timedelta(minutes=1)
+
+
+def _reference_decode(text):
+    """Independent decoder: json.loads plus explicit JSON type checks."""
+    import json
+    import math
+
+    nulls = (None,) * 6
+    if text is None:
+        return nulls
+    try:
+        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return nulls
+    if not isinstance(obj, dict):
+        return nulls
+
+    def number(v):
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            return None
+        f = float(v)
+        return f if math.isfinite(f) else None
+
+    def integer(v):
+        if isinstance(v, bool) or not isinstance(v, int) or not -(2 ** 63) <= v < 2 ** 63:
+            return None
+        return v
+
+    sym = obj.get("symbol")
+    return (sym if isinstance(sym, str) else None, number(obj.get("price")), number(obj.get("quantity")),
+            integer(obj.get("timestamp")), integer(obj.get("trade_id")),
+            obj.get("is_buyer_maker") if isinstance(obj.get("is_buyer_maker"), bool) else None)
+
+
+def test_decode_matches_an_independent_decoder_on_random_messages(spark):
+    import json
+    import random
+
+    rng = random.Random(17)
+    pools = {
+        "symbol": [lambda: "abcusdt", lambda: "ZorUSDT", lambda: 5, lambda: None, lambda: ["x"]],
+        "price": [lambda: rng.uniform(0, 1e5), lambda: rng.randint(0, 10 ** 6), lambda: str(rng.random()),
+                  lambda: None, lambda: True, lambda: 1e-300],
+        "quantity": [lambda: rng.uniform(1e-8, 1e4), lambda: 3, lambda: "0.5", lambda: {"v": 1}],
+        "timestamp": [lambda: rng.randint(1, 2 ** 62), lambda: 2 ** 64, lambda: 1.5, lambda: "17", lambda: None],
+        "trade_id": [lambda: rng.randint(0, 10 ** 12), lambda: -4, lambda: 2.0, lambda: False],
+        "is_buyer_maker": [lambda: True, lambda: False, lambda: "true", lambda: 1, lambda: None],
+    }
+    values = []
+    for _ in range(3000):
+        obj = {k: rng.choice(v)() for k, v in pools.items() if rng.random() < 0.85}
+        if rng.random() < 0.2:
+            obj["extra"] = {"deep": [1, {"x": "y" * rng.randint(0, 50)}]}
+        text = json.dumps(obj)
+        roll = rng.random()
+        if roll < 0.1:
+            text = text[: rng.randint(0, len(text) - 1)]
+        elif roll < 0.13:
+            text = rng.choice(["[]", "null", "ping", "", "[1, 2]", '"s"', "{}"])
+        values.append(text)
+    # made-up topic messages for the test, some deliberately broken
+    env = envelopes(spark, [("k", v, 0, i, T) for i, v in enumerate(values)])
+    got = {r.offset: (r.symbol, r.price, r.quantity, r.timestamp, r.trade_id, r.is_buyer_maker)
+           for r in trade_message_columns(decode_trades(env)).collect()}
+    for i, text in enumerate(values):
+        assert got[i] == _reference_decode(text), (i, text)

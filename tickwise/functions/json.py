@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 # Bare NaN/Infinity tokens are not JSON numbers.
 STRICT_JSON = {"allowNonNumericNumbers": "false"}
@@ -32,3 +32,17 @@ def finite(value: Column) -> Column:
 def utf8(binary: Column) -> Column:
     """Message bytes as UTF-8 text; null stays null."""
     return binary.cast("string")
+
+
+def with_variant_strings(schema: StructType) -> StructType:
+    """``schema`` with its string fields parsed as VARIANT, so a number is not taken
+    for text: :func:`strict_string` then keeps only real JSON strings."""
+    return StructType([
+        StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType, f.nullable)
+        for f in schema.fields
+    ])
+
+
+def strict_string(value: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))

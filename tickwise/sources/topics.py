@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import finite, is_json_object, parse_object, utf8
+from tickwise.functions.json import finite, is_json_object, parse_object, strict_string, utf8, with_variant_strings
 from tickwise.schemas import CANDLE_FIELDS, CANDLE_SCHEMA, ENVELOPE_SCHEMA, TRADE_FIELDS, TRADE_SCHEMA
 
 _DOUBLE_TRADE_FIELDS = {"price", "quantity"}
 _DOUBLE_CANDLE_FIELDS = {f.name for f in CANDLE_SCHEMA.fields if f.dataType.typeName() == "double"}
 
 
-def _decoded_fields(parsed: Column, names, doubles) -> list[Column]:
+_STRING_TRADE_FIELDS = {f.name for f in TRADE_SCHEMA.fields if f.dataType.typeName() == "string"}
+_STRING_CANDLE_FIELDS = {f.name for f in CANDLE_SCHEMA.fields if f.dataType.typeName() == "string"}
+
+
+def _decoded_fields(parsed: Column, names, doubles, strings) -> list[Column]:
     out = []
     for name in names:
         field = parsed.getField(name)
-        out.append((finite(field) if name in doubles else field).alias(name))
+        if name in doubles:
+            field = finite(field)
+        elif name in strings:
+            field = strict_string(field)
+        out.append(field.alias(name))
     return out
 
 
@@ -26,16 +34,16 @@ def decode_trades(envelopes: DataFrame) -> DataFrame:
     Columns: partition, offset, message_time (when the message was written),
     key (UTF-8 text), the six trade fields by exact name, and ``value_text``.
     A value that is not a complete JSON object gives six nulls; a missing,
-    null or wrong-typed field (a quoted number, say) is null.
+    null or wrong-typed field (a quoted number, or a number where text belongs) is null.
     """
     value_text = utf8(F.col("value"))
-    parsed = parse_object(value_text, TRADE_SCHEMA)
+    parsed = parse_object(value_text, with_variant_strings(TRADE_SCHEMA))
     return envelopes.select(
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("message_time"),
         utf8(F.col("key")).alias("key"),
-        *_decoded_fields(parsed, TRADE_FIELDS, _DOUBLE_TRADE_FIELDS),
+        *_decoded_fields(parsed, TRADE_FIELDS, _DOUBLE_TRADE_FIELDS, _STRING_TRADE_FIELDS),
         value_text.alias("value_text"),
     )
 
@@ -53,14 +61,15 @@ def with_event_time(decoded: DataFrame, column: str = "timestamp") -> DataFrame:
 def decode_candles(envelopes: DataFrame) -> DataFrame:
     """One row per candle message: partition, offset, message_time and the 13 fields.
 
-    Numbers must be JSON numbers; missing, wrong-typed or malformed gives null.
+    Numbers must be JSON numbers and text must be JSON strings; missing, wrong-typed or
+    malformed gives null.
     """
-    parsed = parse_object(utf8(F.col("value")), CANDLE_SCHEMA)
+    parsed = parse_object(utf8(F.col("value")), with_variant_strings(CANDLE_SCHEMA))
     return envelopes.select(
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("message_time"),
-        *_decoded_fields(parsed, CANDLE_FIELDS, _DOUBLE_CANDLE_FIELDS),
+        *_decoded_fields(parsed, CANDLE_FIELDS, _DOUBLE_CANDLE_FIELDS, _STRING_CANDLE_FIELDS),
     )
 
 
