@@ -219,3 +219,11 @@ def test_decode_matches_an_independent_decoder_on_random_messages(spark):
            for r in trade_message_columns(decode_trades(env)).collect()}
     for i, text in enumerate(values):
         assert got[i] == _reference_decode(text), (i, text)
+
+
+def test_a_number_is_not_a_frame_symbol(spark):
+    # made-up frame for the test: the symbol is a number
+    frames = spark.createDataFrame(
+        [(1, 1, '{"e":"trade","s":7,"t":1,"p":"1","q":"1","T":5,"m":true}')],
+        "frame_id long, session_id long, payload string")
+    assert normalize_trades(frames).count() == 0
