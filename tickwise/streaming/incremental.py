@@ -62,6 +62,7 @@ class FeatureState:
         self.prices = d.get("prices", [])
         self.ema = {int(k): v for k, v in d.get("ema", {}).items()}
         self.lines = d.get("lines", [])
+        self.diffs = d.get("diffs", [])
         self.pending = d.get("pending", [])
         p = preset
         self.ema_periods = list(dict.fromkeys(list(p.ema) + [p.macd_fast, p.macd_slow]))
@@ -72,7 +73,7 @@ class FeatureState:
     def dump(self) -> str:
         return json.dumps(
             {"last": self.last, "n": self.n, "prices": self.prices, "ema": self.ema,
-             "lines": self.lines, "pending": self.pending}
+             "lines": self.lines, "diffs": self.diffs, "pending": self.pending}
         )
 
     def _ema_step(self, n: int, i: int, x):
@@ -112,16 +113,15 @@ class FeatureState:
         out[f"bb_middle_{b}"] = mid
         out[f"bb_upper_{b}"] = mid + float(p.bollinger_k) * sd if sd is not None else None
         out[f"bb_lower_{b}"] = mid - float(p.bollinger_k) * sd if sd is not None else None
-        gains, losses = [], []
-        rows = min(p.rsi_n, i)
-        for back in range(rows - 1, -1, -1):
-            j = len(buf) - 1 - back
-            cur = buf[j]
-            prev = buf[j - 1] if (i - back) > 1 else None
-            d = cur - prev if (cur is not None and prev is not None) else 0.0
-            gains.append(max(d, 0.0))
-            losses.append(max(-d, 0.0))
-        g, loss = _mean(gains), _mean(losses)
+        prev = buf[-2] if i > 1 else None
+        self.diffs.append(x - prev if (x is not None and prev is not None) else 0.0)
+        if len(self.diffs) > p.rsi_n:
+            del self.diffs[: len(self.diffs) - p.rsi_n]
+        g, loss = 0.0, 0.0
+        for d in self.diffs:
+            g += d if d > 0.0 else 0.0
+            loss += -d if d < 0.0 else 0.0
+        g, loss = g / len(self.diffs), loss / len(self.diffs)
         out[f"rsi_{p.rsi_n}"] = 100.0 if loss == 0 else 100.0 - 100.0 / (1.0 + g / loss)
         out[f"sma_{p.macd_slow}"] = mean_or_none(buf[-p.macd_slow:])
         out[f"ema_{p.macd_slow}"] = emas[p.macd_slow]
