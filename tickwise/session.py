@@ -21,7 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     folder, because executors on other hosts could not see it.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = sc.getCheckpointDir()
+    if not folder:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            # the folder the cluster names; checkpoint() needs it on the context too
+            sc.setCheckpointDir(named)
+            folder = sc.getCheckpointDir()
     if not folder and sc.master.startswith("local"):
         # single-machine session: a private folder is shared by every executor thread
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
