@@ -221,3 +221,16 @@ def test_started_pipeline_keeps_running_and_matches_the_batch_run(spark):
     run_pipeline(spark, src, batch, console_rows=0)
     expected = {(r.symbol, r.window_start) for r in read_features(spark, batch).collect()}
     assert got and got <= expected
+
+
+def test_stream_bar_table_is_pruned_by_date(spark):
+    rows = _envelope_rows(random.Random(12), 300)
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    work = new_work_dir(spark, "test-bar-dates")
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/src")
+    run_stream_bars(spark, TopicSource(f"{work}/src", file_glob="*.parquet"), f"{work}/bars", f"{work}/ck")
+    day = spark.read.parquet(f"{work}/bars").where(F.col("date") == F.lit("2026-05-01").cast("date"))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert day.count() == spark.read.parquet(f"{work}/bars").count() > 0

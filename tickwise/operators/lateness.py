@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import shared_dir
+
 
 # Per-bucket maxima are broadcast to every task when there are at most this many buckets.
 BROADCAST_BUCKETS = 5_000_000
@@ -23,10 +25,12 @@ def lateness(decoded: DataFrame, delay_ms: int = 600_000, bucket_ms: int = 60_00
     m = decoded.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(
         "symbol", "timestamp", "message_time", "partition", "offset")
     m = m.withColumn("_b", F.floor(F.unix_micros("message_time") / F.lit(bucket_ms * 1000)))
+    # Both scans below need the same compact rows; a reliable checkpoint in the shared
+    # folder decodes the messages once (and cuts lineage) instead of twice.
+    shared_dir(m.sparkSession)
+    m = m.checkpoint()
     inside = Window.partitionBy("_b").orderBy("message_time", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1)
-    # Both branches below start from the same exchange on the bucket, which Spark reuses,
-    # so the messages are decoded once.
     scanned = m.withColumns({"_in": F.max("timestamp").over(inside),
                              "_bmax": F.max("timestamp").over(Window.partitionBy("_b"))})
     per_bucket = scanned.groupBy("_b").agg(F.max("_bmax").alias("_bmax"))
@@ -34,7 +38,7 @@ def lateness(decoded: DataFrame, delay_ms: int = 600_000, bucket_ms: int = 60_00
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     # The bucket table has at most (message-time span / bucket) + 1 rows. That bound reads
     # only the message time column (no JSON), so the broadcast is sized without a recount.
-    lo, hi = decoded.agg(F.min(F.unix_micros("message_time")), F.max(F.unix_micros("message_time"))).first()
+    lo, hi = m.agg(F.min(F.unix_micros("message_time")), F.max(F.unix_micros("message_time"))).first()
     buckets = 0 if lo is None else (hi // (bucket_ms * 1000)) - (lo // (bucket_ms * 1000)) + 1
     if buckets <= BROADCAST_BUCKETS:
         prior = F.broadcast(prior)

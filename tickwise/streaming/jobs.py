@@ -90,9 +90,13 @@ def closed_bars(trades: DataFrame, duration: str = "1 minute", delay: str = "10
 def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, checkpoint: str,
                     duration: str = "1 minute", delay: str = "10 minutes", available_now: bool = True,
                     every: str | None = None):
-    """Append closed bars of the trade stream to the bar table at ``bar_dir``."""
-    bars = closed_bars(trade_stream(spark, source), duration, delay)
-    w = bars.writeStream.format("parquet").outputMode("append").option("path", bar_dir).option(
+    """Append closed bars of the trade stream to the bar table at ``bar_dir``.
+
+    The table is partitioned by the bar's UTC date, so readers that filter on a day
+    range prune whole folders.
+    """
+    bars = closed_bars(trade_stream(spark, source), duration, delay).withColumn("date", F.to_date("window_start"))
+    w = bars.writeStream.format("parquet").outputMode("append").partitionBy("date").option("path", bar_dir).option(
         "checkpointLocation", checkpoint)
     return _run(w, available_now, every)
 
