@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tickwise.operators.dedup import earliest_trade_copies, latest_bar_versions, most_complete_candles
 from tickwise.operators.gaps import bar_gaps, candle_gaps, session_coverage

@@ -84,7 +84,7 @@ def _interval_seconds(text: str) -> int:
     return int(value) * scale
 
 
-def _ema_block_columns(n: int, keys, value: str, block: int):
+def _ema_block_columns(n: int, keys, value: str):
     """Block-local EMA pieces for period ``n``: (layer of sub-block ids, layer of
     partials, layer of within-block carries, local value, final value given the
     carried-in value column)."""
@@ -144,7 +144,7 @@ def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int)
     layers = [{}, {}, {}, {}]
     finals = {}
     for n in periods:
-        ids, parts, carries, local, final = _ema_block_columns(n, keys, value, rows_per_block)
+        ids, parts, carries, local, final = _ema_block_columns(n, keys, value)
         layers[0].update(ids)
         layers[1].update(parts)
         layers[2].update(carries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.bars import ohlcv_candles
 from tickwise.operators.dedup import most_complete_candles
 from tickwise.operators.gaps import candle_gaps
-from tickwise.operators.indicators import Series, add_all_features
+from tickwise.operators.indicators import Series
 from tickwise.plans.common import candle_messages, trade_messages
 from tickwise.plans.features import candle_series, preset_over, training_rows
 from tickwise.schemas import CANDLE_FIELDS

@@ -20,7 +20,7 @@ from tickwise.operators.dedup import latest_bar_versions
 from tickwise.operators.indicators import Preset
 from tickwise.plans.store import merge_bars
 from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, INTERVAL_MS, TRADE_FIELDS
-from tickwise.session import new_work_dir, read_table, use_utc
+from tickwise.session import use_utc
 from tickwise.sources.topics import (
     decode_trades,
     encode_records,
