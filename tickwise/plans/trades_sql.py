@@ -166,3 +166,7 @@ FROM trade_envelopes"""
 TRACKED_TRADE_MESSAGES_SQL = f"""WITH {DECODED_TRADES_CTE}
 SELECT "partition", "offset", symbol, price, quantity, ts_ms AS "timestamp", trade_id, is_buyer_maker
 FROM decoded WHERE lower(trim(symbol)) IN (SELECT lower(trim(symbol)) FROM watchlist)"""
+
+# re-sent trade copies dropped; the columns a deduplicated trade stream carries
+STREAM_DEDUPLICATED_TRADES_SQL = f"""SELECT symbol, trade_id, price, quantity, "timestamp", is_buyer_maker
+FROM ({EARLIEST_TRADE_COPIES_SQL}) t"""

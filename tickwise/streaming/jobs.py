@@ -151,10 +151,15 @@ def run_stream_candles(spark: SparkSession, source: TopicSource, candle_dir: str
 
 def deduplicated_trades(trades_ms: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Drop re-sent copies of a (lower-cased symbol, trade_id) within the watermark;
-    dedup state expires as the watermark passes."""
+    dedup state expires as the watermark passes.
+
+    A message without a trade time is placed by the time it was written to the topic,
+    so it is kept (once) and its dedup state still expires.
+    """
     t = trades_ms.withColumn("symbol", F.lower("symbol")).where(
-        F.col("symbol").isNotNull() & F.col("trade_id").isNotNull() & F.col("timestamp").isNotNull())
-    t = t.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
+        F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
+    event = F.coalesce(F.timestamp_millis("timestamp"), F.col("message_time"))
+    t = t.withColumn("event_time", event).withWatermark("event_time", delay)
     return t.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(
         "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
 
