@@ -136,3 +136,20 @@ TRADE_CANDLE_FEATURES_SQL = f"""WITH RECURSIVE {DECODED_TRADES_CTE}, {trade_cand
 series AS (SELECT symbol, open_time, make_timestamp(open_time * 1000) AS "timestamp", "close" AS price, volume FROM candles),
 {preset_ctes(["symbol"])}
 SELECT symbol, open_time, "timestamp", price, volume, {FEATURES}, {LABELS} FROM f_all"""
+
+
+def _closed_minute_bar_features(select: str, where: str = "") -> str:
+    """The preset over the one-minute bars a watermarked stream has closed."""
+    return f"""WITH RECURSIVE {DECODED_TRADES_CTE}, {bars_cte(60_000, name="all_bars")},
+series AS (
+  SELECT * FROM all_bars
+  WHERE epoch_us(window_end) <= (SELECT max(ts_ms) FROM decoded) * 1000 - 600000000
+),
+{preset_ctes(["symbol"])}
+SELECT {select} FROM f_all {where}"""
+
+
+STREAMED_FEATURES_SQL = _closed_minute_bar_features(f"{BAR_COLS}, {FEATURES}")
+STREAMED_LABELLED_FEATURES_SQL = _closed_minute_bar_features(
+    f"{BAR_COLS}, {FEATURES}, {LABELS}",
+    'QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC) > 1')

@@ -19,3 +19,14 @@ SELECT symbol, window_start, window_end, price, volume, "timestamp", 'new' AS so
 UNION ALL
 SELECT symbol, window_start, window_end, price, volume, "timestamp", 'stored' AS source FROM latest l
 WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = l.symbol AND b.window_start = l.window_start)"""
+
+# the stored bars upserted with only the bars a watermarked stream has closed
+STREAM_UPSERTED_BARS_SQL = f"""WITH {DECODED_TRADES_CTE}, {bars_cte(60_000, name="all_bars")}, {LATEST_STORED_BARS_CTE},
+bars AS (
+  SELECT * FROM all_bars
+  WHERE epoch_us(window_end) <= (SELECT max(ts_ms) FROM decoded) * 1000 - 600000000
+)
+SELECT symbol, window_start, window_end, price, volume, "timestamp", 'new' AS source FROM bars
+UNION ALL
+SELECT symbol, window_start, window_end, price, volume, "timestamp", 'stored' AS source FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = l.symbol AND b.window_start = l.window_start)"""
