@@ -93,9 +93,12 @@ def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, chec
     """Append closed bars of the trade stream to the bar table at ``bar_dir``.
 
     The table is partitioned by the bar's UTC date, so readers that filter on a day
-    range prune whole folders.
+    range prune whole folders; each micro-batch writes one file per date.
     """
-    bars = closed_bars(trade_stream(spark, source), duration, delay).withColumn("date", F.to_date("window_start"))
+    # one task per date and micro-batch writes that date's bars: one file per folder,
+    # not one per shuffle partition (a day of bars is small even for many symbols)
+    bars = closed_bars(trade_stream(spark, source), duration, delay).withColumn(
+        "date", F.to_date("window_start")).repartition("date")
     w = bars.writeStream.format("parquet").outputMode("append").partitionBy("date").option("path", bar_dir).option(
         "checkpointLocation", checkpoint)
     return _run(w, available_now, every)
