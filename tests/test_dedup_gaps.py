@@ -102,3 +102,24 @@ def test_lateness_matches_a_sequential_scan(spark):
         expected[sym] = (n + 1, late + (behind > 600_000), max(worst, behind))
         seen = ts if seen is None else max(seen, ts)
     assert got == expected
+
+
+def test_session_coverage_across_buckets(spark):
+    import random
+
+    rng = random.Random(2)
+    rows = []
+    for sid in range(60):
+        start = T + dt.timedelta(hours=rng.randint(0, 24 * 20), seconds=rng.randint(0, 59))
+        for k in range(rng.randint(1, 4)):
+            rows.append((sid, start + dt.timedelta(minutes=k * rng.randint(1, 200))))
+    df = spark.createDataFrame(rows, "session_id long, received_at timestamp")
+    got = {r.session_id: r.gap_after_ms for r in session_coverage(df, bucket_seconds=3 * 86_400).collect()}
+    spans = {}
+    for sid, t in rows:
+        lo, hi = spans.get(sid, (t, t))
+        spans[sid] = (min(lo, t), max(hi, t))
+    order = sorted(spans, key=lambda k: (spans[k][0], k))
+    for here, nxt in zip(order, order[1:] + [None]):
+        want = None if nxt is None else int((spans[nxt][0] - spans[here][1]) / dt.timedelta(milliseconds=1))
+        assert got[here] == want, here

@@ -39,19 +39,23 @@ def candle_gaps(candles: DataFrame, intervals=("1h", "4h", "1d")) -> DataFrame:
         "symbol", "interval", "gap_from", "gap_to", (F.floor(diff / F.col("_len")) - 1).cast("bigint").alias("missing"))
 
 
-def session_coverage(frames: DataFrame) -> DataFrame:
+def session_coverage(frames: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Per connection: first/last frame time, frame count and the silence until the next
     connection starts (ms; null for the last, negative when connections overlap).
 
-    The frames are reduced to one row per session before the ordered step; that
-    table has one row per reconnect, so it is small even for a long capture.
+    Connections are ordered by (first_frame, session_id) in two levels: within buckets
+    of ``bucket_seconds`` of first-frame time, and across buckets through a table holding
+    each bucket's first connection. Only that small table is ordered globally.
     """
     s = frames.groupBy("session_id").agg(
         F.min("received_at").alias("first_frame"),
         F.max("received_at").alias("last_frame"),
         F.count(F.lit(1)).alias("frames"),
-    )
-    w = Window.orderBy("first_frame", "session_id")
-    nxt = F.lead("first_frame").over(w)
-    gap = F.floor((F.unix_micros(nxt) - F.unix_micros("last_frame")) / F.lit(1000)).cast("bigint")
+    ).withColumn("_b", F.floor(F.unix_micros("first_frame") / F.lit(bucket_seconds * 1_000_000)))
+    within = Window.partitionBy("_b").orderBy("first_frame", "session_id")
+    s = s.withColumn("_next", F.lead("first_frame").over(within))
+    heads = s.groupBy("_b").agg(F.min(F.struct("first_frame", "session_id")).alias("_h"))
+    heads = heads.select("_b", F.lead("_h.first_frame").over(Window.orderBy("_b")).alias("_next_head"))
+    s = s.join(heads, "_b").withColumn("_next", F.coalesce("_next", "_next_head"))
+    gap = F.floor((F.unix_micros("_next") - F.unix_micros("last_frame")) / F.lit(1000)).cast("bigint")
     return s.select("session_id", "first_frame", "last_frame", "frames", gap.alias("gap_after_ms"))
