@@ -12,20 +12,22 @@ import json
 import os
 import re
 import unicodedata
+from array import array
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.common import list_array, map_batches, texts
+from tickwise.llm.common import group_sums, list_array, map_batches, split_words, spread, texts
 
 #: Words and pieces of words that a worker remembers before it starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 
-#: Unicode white space. ``str.split()`` also splits at the four separators below.
+#: Unicode white space, which is less than what ``\s`` matches in Python.
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
 
 
 def default_vocabulary() -> str:
@@ -47,14 +49,15 @@ class WordBpe:
         spec = json.loads(definition)
         model = spec["model"]
         self.vocab: dict[str, int] = model["vocab"]
-        self.end = model.get("end_of_word_suffix") or ""
+        end = model.get("end_of_word_suffix") or ""
         self.pairs = {}
         for rank, (a, b) in enumerate(model["merges"]):
             merged = self.vocab[a + b]
-            self.pairs[self.vocab[a], self.vocab[b]] = (rank, merged)
+            self.pairs[self.vocab[a] << 32 | self.vocab[b]] = rank << 32 | merged
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in [*self.vocab.items(), *self.added.items()]}
-        self.bytes = byte_symbols()
+        self.inner = [self.vocab.get(s) for s in byte_symbols()]
+        self.last = [self.vocab.get(s + end) for s in byte_symbols()]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", _SPACE))
         self.special = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
@@ -66,57 +69,70 @@ class WordBpe:
         n = len(symbols)
         if n < 2:
             return symbols
-        ids, before, after = list(symbols), list(range(-1, n - 1)), [*range(1, n), -1]
-        pairs, queue = self.pairs, []
-        for i in range(n - 1):
-            if found := pairs.get((ids[i], ids[i + 1])):
-                queue.append((found[0], i, found[1], ids[i], ids[i + 1]))
+        rank_of, ids = self.pairs.get, symbols
+        # an entry is (rank and merged symbol, place, the pair as it was)
+        queue = [(r, i, p) for i in range(n - 1) if (r := rank_of(p := ids[i] << 32 | ids[i + 1])) is not None]
+        if not queue:
+            return ids
         heapq.heapify(queue)
+        before, after = list(range(-1, n - 1)), [*range(1, n), -1]
         while queue:
-            _, i, merged, left, right = heapq.heappop(queue)
+            merged, i, pair = heapq.heappop(queue)
             j = after[i]
-            if ids[i] != left or j < 0 or ids[j] != right:
+            if j < 0 or ids[i] < 0 or ids[i] << 32 | ids[j] != pair:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = merged, -1
+            ids[i] = merged = merged & 0xFFFFFFFF
+            ids[j] = -1
             after[i] = k = after[j]
             if k >= 0:
                 before[k] = i
-                if found := pairs.get((merged, ids[k])):
-                    heapq.heappush(queue, (found[0], i, found[1], merged, ids[k]))
-            if (h := before[i]) >= 0 and (found := pairs.get((ids[h], merged))):
-                heapq.heappush(queue, (found[0], h, found[1], ids[h], merged))
+                if (r := rank_of(p := merged << 32 | ids[k])) is not None:
+                    heapq.heappush(queue, (r, i, p))
+            if (h := before[i]) >= 0 and (r := rank_of(p := ids[h] << 32 | merged)) is not None:
+                heapq.heappush(queue, (r, h, p))
         return [x for x in ids if x >= 0]
 
     def _piece(self, piece: str) -> bytes:
         """Ids of one piece: letters, a digit or a run of other signs."""
-        symbols = [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        symbols[-1] += self.end
-        known = [self.vocab[s] for s in symbols if s in self.vocab]
-        return np.array(self.merge(known), np.int32).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a stretch without white space."""
+        found = piece.encode("utf-8", "replace")
+        symbols = [self.inner[x] for x in found[:-1]]
+        symbols.append(self.last[found[-1]])
+        if None in symbols:
+            symbols = [x for x in symbols if x is not None]
+        return array("i", self.merge(symbols)).tobytes()
+
+    def _plain(self, word: str) -> bytes:
         if not word.isascii():
             word = unicodedata.normalize("NFC", word)
             # letter by letter: no rule depends on a letter's neighbours
-            word = "".join(map(str.lower, word)) if "Σ" in word else word.lower()
+            word = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
         else:
             word = word.lower()
         known = self.known
         return b"".join([known[p] for p in self.pieces.findall(word)])
 
-    def _plain(self, text: str) -> bytes:
-        if _NOT_SPACE.search(text):
-            return b"".join(map(self.words.__getitem__, re.findall(f"[^{_SPACE}]+", text)))
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text as 32-bit integers."""
+    def _word(self, word: str) -> bytes:
+        """Ids of a stretch without ASCII white space."""
         out, at = [], 0
-        for m in self.special.finditer(text):
-            out += [self._plain(text[at : m.start()]), np.int32(self.added[m[0]]).tobytes()]
+        for m in self.special.finditer(word):
+            out += [self._plain(word[at : m.start()]), np.int32(self.added[m[0]]).tobytes()]
             at = m.end()
-        return np.frombuffer(b"".join([*out, self._plain(text[at:] if at else text)]), np.int32)
+        return b"".join([*out, self._plain(word[at:])])
+
+    def encode_all(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per text, and the token ids of all texts in a row."""
+        counts, codes, words = split_words(strings)
+        found = self.look_up(words.to_pylist())
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        sizes, ids = spread(lengths, np.frombuffer(b"".join(found), np.int32), codes)
+        return group_sums(sizes, counts), ids
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        return [*map(self.words.__getitem__, words)]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of one text as 32-bit integers."""
+        return self.encode_all(pa.array([text]))[1]
 
     def decode(self, ids) -> str:
         """Vocabulary strings of the ids, one blank between two; unknown ids are left out."""
@@ -138,41 +154,39 @@ class _Cache(dict):
         return value
 
 
-_LOADED: dict[int, WordBpe] = {}
+_LOADED: dict[tuple, WordBpe] = {}
 
 
-def loaded(definition: str) -> WordBpe:
+def loaded(definition: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
     """The encoder for a vocabulary, built once in each worker process."""
-    key = hash(definition)
+    key = (kind, hash(definition))
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordBpe(definition)
+        _LOADED[key] = kind(definition)
     return _LOADED[key]
 
 
-def library_encoder(definition: str):
-    """Function from a list of texts to their ids, for jobs that only need the tokens.
+class LibraryWordBpe(WordBpe):
+    """Leaves new words to the tokenizers library, for jobs that only need the tokens."""
 
-    The tokenizers library encodes the words that the worker has not met before, all of a
-    batch in one call.
-    """
-    from tokenizers import Tokenizer
-
-    bpe = loaded(definition)
-    library = Tokenizer.from_str(definition)
-    library.no_truncation()
-    library.no_padding()
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
-    def encode(strings: list[str]) -> list[np.ndarray]:
-        words = bpe.words
-        if len(words) > CACHED_WORDS:
-            words.clear()
-        new = list(set().union(*map(str.split, strings)).difference(words))
-        for word, found in zip(new, library.encode_batch_fast(new, add_special_tokens=False)):
-            words[word] = np.array(found.ids, np.int32).tobytes()
-        return [bpe.encode(s) for s in strings]
+        super().__init__(definition)
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
 
-    return encode
+    def look_up(self, words: list[str]) -> list[bytes]:
+        known = self.words
+        if len(known) + len(words) > CACHED_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
+        for i in range(0, len(new), 1000):
+            part = new[i : i + 1000]
+            for word, found in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
+                known[word] = np.array(found.ids, np.int32).tobytes()
+        return [known[w] for w in words]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -193,10 +207,7 @@ def encode_documents(
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe = loaded(shared.value)
-        ids = [bpe.encode(t) for t in batch.column(1).to_pylist()]
-        return pa.record_batch(
-            [batch.column(0), list_array([len(x) for x in ids], np.concatenate(ids))], ["doc_id", "ids"]
-        )
+        return pa.record_batch([batch.column(0), list_array(*bpe.encode_all(batch.column(1)))], ["doc_id", "ids"])
 
     source = texts(docs, id_col, text_col)
     return map_batches(source, encode, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -208,7 +219,9 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe, ids = loaded(shared.value), batch.column(1)
-        strings = [bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in ids]
+        flat, counts = ids.flatten().to_pylist(), pc.fill_null(pc.list_value_length(ids), 0).to_pylist()
+        ends = [*accumulate(counts)]
+        strings = [bpe.decode(flat[e - n : e]) for e, n in zip(ends, counts)]
         return pa.record_batch([batch.column(0), ids, pa.array(strings, pa.string())], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

@@ -4,8 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.llm import bpe, packing, sharding
+from tickwise.llm import bpe, embeddings, fingerprints, language_model, ngram_join, packing, personal, sharding, toxicity
 from tickwise.llm.common import documents
+from tickwise.session import read_table
+
+
+def ngram_links_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's near-duplicate class and its number of near duplicates, by word 5-grams."""
+    return ngram_join.ngram_links(documents(spark, root))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a word model learned from six sevenths of them."""
+    return language_model.score_documents(documents(spark, root))
+
+
+def near_duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 and the vector kept for its group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def fingerprint_edits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document and of an edited copy of it."""
+    return fingerprints.fingerprint_edits(documents(spark, root))
 
 
 def token_digests_job(spark: SparkSession, root: str) -> DataFrame:
@@ -13,11 +34,21 @@ def token_digests_job(spark: SparkSession, root: str) -> DataFrame:
     return bpe.token_digests(documents(spark, root))
 
 
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal.span_report(documents(spark, root))
+
+
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 4,096 tokens; one row per piece."""
     return packing.pack_documents(documents(spark, root))
 
 
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labelled ones."""
+    return toxicity.score_documents(documents(spark, root), read_table(spark, root, "labels"))
+
+
 def shard_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents placed in 16 shards of nearly equal bytes, equal texts together."""
     return sharding.shard_documents(documents(spark, root), 16).select(

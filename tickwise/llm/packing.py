@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.bpe import read_vocabulary, library_encoder
+from tickwise.llm.bpe import LibraryWordBpe, loaded, read_vocabulary
 from tickwise.llm.common import map_batches, texts
 
 #: Slots of the hashed document vector, dimensions it is projected to, bits for each of them.
@@ -139,7 +139,7 @@ def pack_documents(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library_encoder(shared.value)
+        bpe = loaded(shared.value, LibraryWordBpe)
         out = _Sequences(TaskContext.get().partitionId() << 40, length)
         last = np.array([end_id], np.int32)
         id_type = None
@@ -151,8 +151,9 @@ def pack_documents(
 
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                out.add(doc_id, np.concatenate([ids, last]))
+            counts, ids = bpe.encode_all(batch.column(1))
+            for doc_id, own in zip(batch.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])):
+                out.add(doc_id, np.concatenate([own, last]))
             yield rows()
         if id_type is not None:
             out.finish()
