@@ -20,14 +20,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` only; a null text counts as the empty text.
+def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
+    """``doc_id``, ``text`` and ``more`` only; a null text counts as the empty text.
 
     Whatever other columns the input has are left behind here, so their names
     cannot clash with those of an operator's result.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
-    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
 
 
 def bounded_sample(rows: DataFrame, chosen: DataFrame, max_rows: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.llm import bpe, embeddings, fingerprints, language_model, ngram_join, packing, personal, sharding, toxicity
+from tickwise.llm import bpe, embeddings, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
 from tickwise.llm.common import documents
 from tickwise.session import read_table
 
@@ -19,6 +19,12 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score_documents(documents(spark, root))
 
 
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    found = passages.remove_repeats(documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 and the vector kept for its group."""
     return embeddings.near_duplicate_vectors(read_table(spark, root, "embeddings"))
