@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.common import group_sums, list_array, map_batches, split_words, spread, texts
 
-#: Words and pieces of words that a worker remembers before it starts anew.
+#: Pieces of text that a worker remembers before it starts anew.
 CACHED_WORDS = 500_000
 
 #: Unicode white space, which is less than what ``\s`` matches in Python.
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Signs that are a piece of their own after letters.
+_STOPS = frozenset(".,;:!?")
 
 
 def default_vocabulary() -> str:
@@ -61,7 +63,6 @@ class WordBpe:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", _SPACE))
         self.special = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
-        self.words = _Cache(self._word)
         self.known = _Cache(self._piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
@@ -109,10 +110,16 @@ class WordBpe:
         else:
             word = word.lower()
         known = self.known
+        if word.isalpha():
+            return known[word]
+        if word[-1:] in _STOPS and word[:-1].isalpha():
+            return known[word[:-1]] + known[word[-1]]
         return b"".join([known[p] for p in self.pieces.findall(word)])
 
     def _word(self, word: str) -> bytes:
         """Ids of a stretch without ASCII white space."""
+        if not self.special.search(word):
+            return self._plain(word)
         out, at = [], 0
         for m in self.special.finditer(word):
             out += [self._plain(word[at : m.start()]), np.int32(self.added[m[0]]).tobytes()]
@@ -122,14 +129,11 @@ class WordBpe:
     def encode_all(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens per text, and the token ids of all texts in a row."""
         counts, codes, words = split_words(strings)
-        found = self.look_up(words.to_pylist())
+        found = [*map(self._word, words.to_pylist())]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         sizes, ids = spread(lengths, np.frombuffer(b"".join(found), np.int32), codes)
         return group_sums(sizes, counts), ids
 
-    def look_up(self, words: list[str]) -> list[bytes]:
-        return [*map(self.words.__getitem__, words)]
-
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text as 32-bit integers."""
         return self.encode_all(pa.array([text]))[1]
@@ -154,41 +158,18 @@ class _Cache(dict):
         return value
 
 
-_LOADED: dict[tuple, WordBpe] = {}
+_LOADED: dict[int, WordBpe] = {}
 
 
-def loaded(definition: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
+def loaded(definition: str) -> WordBpe:
     """The encoder for a vocabulary, built once in each worker process."""
-    key = (kind, hash(definition))
+    key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = kind(definition)
+        _LOADED[key] = WordBpe(definition)
     return _LOADED[key]
 
 
-class LibraryWordBpe(WordBpe):
-    """Leaves new words to the tokenizers library, for jobs that only need the tokens."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        super().__init__(definition)
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
-
-    def look_up(self, words: list[str]) -> list[bytes]:
-        known = self.words
-        if len(known) + len(words) > CACHED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for i in range(0, len(new), 1000):
-            part = new[i : i + 1000]
-            for word, found in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, np.int32).tobytes()
-        return [known[w] for w in words]
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's text, read where the job starts and sent along with its tasks."""
     with open(path or default_vocabulary(), encoding="utf-8") as f:

@@ -11,16 +11,19 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-#: Bytes of text in a chunk, about, and the least number of chunks.
-CHUNK_BYTES, LEAST_CHUNKS = 12_000_000, 16
+#: The least number of chunks.
+LEAST_CHUNKS = 16
 #: Bytes of a key that are sent; with the bucket's number they make up the whole key.
 KEY_BYTES = 6
 
 
-def in_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` (with ``doc_id`` and ``text``) with a ``chunk`` number, and the bits of a bucket's number."""
+def in_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """``docs`` with a ``chunk`` number, and the bits of a bucket's number.
+
+    ``docs`` has ``doc_id`` and ``text``; chunks hold about ``chunk_bytes`` of text.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(LEAST_CHUNKS - 1, size // CHUNK_BYTES).bit_length()
+    bits = max(LEAST_CHUNKS - 1, size // chunk_bytes).bit_length()
     return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << bits)).cast("int")), bits
 
 

@@ -21,6 +21,8 @@ from tickwise.llm.common import crc_mod, list_array, map_batches, split_words, t
 _END = np.uint64(0x9E3779B97F4A7C15)
 #: Steps per doubling when counts are put in classes for the estimation of the weights.
 STEPS = 4
+#: Text in a chunk; larger chunks send fewer keys, as words repeat, and take more memory.
+CHUNK_BYTES = 10_000_000
 
 
 def token_keys(strings: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def corpus_counts(docs: DataFrame, learn) -> DataFrame:
     One row per document (``doc_id``, ``learn``, ``words``, ``pairs``), and rows with a null
     ``words`` whose ``classes`` and ``sizes`` hold the held-out counts of a chunk by class.
     """
-    dealt, bits = in_chunks(texts(docs))
+    dealt, bits = in_chunks(texts(docs), CHUNK_BYTES)
     dealt = dealt.select("chunk", "doc_id", "text", learn.alias("learn"))
     kind = dealt.schema["doc_id"].dataType.simpleString()
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.bpe import LibraryWordBpe, loaded, read_vocabulary
+from tickwise.llm.bpe import loaded, read_vocabulary
 from tickwise.llm.common import map_batches, texts
 
 #: Slots of the hashed document vector, dimensions it is projected to, bits for each of them.
@@ -139,7 +139,7 @@ def pack_documents(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(shared.value, LibraryWordBpe)
+        bpe = loaded(shared.value)
         out = _Sequences(TaskContext.get().partitionId() << 40, length)
         last = np.array([end_id], np.int32)
         id_type = None

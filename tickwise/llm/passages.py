@@ -26,6 +26,8 @@ from tickwise.llm.common import spread, texts
 LENGTH, GRAM = 50, 16
 #: Bytes that are hashed at a time, small enough for the processor's cache.
 STRETCH = 1 << 18
+#: Text in a chunk; looking up a byte takes about 60 bytes of memory.
+CHUNK_BYTES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.iinfo(np.int64).max
 
@@ -264,7 +266,8 @@ def remove_repeats(
     carried = F.struct(*[F.col(c) for c in carry], F.lit(None).cast("int").alias("_")).alias("carried")
     dealt, bits = in_chunks(
         texts(docs.withColumn("_carried", carried), id_col, text_col, F.col("_carried").alias("carried"))
-        .withColumn("doc_id", F.col("doc_id").cast("long"))
+        .withColumn("doc_id", F.col("doc_id").cast("long")),
+        CHUNK_BYTES,
     )
     dealt = dealt.select("chunk", "doc_id", "text", "carried")
 
@@ -272,7 +275,7 @@ def remove_repeats(
         chunk = _Chunk(table, bits)
         keys = chunk.distinct()[0]
         ends = by_bucket(keys, bits)
-        some = range(1 << bits)  # an empty part is answered too, so every chunk hears of every bucket
+        some = np.flatnonzero(np.diff(ends)) if len(keys) else [0]  # every chunk gets an answer
         return pa.table({
             "bucket": pa.array(some, pa.int32()),
             "chunk": pa.array([chunk.number] * len(some), pa.int32()),
