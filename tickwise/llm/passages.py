@@ -79,7 +79,10 @@ def _segments(text: np.ndarray, ends: np.ndarray):
     starts = np.flatnonzero(new)
     stops = np.append(starts[1:], n) - 1
     kept = inside[starts]
-    return starts[kept], stops[kept], grams[anchors[starts[kept]].astype(np.int64)]
+    chosen = grams[anchors[starts[kept]].astype(np.int64)]
+    # anchors are the smallest of many hashes; mixed again, they spread evenly over the buckets
+    chosen *= np.uint64(0x94D049BB133111EB)
+    return starts[kept], stops[kept], chosen ^ (chosen >> np.uint64(31)) ^ (chosen << np.uint64(33))
 
 
 class SuffixOrder:
