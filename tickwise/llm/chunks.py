@@ -48,3 +48,15 @@ def unpack_keys(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.zeros((len(parts), 8), np.uint8)
     keys[:, :KEY_BYTES] = parts
     return keys.view("<u8").ravel(), np.array([len(p) // KEY_BYTES for p in packed], np.int64)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in a byte each, followed by those of 255 and more in full; most are small."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def unpack_counts(packed: bytes, n: int) -> np.ndarray:
+    """``n`` counts from ``pack_counts``."""
+    counts = np.frombuffer(packed, np.uint8, n).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(packed[n:], np.int64)
+    return counts

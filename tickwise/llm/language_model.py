@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.chunks import by_bucket, in_chunks, pack_keys, unpack_keys, whole_keys
+from tickwise.llm.chunks import by_bucket, in_chunks, pack_counts, pack_keys, unpack_counts, unpack_keys, whole_keys
 from tickwise.llm.common import crc_mod, list_array, map_batches, split_words, texts, write_and_read
 
 _END = np.uint64(0x9E3779B97F4A7C15)
@@ -70,35 +70,30 @@ def corpus_counts(docs: DataFrame, learn) -> DataFrame:
         _, keys, own, *_ = distinct_keys(chunk, bits)
         ends = by_bucket(keys, bits)
         some = np.flatnonzero(np.diff(ends))
-        own = own.astype(np.uint32)
         return pa.table({
             "bucket": pa.array(some, pa.int32()),
             "chunk": pa.array([chunk["chunk"][0].as_py()] * len(some), pa.int32()),
             "keys": pa.array([pack_keys(keys[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
-            "own": pa.array([own[ends[b] : ends[b + 1]].tobytes() for b in some], pa.binary()),
+            "own": pa.array([pack_counts(own[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
         })
 
     def answer(bucket: pa.Table) -> pa.Table:
         keys, sizes = unpack_keys(bucket["keys"].to_pylist())
-        own = np.frombuffer(b"".join(bucket["own"].to_pylist()), np.uint32)
+        own = np.concatenate([unpack_counts(o, n) for o, n in zip(bucket["own"].to_pylist(), sizes)])
         _, places = np.unique(keys, return_inverse=True)
         total = np.bincount(places, own).astype(np.int64)[places]
-        # four bytes are enough but for the most frequent words of very large corpora
-        parts = [t.astype(np.uint32 if t.max(initial=0) < 2**32 else np.int64) for t in np.split(total, np.cumsum(sizes)[:-1])]
+        parts = np.split(total, np.cumsum(sizes)[:-1])
         return pa.table({
             "chunk": bucket["chunk"],
             "bucket": bucket["bucket"],
-            "wide": pa.array([p.itemsize == 8 for p in parts]),
-            "total": pa.array([p.tobytes() for p in parts], pa.binary()),
+            "size": pa.array(sizes),
+            "total": pa.array([*map(pack_counts, parts)], pa.binary()),
         })
 
     def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, keys, own, words, pairs, has_pair = distinct_keys(chunk, bits)
         answers = answers.sort_by("bucket")
-        total = np.concatenate([
-            np.frombuffer(t, np.int64 if wide else np.uint32)
-            for t, wide in zip(answers["total"].to_pylist(), answers["wide"].to_pylist())
-        ]).astype(np.int64)
+        total = np.concatenate([unpack_counts(t, n) for t, n in zip(answers["total"].to_pylist(), answers["size"].to_pylist())])
         rest = total - own
         after = np.where(has_pair, total[pairs], 0)
         context = np.where(has_pair, np.concatenate([[0], rest[words][:-1]]), 0)
@@ -118,7 +113,7 @@ def corpus_counts(docs: DataFrame, learn) -> DataFrame:
         })
 
     asked = dealt.groupBy("chunk").applyInArrow(ask, "bucket int, chunk int, keys binary, own binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "chunk int, bucket int, wide boolean, total binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "chunk int, bucket int, size long, total binary")
     fields = f"doc_id {kind}, learn boolean, " + ", ".join(f"{c} array<long>" for c in ("words", "pairs", "classes", "sizes"))
     both = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish, fields)
     return write_and_read(both, "word-counts")
