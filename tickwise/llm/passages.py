@@ -385,7 +385,7 @@ def remove_repeats(
             "n_removed": pa.array(removed[chunk.ends] - removed[begins]),
             "n_spans": pa.array(spans[chunk.ends] - spans[begins]),
             "kept": kept.cast(pa.binary()),
-            "carried": chunk.docs["carried"],
+            "carried": chunk.docs["carried"].cast(pa.struct([f.with_nullable(True) for f in chunk.docs["carried"].type])),
         })
 
     kind = dealt.schema["carried"].dataType.simpleString()

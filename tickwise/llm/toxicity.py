@@ -8,6 +8,7 @@ normalised by the length of the text.
 
 from __future__ import annotations
 
+import pickle
 import re
 import unicodedata
 from dataclasses import dataclass, field
@@ -91,12 +92,20 @@ def learn_lexicon(strings: list[str], toxic: list[bool], least_docs: int = 5, le
     counts, codes, words = split_words(pa.array(strings, pa.string()))
     owner = np.repeat(np.arange(len(counts)), counts)
     folded = [fold(w) for w in words.to_pylist()]
-    choices = []
+    bad_codes, bad_owner = codes[y[owner]], owner[y[owner]]
+    bad_words, choices = np.unique(bad_codes), []
     for size in [*STEMS, None]:
-        names = [w[: size + 1] if size else w for w in folded]
-        number = {n: i for i, n in enumerate(dict.fromkeys(names))}
-        of_word = np.array([number[n] for n in names], np.int64)
-        pairs = np.unique(of_word[codes] * len(y) + owner)  # sorted by name, then text
+        # only names that enough toxic texts hold are counted at all
+        number: dict[str, int] = {}
+        of_bad = [number.setdefault(folded[w][: size and size + 1], len(number)) for w in bad_words]
+        known = np.full(len(folded), -1)
+        known[bad_words] = of_bad
+        seen = np.unique(known[bad_codes] * len(y) + bad_owner) // len(y)
+        common = np.bincount(seen, minlength=len(number)) >= least_docs
+        number = {n: k for k, n in enumerate(n for n, i in number.items() if common[i])}
+        of_word = np.fromiter((number.get(w[: size and size + 1], -1) for w in folded), np.int64, len(folded))
+        at = of_word[codes]
+        pairs = np.unique(at[at >= 0] * len(y) + owner[at >= 0])  # sorted by name, then text
         is_toxic = y[pairs % len(y)]
         seen = np.bincount(pairs // len(y), minlength=len(number))
         bad = np.bincount(pairs[is_toxic] // len(y), minlength=len(number))
@@ -133,11 +142,18 @@ def learn_lexicon(strings: list[str], toxic: list[bool], least_docs: int = 5, le
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicLexicon:
     """Learn a lexicon from at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` holds ``doc_id`` and ``toxic``; rows where either is null are left out.
+    The sample is small enough for one task, which does the fitting. ``labels`` holds ``doc_id`` and ``toxic``; rows where either is null are left out.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-    rows = bounded_sample(texts(docs), known, max_rows).orderBy("doc_id", "toxic").toArrow().to_pydict()
-    return learn_lexicon(rows["text"], [t == 1 for t in rows["toxic"]])
+    rows = bounded_sample(texts(docs), known, max_rows).select("doc_id", "text", "toxic", F.lit(0).alias("all"))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+        lexicon = learn_lexicon(sample["text"].to_pylist(), [t == 1 for t in sample["toxic"].to_pylist()])
+        return pa.table({"lexicon": [pickle.dumps(lexicon)]})
+
+    found = rows.groupBy("all").applyInArrow(fit, "lexicon binary").first()
+    return pickle.loads(found["lexicon"]) if found else ToxicLexicon({})
 
 
 def toxicity(text: Column | str, lexicon: ToxicLexicon) -> Column:
