@@ -150,10 +150,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
         lexicon = learn_lexicon(sample["text"].to_pylist(), [t == 1 for t in sample["toxic"].to_pylist()])
-        return pa.table({"lexicon": [pickle.dumps(lexicon)]})
+        return pa.table({"lexicon": [pickle.dumps((lexicon.weights, lexicon.harmless, lexicon.curve))]})
 
     found = rows.groupBy("all").applyInArrow(fit, "lexicon binary").first()
-    return pickle.loads(found["lexicon"]) if found else ToxicLexicon({})
+    return ToxicLexicon(*pickle.loads(found["lexicon"])) if found else ToxicLexicon({})
 
 
 def toxicity(text: Column | str, lexicon: ToxicLexicon) -> Column:
