@@ -131,15 +131,17 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", options:
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
                       file_glob: str | None = None) -> DataFrame:
-    """An unbounded stream of topic envelopes, from the start of the topic.
+    """An unbounded stream of topic envelopes, from the start of the topic unless ``options`` say otherwise.
 
     For ``fmt='kafka'`` ``source`` is the topic to subscribe to; otherwise it is a
-    folder of envelope files (``file_glob`` narrows which files are the topic).
+    folder of envelope files (``file_glob`` names the file or folder in it that is the topic).
     """
-    reader = spark.readStream.options(**(options or {}))
+    reader = spark.readStream.option("startingOffsets", "earliest") if fmt == "kafka" else spark.readStream
+    reader = reader.options(**(options or {}))
     if fmt == "kafka":
-        return reader.format("kafka").option("subscribe", source).option("startingOffsets", "earliest").load()
+        return reader.format("kafka").option("subscribe", source).load()
     reader = reader.schema(ENVELOPE_SCHEMA).format(fmt)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # as a pattern, the name is read alike whether it is a file or a folder of part files
+        source = f"{source.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]"
     return reader.load(source)

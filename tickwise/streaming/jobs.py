@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -342,7 +343,9 @@ def upserted_table(spark: SparkSession, store: DataFrame, out_dir: str) -> DataF
     """The current bar table: stored latest versions overlaid by every upserted batch."""
     try:
         updates = spark.read.parquet(f"{out_dir}/updates").drop("batch")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # only a missing folder means that no batch has come yet
+            raise
         updates = spark.createDataFrame([], BAR_SCHEMA_WITH_BATCH)
     latest_new = updates.groupBy("symbol", "window_start").agg(
         F.max_by(F.struct(*[c for c in BAR_COLUMNS if c not in ("symbol", "window_start")]), F.col("batch_id")).alias("_n")
