@@ -71,7 +71,7 @@ def test_block_too_small_is_refused(long_frame):
         add_all_features_long(df, preset=SMALL, rows_per_block=q - 1)
 
 
-def test_preset_over_picks_the_layout_by_series_length(spark, long_frame):
+def test_preset_over_gives_the_same_for_any_block_length(spark, long_frame):
     df, q = long_frame
     expected = {(r.symbol, r.timestamp): r for r in add_all_features(df, preset=SMALL).collect()}
     for block in (q, 10 * q):

@@ -1,6 +1,10 @@
 """Physical plan shape: pruned scans, one shuffle per key, no row-at-a-time Python."""
 
+import re
+
+from tickwise.operators.indicators import add_all_features
 from tickwise.plans import features, trades
+from tickwise.plans.common import bars
 
 
 def _plan(df):
@@ -8,13 +12,19 @@ def _plan(df):
 
 
 def test_feature_preset_shuffles_once_on_symbol(spark, sf001):
-    plan = _plan(features.all_features_job(spark, sf001))
+    plan = _plan(add_all_features(bars(spark, sf001)))
     windows_input = plan.split("HashAggregate")[0]
     assert windows_input.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" in plan
 
 
+def test_feature_job_deals_rows_by_symbol_and_block(spark, sf001):
+    plan = _plan(features.all_features_job(spark, sf001))
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _t#\d+L?, ", plan)
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(trades.bars_1m_job(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

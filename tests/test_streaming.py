@@ -205,7 +205,7 @@ def test_started_pipeline_keeps_running_and_matches_the_batch_run(spark):
     spark.createDataFrame(rows[:half], schema).write.parquet(f"{work}/src")
     src = TopicSource(f"{work}/src", file_glob="*.parquet")
     live = PipelinePaths(f"{work}/live")
-    bars_q, feats_q = start_pipeline(spark, src, live, every="1 second", console_rows=0)
+    bars_q, feats_q = start_pipeline(spark, src, live, every="1 second", console=False)
     try:
         feats_q.processAllAvailable()
         spark.createDataFrame(rows[half:], schema).write.mode("append").parquet(f"{work}/src")
@@ -217,7 +217,7 @@ def test_started_pipeline_keeps_running_and_matches_the_batch_run(spark):
         feats_q.stop()
     got = {(r.symbol, r.window_start) for r in read_features(spark, live).collect()}
     batch = PipelinePaths(f"{work}/batch")
-    run_pipeline(spark, src, batch, console_rows=0)
+    run_pipeline(spark, src, batch, console=False)
     expected = {(r.symbol, r.window_start) for r in read_features(spark, batch).collect()}
     assert got and got <= expected
 

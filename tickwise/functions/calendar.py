@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# First and last epoch millisecond of the years 1 to 9999, which timestamps can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def instant(epoch_ms: Column) -> Column:
+    """The exact time of ``epoch_ms``; null outside the years 1 to 9999."""
+    return F.when(epoch_ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(epoch_ms))
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """hour_of_day, day_of_week (1 = Sunday .. 7 = Saturday), day_of_month, month,
     is_weekend (1 on Sunday or Saturday, else 0; 0 for a null time)."""

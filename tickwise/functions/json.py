@@ -4,24 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 # Bare NaN/Infinity tokens are not JSON numbers.
 STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
+# A number in plain or exponent form. A cast alone also takes "1d" and "NaN".
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def sole_value(text: Column, schema: DataType | str) -> Column:
+    """``text`` parsed as one JSON value of type ``schema``; null when anything follows that value.
+
+    The JSON parser stops at the end of the first value. So the text is parsed as the first of two array
+    elements: whatever follows a complete value then breaks the array or changes its length.
+    """
+    of = f"array<{schema}>" if isinstance(schema, str) else ArrayType(schema)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), of, STRICT_JSON)
+    return F.get(pair, F.when(F.size(pair) == 2, F.lit(0)))
+
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.json_object_keys(text).isNotNull() & sole_value(text, "string").isNotNull()
 
 
 def parse_object(text: Column, schema: StructType | str) -> Column:
     """Parse ``text`` into ``schema`` by exact, case-sensitive field name.
 
-    Text that is not a complete JSON object (truncated, empty, an array, a bare
-    scalar) gives a struct of nulls; a field of the wrong JSON type is null.
+    Text that is not one complete JSON object (truncated, empty, an array, a bare
+    scalar, an object with text after it) gives null; a field of the wrong JSON type is null.
     """
-    return F.from_json(text, schema, STRICT_JSON)
+    return sole_value(text, f"struct<{schema}>" if isinstance(schema, str) else schema)
 
 
 def finite(value: Column) -> Column:
@@ -29,6 +43,11 @@ def finite(value: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def number(text: Column) -> Column:
+    """The finite number that ``text`` spells out, else null."""
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+
+
 def utf8(binary: Column) -> Column:
     """Message bytes as UTF-8 text; null stays null."""
     return binary.cast("string")

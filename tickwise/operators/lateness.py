@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tickwise.session import shared_dir
 
 
-# Per-bucket maxima are broadcast to every task when there are at most this many buckets.
-BROADCAST_BUCKETS = 5_000_000
-
-
 def lateness(decoded: DataFrame, delay_ms: int = 600_000, bucket_ms: int = 60_000) -> DataFrame:
     """Per symbol: messages, late_messages and max_behind_ms.
 
@@ -36,12 +32,6 @@ def lateness(decoded: DataFrame, delay_ms: int = 600_000, bucket_ms: int = 60_00
     per_bucket = scanned.groupBy("_b").agg(F.max("_bmax").alias("_bmax"))
     prior = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
-    # The bucket table has at most (message-time span / bucket) + 1 rows. That bound reads
-    # only the message time column (no JSON), so the broadcast is sized without a recount.
-    lo, hi = m.agg(F.min(F.unix_micros("message_time")), F.max(F.unix_micros("message_time"))).first()
-    buckets = 0 if lo is None else (hi // (bucket_ms * 1000)) - (lo // (bucket_ms * 1000)) + 1
-    if buckets <= BROADCAST_BUCKETS:
-        prior = F.broadcast(prior)
     m = scanned.join(prior, "_b")
     best = F.greatest(F.col("_in"), F.col("_prior"))
     behind = F.greatest(F.coalesce(best - F.col("timestamp"), F.lit(0)), F.lit(0))

@@ -56,15 +56,17 @@ def lookback_rows(preset: Preset) -> int:
                max(preset.momentum) + 1, preset.macd_signal) - 1
 
 
-def with_row_index(df: DataFrame, keys, time_column: str, bucket: str = "1 day") -> DataFrame:
-    """Add ``_i``, the 1-based position of each row in its key's time order.
+def with_row_index(df: DataFrame, keys, order, bucket: str = "1 day") -> DataFrame:
+    """Add ``_i``, the 1-based position of each row in its key's order.
+
+    ``order`` starts with the time column; further columns break ties.
 
     Rows are counted per (key, time bucket); the bucket table (one row per key and
     bucket) is scanned per key to get each bucket's offset, and rows are numbered
-    inside their bucket. Time order must be strict within a key.
+    inside their bucket. Rows without a time come first.
     """
     seconds = _interval_seconds(bucket)
-    tb = F.floor(F.unix_micros(F.col(time_column)) / F.lit(seconds * 1_000_000))
+    tb = F.coalesce(F.floor(F.unix_micros(F.col(order[0])) / F.lit(seconds * 1_000_000)), F.lit(-(2**62)))
     d = df.withColumn("_tb", tb)
     counts = d.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_n"))
     before = F.coalesce(
@@ -72,7 +74,7 @@ def with_row_index(df: DataFrame, keys, time_column: str, bucket: str = "1 day")
         F.lit(0),
     )
     offsets = counts.select(*keys, "_tb", before.alias("_before"))
-    numbered = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_tb").orderBy(time_column)))
+    numbered = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_tb").orderBy(*order)))
     out = numbered.join(offsets, [*keys, "_tb"])
     return out.withColumn("_i", (F.col("_before") + F.col("_rn")).cast("long")).drop("_tb", "_rn", "_before")
 
@@ -185,22 +187,20 @@ def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int)
     return d.drop(*[c for c in d.columns if c.startswith("_le")])
 
 
-def add_all_features_long(df: DataFrame, series: Series = Series(), time_column: str = "timestamp",
-                          preset: Preset = Preset(), labels: bool = True,
-                          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bucket: str = "1 day") -> DataFrame:
+def add_all_features_long(df: DataFrame, series: Series = Series(), preset: Preset = Preset(),
+                          labels: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bucket: str = "1 day") -> DataFrame:
     """The same columns as :func:`tickwise.operators.indicators.add_all_features`,
     computed over (key, row block) partitions instead of one partition per key.
 
-    ``series.order`` must be the single time column, strictly increasing per key.
+    ``series.order`` starts with the time column; further columns break ties.
     """
-    if list(series.order) != [time_column]:
-        raise ValueError("the long-series path orders by the time column alone")
+    time_column = series.order[0]
     minimum = min_rows_per_block(preset)
     if rows_per_block < minimum:
         raise ValueError(f"rows_per_block must be at least {minimum} for this preset")
     keys = list(series.keys)
     ema_periods = list(dict.fromkeys(list(preset.ema) + [preset.macd_fast, preset.macd_slow]))
-    indexed = with_row_index(df, keys, time_column, bucket)
+    indexed = with_row_index(df, keys, series.order, bucket)
     with_ema = add_ema_long(indexed, ema_periods, keys, series.value, rows_per_block)
     with_ema = with_ema.withColumn("macd_line", F.col(f"ema_{preset.macd_fast}") - F.col(f"ema_{preset.macd_slow}"))
     before = lookback_rows(preset)
@@ -214,7 +214,7 @@ def add_all_features_long(df: DataFrame, series: Series = Series(), time_column:
     )
     spread = with_ema.withColumn("_c", F.explode(F.filter(copies, lambda c: c.isNotNull()))).select(
         "*", F.col("_c._t").alias("_t"), F.col("_c._home").alias("_home")).drop("_c")
-    s = Series(tuple(keys) + ("_t",), (time_column,), series.value)
+    s = Series(tuple(keys) + ("_t",), ("_i",), series.value)
     first = {}
     first.update(calendar_columns(F.col(time_column)))
     first.update(sma_columns(s, list(dict.fromkeys(list(preset.sma) + [preset.macd_slow]))))

@@ -13,7 +13,7 @@ from tickwise.plans.common import candle_messages, trade_messages
 from tickwise.plans.features import candle_series, preset_over, training_rows
 from tickwise.schemas import CANDLE_FIELDS
 from tickwise.session import new_work_dir, read_table
-from tickwise.sources.watchlist import clean_symbol, small_side
+from tickwise.sources.watchlist import clean_symbol
 
 DAY_MS = 86_400_000
 
@@ -67,7 +67,7 @@ def history_for_watchlist_job(spark: SparkSession, root: str, as_of_ms: int | No
         & (F.col("interval") == F.col("w_interval"))
         & lookback_filter(as_of_ms, F.col("w_months"))
     )
-    return candles.join(small_side(wants), cond, "left_semi").select(*CANDLE_FIELDS)
+    return candles.join(wants, cond, "left_semi").select(*CANDLE_FIELDS)
 
 
 def candle_features(candles: DataFrame, labels: bool = True) -> DataFrame:

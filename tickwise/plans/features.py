@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.calendar import instant
 from tickwise.operators.bars import ohlcv_candles
 from tickwise.operators.ema import add_ema
 from tickwise.operators.indicators import (
     Preset,
     Series,
-    add_all_features,
     add_bollinger,
     add_macd,
     add_momentum,
@@ -29,20 +29,15 @@ _ID = ["symbol", "timestamp", "price"]
 
 def preset_over(series_df: DataFrame, series: Series = Series(), labels: bool = True, preset: Preset = Preset(),
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The indicator preset over a series table, laid out by the length of its series.
+    """The indicator preset over a series table, in blocks of rows.
 
     The series is materialized first with a reliable checkpoint in the shared folder,
     which also cuts lineage, so a lost executor during the window stage does not re-run
-    the decoding upstream. When every key's series fits in one block, one partition per
-    key is cheapest. Otherwise the series are cut into row blocks, so a key with a
-    long history spreads over many tasks.
+    the decoding upstream. It is then cut into row blocks, so a key with a long history
+    spreads over many tasks.
     """
     shared_dir(series_df.sparkSession)
-    table = series_df.checkpoint()
-    longest = table.groupBy(*series.keys).count().agg(F.max("count")).first()[0] or 0
-    if longest <= rows_per_block:
-        return add_all_features(table, series, preset=preset, labels=labels)
-    return add_all_features_long(table, series, preset=preset, labels=labels, rows_per_block=rows_per_block)
+    return add_all_features_long(series_df.checkpoint(), series, preset=preset, labels=labels, rows_per_block=rows_per_block)
 
 
 def sma_job(spark: SparkSession, root: str, periods=(3, 6, 12, 24, 72)) -> DataFrame:
@@ -133,7 +128,7 @@ def training_set_job(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_series(candles: DataFrame) -> DataFrame:
     """A candle table as a series: timestamp = open time as an instant, price = close."""
-    return candles.withColumns({"timestamp": F.timestamp_millis("open_time"), "price": F.col("close")})
+    return candles.withColumns({"timestamp": instant(F.col("open_time")), "price": F.col("close")})
 
 
 def trade_candle_features_job(spark: SparkSession, root: str) -> DataFrame:

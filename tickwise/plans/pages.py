@@ -9,7 +9,7 @@ from tickwise.schemas import CANDLE_FIELDS, CANDLE_SCHEMA
 from tickwise.session import new_work_dir, read_table, use_utc
 from tickwise.sources.pages import audit_fetches, normalize_candles
 from tickwise.sources.topics import write_topic
-from tickwise.sources.watchlist import keep_tracked
+from tickwise.sources.watchlist import tracked_symbols
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +36,9 @@ def candle_messages_of(candles: DataFrame) -> DataFrame:
 def publish_candles_job(spark: SparkSession, root: str, topic_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Candles of every page written to the candle topic; returns the messages read back."""
     topic_dir = topic_dir or new_work_dir(spark, "candle_topic")
-    write_topic(candle_messages_of(normalize_candles(_pages(spark, root))), topic_dir, fmt)
-    return spark.read.parquet(topic_dir) if fmt == "parquet" else None
+    messages = candle_messages_of(normalize_candles(_pages(spark, root)))
+    write_topic(messages, topic_dir, fmt)
+    return spark.read.parquet(topic_dir) if fmt == "parquet" else messages
 
 
 def backfill_candle_history_job(spark: SparkSession, root: str, topic_dir: str | None = None,
@@ -45,7 +46,8 @@ def backfill_candle_history_job(spark: SparkSession, root: str, topic_dir: str |
     """Whole backfill job: pages of tracked symbols -> typed candles -> candle topic.
     Returns the published candles parsed back from the topic folder."""
     topic_dir = topic_dir or new_work_dir(spark, "candle_topic")
-    pages = keep_tracked(_pages(spark, root), read_table(spark, root, "watchlist"))
+    tracked = tracked_symbols(read_table(spark, root, "watchlist"))
+    pages = _pages(spark, root).join(tracked, F.lower("symbol") == F.col("tracked"), "left_semi")
     candles = normalize_candles(pages)
     write_topic(candle_messages_of(candles), topic_dir, fmt)
     if fmt != "parquet":

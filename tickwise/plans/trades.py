@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.calendar import calendar_columns
+from tickwise.functions.calendar import instant, calendar_columns
 from tickwise.operators.bars import ohlcv_candles
 from tickwise.operators.dedup import earliest_trade_copies
 from tickwise.operators.gaps import bar_gaps
@@ -76,8 +76,8 @@ def symbol_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return m.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("trade_id").alias("trades"),
-        F.timestamp_millis(F.min("timestamp")).alias("first_trade"),
-        F.timestamp_millis(F.max("timestamp")).alias("last_trade"),
+        F.min(instant(F.col("timestamp"))).alias("first_trade"),
+        F.max(instant(F.col("timestamp"))).alias("last_trade"),
         F.sum("quantity").alias("volume"),
     )
 
@@ -118,7 +118,7 @@ def approx_unique_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and UTC day: exact messages and a HyperLogLog++ estimate of distinct trades."""
     m = trade_messages(spark, root).where(
         F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & F.col("trade_id").isNotNull())
-    day = F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd")
+    day = F.date_format(instant(F.col("timestamp")), "yyyy-MM-dd")
     return m.groupBy("symbol", day.alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("trade_id", 0.01).alias("approx_trades"),

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.json import number, sole_value
 from tickwise.schemas import CANDLE_ARRAY_FIELDS, CANDLE_SCHEMA
 
-_ARRAY_OF_ARRAYS = "array<array<string>>"
 _TYPES = {f.name: f.dataType.simpleString() for f in CANDLE_SCHEMA.fields}
 
 
 def page_candles(pages: DataFrame) -> DataFrame:
-    """Add ``candles``: the payload as an array of candle arrays, null when the
+    """Add ``candles``: the text of each element of the payload, null when the
     payload is not a JSON array (an error object, say)."""
-    return pages.withColumn("candles", F.from_json(F.col("payload"), _ARRAY_OF_ARRAYS))
+    return pages.withColumn("candles", sole_value(F.col("payload"), "array<string>"))
+
+
+def _positions(candle: Column) -> Column:
+    """The positions of one candle as text; null when the element is not an array."""
+    return F.from_json(candle, "array<string>")
 
 
 def normalize_candles(pages: DataFrame) -> DataFrame:
@@ -22,19 +27,16 @@ def normalize_candles(pages: DataFrame) -> DataFrame:
 
     position is the element's 0-based index. Positions 0-10 map to open_time ..
     taker_buy_quote_asset_volume; quoted numbers are read as numbers and a missing or
-    unreadable position is null. symbol is the page symbol lower-cased; interval is the
+    unreadable position is null, as are all positions of an element that is not an array. symbol is the page symbol lower-cased; interval is the
     page interval. Repeats across pages stay repeated.
     """
     exploded = page_candles(pages).select(
-        "page_id", "symbol", "interval", F.posexplode("candles").alias("position", "arr")
-    )
-    fields = [
-        F.get(F.col("arr"), i).try_cast(_TYPES[name]).alias(name)
-        for i, name in enumerate(CANDLE_ARRAY_FIELDS)
-    ]
+        "page_id", "symbol", "interval", F.posexplode("candles").alias("position", "candle")
+    ).withColumn("arr", _positions(F.col("candle")))
+    texts = {name: F.get(F.col("arr"), i) for i, name in enumerate(CANDLE_ARRAY_FIELDS)}
     fields = [
-        (F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c).alias(name) if _TYPES[name] == "double" else c)
-        for c, name in zip(fields, CANDLE_ARRAY_FIELDS)
+        (number(text) if _TYPES[name] == "double" else text.try_cast(_TYPES[name])).alias(name)
+        for name, text in texts.items()
     ]
     return exploded.select(
         "page_id",
@@ -55,7 +57,7 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     with_arrays = page_candles(pages).withColumns(
         {
             "_n": F.coalesce(F.size("candles"), F.lit(0)),
-            "_opens": F.transform("candles", lambda a: F.get(a, 0).try_cast("bigint")),
+            "_opens": F.transform("candles", lambda c: F.get(_positions(c), 0).try_cast("bigint")),
         }
     )
     return with_arrays.groupBy("symbol", "interval", "end_time").agg(

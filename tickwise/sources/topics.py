@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.calendar import instant
 from tickwise.functions.json import finite, is_json_object, parse_object, strict_string, utf8, with_variant_strings
 from tickwise.schemas import CANDLE_FIELDS, CANDLE_SCHEMA, ENVELOPE_SCHEMA, TRADE_FIELDS, TRADE_SCHEMA
 
@@ -54,8 +55,11 @@ def trade_message_columns(decoded: DataFrame) -> DataFrame:
 
 
 def with_event_time(decoded: DataFrame, column: str = "timestamp") -> DataFrame:
-    """Replace epoch milliseconds in ``column`` with an exact timestamp (fraction kept)."""
-    return decoded.withColumn(column, F.timestamp_millis(F.col(column)))
+    """Replace epoch milliseconds in ``column`` with an exact timestamp (fraction kept).
+
+    A time outside the years 1 to 9999 becomes null.
+    """
+    return decoded.withColumn(column, instant(F.col(column)))
 
 
 def decode_candles(envelopes: DataFrame) -> DataFrame:

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A watchlist beyond this many distinct rows is joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def clean_symbol(col: Column) -> Column:
-    """A symbol as compared against the watchlist: trimmed and lower-cased."""
-    return F.lower(F.trim(col))
+    """A symbol as compared against the watchlist: without surrounding white space, lower-cased."""
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def tracked_symbols(watchlist: DataFrame) -> DataFrame:
@@ -19,18 +16,7 @@ def tracked_symbols(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(clean_symbol(F.col("symbol")).alias("tracked")).where(F.col("tracked").isNotNull()).distinct()
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be within ``limit``.
-
-    The count runs on the (deduplicated) dimension side only; a larger side is
-    left to the planner's shuffle join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def keep_tracked(df: DataFrame, watchlist: DataFrame, symbol_column: str = "symbol") -> DataFrame:
     """Rows whose cleaned symbol is on the watchlist; watchlist repeats never duplicate a row."""
-    tracked = small_side(tracked_symbols(watchlist))
+    tracked = tracked_symbols(watchlist)
     return df.join(tracked, clean_symbol(F.col(symbol_column)) == F.col("tracked"), "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickwise.functions.calendar import instant
 from tickwise.operators.bars import CANDLE_OUTPUT, interval_label, time_bars
 from tickwise.operators.dedup import latest_bar_versions
 from tickwise.operators.indicators import Preset
@@ -90,16 +91,15 @@ def closed_bars(trades: DataFrame, duration: str = "1 minute", delay: str = "10
 
 def run_stream_bars(spark: SparkSession, source: TopicSource, bar_dir: str, checkpoint: str,
                     duration: str = "1 minute", delay: str = "10 minutes", available_now: bool = True,
-                    every: str | None = None):
+                    every: str | None = None, writers_per_date: int = 4):
     """Append closed bars of the trade stream to the bar table at ``bar_dir``.
 
     The table is partitioned by the bar's UTC date, so readers that filter on a day
-    range prune whole folders; each micro-batch writes one file per date.
+    range prune whole folders. Each micro-batch writes up to ``writers_per_date`` files
+    per date, not one per shuffle partition, and a symbol's bars of a date share a file.
     """
-    # one task per date and micro-batch writes that date's bars: one file per folder,
-    # not one per shuffle partition (a day of bars is small even for many symbols)
-    bars = closed_bars(trade_stream(spark, source), duration, delay).withColumn(
-        "date", F.to_date("window_start")).repartition("date")
+    bars = closed_bars(trade_stream(spark, source), duration, delay).withColumn("date", F.to_date("window_start"))
+    bars = bars.repartition("date", F.pmod(F.xxhash64("symbol"), F.lit(writers_per_date)))
     w = bars.writeStream.format("parquet").outputMode("append").partitionBy("date").option("path", bar_dir).option(
         "checkpointLocation", checkpoint)
     return _run(w, available_now, every)
@@ -162,7 +162,7 @@ def deduplicated_trades(trades_ms: DataFrame, delay: str = "10 minutes") -> Data
     """
     t = trades_ms.withColumn("symbol", F.lower("symbol")).where(
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    event = F.coalesce(F.timestamp_millis("timestamp"), F.col("message_time"))
+    event = F.coalesce(instant(F.col("timestamp")), F.col("message_time"))
     t = t.withColumn("event_time", event).withWatermark("event_time", delay)
     return t.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(
         "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
@@ -210,16 +210,16 @@ def run_stream_quarantine(spark: SparkSession, source: TopicSource, out_dir: str
 
 
 def run_console_bars(spark: SparkSession, source: TopicSource, log_dir: str, checkpoint: str,
-                     duration: str = "1 minute", num_rows: int = 20, show: bool = True,
-                     available_now: bool = True):
-    """Live bars in update mode: each trigger prints its changed bars, untruncated, and
-    logs them with the batch id to ``log_dir`` (no watermark: a late trade revises its bar)."""
+                     duration: str = "1 minute", available_now: bool = True):
+    """Live bars in update mode: each trigger prints all its changed bars, untruncated, with
+    the batch id to the view at ``log_dir`` (no watermark: a late trade revises its bar).
+
+    Executors write the view, so no trigger's rows pass through the driver.
+    """
     t = trade_stream(spark, source)
     bars = time_bars(t, duration)
 
     def sink(batch: DataFrame, batch_id: int):
-        if show:
-            batch.show(num_rows, truncate=False)
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{log_dir}/batch={batch_id}")
 
@@ -249,6 +249,10 @@ class PipelinePaths:
     def features_topic(self):
         return f"{self.root}/features_topic"
 
+    @property
+    def console(self):
+        return f"{self.root}/console"
+
     @property
     def features_table(self):
         return f"{self.root}/features"
@@ -258,22 +262,22 @@ class PipelinePaths:
 
 
 def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset: Preset = Preset(),
-                 labelled: bool = False, console_rows: int = 0, fmt: str = "parquet",
+                 labelled: bool = False, console: bool = False, fmt: str = "parquet",
                  available_now: bool = True, query: str = "features", sink_options: dict | None = None,
                  every: str | None = None):
     """Second query: the bar table as a stream -> per-symbol state -> fan-out.
 
     Every micro-batch is written as keyed JSON to the features topic, as rows to the
     features table (each batch to its own folder, so a replay is idempotent) and,
-    when ``console_rows``, printed untruncated in update mode.
+    with ``console``, all its changed rows are printed as lines of JSON to the console view.
     """
     bars = spark.readStream.schema(BAR_SCHEMA).parquet(bar_dir)
     feats = stream_features(bars, preset, labelled, "update")
 
     def sink(batch: DataFrame, batch_id: int):
         batch.persist()
-        if console_rows:
-            batch.show(console_rows, truncate=False)
+        if console:
+            batch.write.mode("overwrite").json(f"{paths.console}/batch={batch_id}")
         msgs = encode_records(batch)
         if fmt == "kafka":
             msgs.write.format("kafka").options(**(sink_options or {})).option("topic", paths.features_topic).save()
@@ -289,15 +293,15 @@ def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset
 
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, duration: str = "1 minute",
                  delay: str = "10 minutes", preset: Preset = Preset(), labelled: bool = False,
-                 console_rows: int = 20):
+                 console: bool = True):
     """The whole streaming job: trade topic -> closed bars -> features -> sinks."""
     run_stream_bars(spark, source, paths.bars, paths.checkpoint("bars"), duration, delay)
-    run_features(spark, paths.bars, paths, preset, labelled, console_rows)
+    run_features(spark, paths.bars, paths, preset, labelled, console)
 
 
 def start_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, every: str = "1 minute",
                    duration: str = "1 minute", delay: str = "10 minutes", preset: Preset = Preset(),
-                   labelled: bool = False, console_rows: int = 20, fmt: str = "parquet",
+                   labelled: bool = False, console: bool = True, fmt: str = "parquet",
                    sink_options: dict | None = None):
     """Start the streaming job on a live feed: both queries keep running, triggered every
     ``every``, each from its own checkpoint. Returns (bars query, features query).
@@ -307,7 +311,7 @@ def start_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePath
     """
     bars_query = run_stream_bars(spark, source, paths.bars, paths.checkpoint("bars"), duration, delay, every=every)
     bars_query.processAllAvailable()
-    features_query = run_features(spark, paths.bars, paths, preset, labelled, console_rows, fmt,
+    features_query = run_features(spark, paths.bars, paths, preset, labelled, console, fmt,
                                   sink_options=sink_options, every=every)
     return bars_query, features_query
 

@@ -84,11 +84,11 @@ def console_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return last_printed(spark.read.parquet(f"{work}/log"))
 
 
-def _features(spark: SparkSession, root: str, name: str, labelled: bool, console_rows: int = 0):
+def _features(spark: SparkSession, root: str, name: str, labelled: bool, console: bool = False):
     src, work = _start(spark, root, name)
     paths = PipelinePaths(work)
     run_stream_bars(spark, src, paths.bars, paths.checkpoint("bars"))
-    run_features(spark, paths.bars, paths, Preset(), labelled, console_rows)
+    run_features(spark, paths.bars, paths, Preset(), labelled, console)
     return paths
 
 
@@ -107,7 +107,7 @@ def stream_trades_to_features_job(spark: SparkSession, root: str) -> DataFrame:
     features topic, one checkpoint per query. Returns the features written."""
     src, work = _start(spark, root, "stream_trades_to_features")
     paths = PipelinePaths(work)
-    run_pipeline(spark, src, paths, console_rows=20)
+    run_pipeline(spark, src, paths, console=True)
     return read_features(spark, paths)
 
 
@@ -115,7 +115,7 @@ def feature_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Keyed JSON messages the streaming job appends to the features topic."""
     src, work = _start(spark, root, "feature_sink")
     paths = PipelinePaths(work)
-    run_pipeline(spark, src, paths, console_rows=0)
+    run_pipeline(spark, src, paths, console=False)
     return spark.read.parquet(paths.features_topic).select("key", "value")
 
 
