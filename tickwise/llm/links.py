@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.common import write_and_read
 
+#: Columns of the incidence matrix that are multiplied at a time.
+COLUMNS = 8192
+
 
 def star_edges(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each linked id with the smallest id it is connected to; ``a`` and ``b`` are places in ``ids``.
@@ -38,14 +41,43 @@ def star_edges(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> tuple[np.ndarra
     return ids[order][nodes], ids[order][label[nodes]]
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left with every right set."""
+    sizes_a, sizes_b = (np.fromiter(map(len, s), np.int64, len(s)) for s in (left, right))
+    a, b = np.concatenate(left), np.concatenate(right)
+    both = np.intersect1d(a, b)
+    out = np.zeros((len(left), len(right)))
+    owner_a, owner_b = np.repeat(np.arange(len(left)), sizes_a), np.repeat(np.arange(len(right)), sizes_b)
+    if not len(both):
+        return out
+
+    def incidence(grams: np.ndarray, owner: np.ndarray):
+        at = np.minimum(np.searchsorted(both, grams), len(both) - 1)
+        known = both[at] == grams
+        at, owner = at[known], owner[known]
+        order = np.argsort(at, kind="stable")
+        return at[order], owner[order]
+
+    (at_a, owner_a), (at_b, owner_b) = incidence(a, owner_a), incidence(b, owner_b)
+    for start in range(0, len(both), COLUMNS):
+        width = min(COLUMNS, len(both) - start)
+        parts = []
+        for at, owner, rows in ((at_a, owner_a, len(left)), (at_b, owner_b, len(right))):
+            i, j = np.searchsorted(at, [start, start + width])
+            part = np.zeros((rows, width), np.float32)
+            part[owner[i:j], at[i:j] - start] = 1
+            parts.append(part)
+        out += parts[0] @ parts[1].T
+    return out
+
+
 def compare_in_blocks(
     members: DataFrame, block_rows: int, links: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 ) -> tuple[DataFrame, DataFrame]:
     """Compare all members of each cell with each other, ``block_rows`` by ``block_rows`` at a time.
 
-    ``members`` has ``cell``, ``id`` (long), ``weight`` (long), ``home`` and what ``links``
-    reads. A row whose ``home`` is false is compared with, but its own links are counted
-    elsewhere. ``links`` gets two blocks and returns the places of the linked rows in each.
+    ``members`` has ``cell``, ``id`` (long), ``weight`` (long) and what ``links`` reads.
+    ``links`` gets two blocks and returns the places of the linked rows in each.
 
     Returns ``id, n_links`` (the summed weights of the other members linked with it) and the
     edges ``id, other`` that connect what is linked. No pairs leave a task, and no task holds
@@ -55,7 +87,7 @@ def compare_in_blocks(
     placed = members.join(blocks, "cell").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = [c for c in members.columns if c != "cell"]
-    asks = placed.where("home").select("cell", F.col("own").alias("a"), every.alias("b"), F.lit(True).alias("asks"), *rows)
+    asks = placed.select("cell", F.col("own").alias("a"), every.alias("b"), F.lit(True).alias("asks"), *rows)
     told = placed.select("cell", every.alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks"), *rows)
 
     def compare(unit: pa.Table) -> pa.Table:

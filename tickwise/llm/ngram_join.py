@@ -16,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.common import map_batches, split_words, texts, write_and_read
-from tickwise.llm.links import compare_in_blocks, connected_components
+from tickwise.llm.links import compare_in_blocks, connected_components, shared_counts
 
 BLOCK_ROWS = 512
-#: Columns of the incidence matrix that are multiplied at a time.
-COLUMNS = 8192
 
 
 def bands_for(threshold: float, recall: float, rows: int) -> int:
@@ -80,36 +78,6 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return out
 
 
-def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of every left with every right set."""
-    sizes_a, sizes_b = (np.fromiter(map(len, s), np.int64, len(s)) for s in (left, right))
-    a, b = np.concatenate(left), np.concatenate(right)
-    both = np.intersect1d(a, b)
-    out = np.zeros((len(left), len(right)))
-    owner_a, owner_b = np.repeat(np.arange(len(left)), sizes_a), np.repeat(np.arange(len(right)), sizes_b)
-    if not len(both):
-        return out
-
-    def incidence(grams: np.ndarray, owner: np.ndarray):
-        at = np.minimum(np.searchsorted(both, grams), len(both) - 1)
-        known = both[at] == grams
-        at, owner = at[known], owner[known]
-        order = np.argsort(at, kind="stable")
-        return at[order], owner[order]
-
-    (at_a, owner_a), (at_b, owner_b) = incidence(a, owner_a), incidence(b, owner_b)
-    for start in range(0, len(both), COLUMNS):
-        width = min(COLUMNS, len(both) - start)
-        parts = []
-        for at, owner, rows in ((at_a, owner_a, len(left)), (at_b, owner_b, len(right))):
-            i, j = np.searchsorted(at, [start, start + width])
-            part = np.zeros((rows, width), np.float32)
-            part[owner[i:j], at[i:j] - start] = 1
-            parts.append(part)
-        out += parts[0] @ parts[1].T
-    return out
-
-
 def ngram_links(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -155,10 +123,10 @@ def ngram_links(
 
     def sets_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array([s.tobytes() for s in ngram_sets(batch.column(3), n)], pa.binary())
-        return pa.record_batch([*batch.columns[:3], pa.array([True] * len(sets)), sets], ["cell", "id", "weight", "home", "grams"])
+        return pa.record_batch([*batch.columns[:3], sets], ["cell", "id", "weight", "grams"])
 
     members = source.join(chosen, source["doc_id"] == chosen["id"]).select("cell", "id", "weight", "text").dropDuplicates(["id"])
-    members = map_batches(members, sets_of, "cell long, id long, weight long, home boolean, grams binary")
+    members = map_batches(members, sets_of, "cell long, id long, weight long, grams binary")
 
     def links(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         a, b = ([np.frombuffer(x, np.uint64) for x in t["grams"].to_pylist()] for t in (left, right))
