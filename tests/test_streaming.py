@@ -162,6 +162,43 @@ def test_stream_dedup_equals_batch_without_late_copies(spark):
     assert sorted(got.select(*key).collect()) == sorted(expected.select(*key).collect())
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_stream_dedup_keeps_the_first_of_differing_copies(spark, files):
+    from tickwise.streaming.jobs import run_stream_dedup
+
+    # made up for the test: copies whose prices differ, so that it shows which one was kept
+    t0 = dt.datetime(2026, 5, 1)
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    work = new_work_dir(spark, "test-first-copy")
+    for part, price in enumerate((1.0, 2.0)):
+        rows = []
+        for copy in (1, 0):  # the later copy comes first in the file
+            for i in range(200):
+                ms = 1777593600000 + i * 1000
+                value = (f'{{"symbol":"aaa","price":{price + copy / 10},"quantity":1.0,"timestamp":{ms},'
+                         f'"trade_id":{i},"is_buyer_maker":true}}')
+                at = t0 + dt.timedelta(seconds=i + 2 * part + copy)
+                rows.append((b"aaa", value.encode(), "market_trades", part, copy * 1000 + i, at, 0))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/src")
+    src = TopicSource(f"{work}/src", file_glob="*.parquet", max_files_per_trigger=files)
+    run_stream_dedup(spark, src, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out")
+    assert got.count() == 200 and got.where("price <> 1.0").isEmpty()
+
+
+def test_every_complete_candle_is_predicted_once(spark, sf001):
+    from tickwise.plans.models import model_inputs
+    from tickwise.streaming import queries
+
+    key = ["symbol", "open_time", "timestamp", "price"]
+    expected = model_inputs(queries.stream_candle_features_job(spark, sf001), "symbol", "open_time", "timestamp").select(key)
+    found = queries.stream_predictions_job(spark, sf001)
+    assert expected.count() == found.count() > 0
+    assert found.select(key).exceptAll(expected).isEmpty()
+    assert found.where("predicted_pct_change_1 is null or abs(predicted_pct_change_1) > 1e6").isEmpty()
+
+
 def test_stream_upsert_is_idempotent_and_matches_batch_merge(spark):
     from tickwise.plans.store import merge_bars
     from tickwise.streaming.jobs import run_bar_store_upsert, upserted_table

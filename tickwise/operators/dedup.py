@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tickwise.schemas import CANDLE_FIELDS
 
 
-def earliest_trade_copies(decoded: DataFrame) -> DataFrame:
+def earliest_trade_copies(decoded: DataFrame, *more: str) -> DataFrame:
     """One row per (lower-cased symbol, trade_id): the copy first written to the topic
-    (message time, then partition, then offset). Copies need not be identical.
+    (message time, then partition, then offset). Copies need not be identical. The columns
+    ``more`` are kept too.
 
     A hash aggregate keyed by (symbol, trade_id): each key holds a handful of copies,
     so even a hot symbol spreads over all reducers.
     """
     m = decoded.withColumn("symbol", F.lower("symbol")).where(
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    keep = F.struct("price", "quantity", "timestamp", "is_buyer_maker", "partition", "offset")
+    keep = F.struct("price", "quantity", "timestamp", "is_buyer_maker", "partition", "offset", *more)
     return (
         m.groupBy("symbol", "trade_id")
         .agg(F.min_by(keep, F.struct("message_time", "partition", "offset")).alias("_k"))

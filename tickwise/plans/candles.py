@@ -90,17 +90,39 @@ def candle_training_table_job(spark: SparkSession, root: str, out_dir: str | Non
     return spark.read.parquet(out_dir)
 
 
+def continuous_candle_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """One 4-hour series per lower-cased symbol from the candle history and the trades, with the preset.
+
+    Each fills the other's gaps. Where both have a candle, the one of more trades is kept
+    whole, and on a tie that of the history; ``source`` says which.
+    """
+    built, topic = four_hour_candles(spark, root)
+    columns = ["symbol", "open_time", "close", "volume", "number_of_trades"]
+    both = built.select(*columns, F.lit("trades").alias("source")).union(topic.select(*columns, F.lit("topic").alias("source")))
+    rank = F.struct(F.coalesce("number_of_trades", F.lit(-(2**63))), F.col("source") == "topic")
+    kept = both.groupBy("symbol", "open_time").agg(F.max_by(F.struct(*columns[2:], "source"), rank).alias("c"))
+    series = candle_series(kept.select("symbol", "open_time", "c.*"))
+    series = series.select("symbol", "open_time", "timestamp", "price", "volume", "number_of_trades", "source")
+    return preset_over(series, Series(("symbol",), ("timestamp",), "price"))
+
+
+def four_hour_candles(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """4-hour candles per lower-cased symbol: those built from the trades, and the topic's deduplicated ones."""
+    built = ohlcv_candles(trade_messages(spark, root).withColumn("symbol", F.lower("symbol")))
+    history = candle_messages(spark, root).where(F.col("interval") == "4h")
+    return built, most_complete_candles(history, F.lower(F.col("symbol")))
+
+
 def candle_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """4-hour candles built from trades against the topic's deduplicated 4-hour candles,
     per lower-cased symbol and open time; status says which side has the candle."""
-    trades = trade_messages(spark, root).withColumn("symbol", F.lower("symbol"))
-    built = ohlcv_candles(trades).select(
+    built, topic = four_hour_candles(spark, root)
+    built = built.select(
         "symbol", "open_time", F.col("close").alias("trade_close"), F.col("volume").alias("trade_volume"),
         F.col("number_of_trades").alias("trade_count"), F.lit(True).alias("_t"))
-    topic = most_complete_candles(
-        candle_messages(spark, root).where(F.col("interval") == "4h"), F.lower(F.col("symbol"))
-    ).select("symbol", "open_time", F.col("close").alias("topic_close"), F.col("volume").alias("topic_volume"),
-             F.col("number_of_trades").alias("topic_count"), F.lit(True).alias("_p"))
+    topic = topic.select(
+        "symbol", "open_time", F.col("close").alias("topic_close"), F.col("volume").alias("topic_volume"),
+        F.col("number_of_trades").alias("topic_count"), F.lit(True).alias("_p"))
     j = built.join(topic, ["symbol", "open_time"], "full_outer")
     status = (F.when(F.col("_t") & F.col("_p"), F.lit("both"))
               .when(F.col("_t"), F.lit("trades_only")).otherwise(F.lit("topic_only")))

@@ -106,3 +106,18 @@ j AS (
   FROM candles c FULL OUTER JOIN kept k ON c.symbol = k.symbol AND c.open_time = k.open_time
 )
 SELECT *, (trade_close - topic_close) / nullif(topic_close, 0) * 100 AS close_diff_pct FROM j"""
+
+CONTINUOUS_CANDLE_FEATURES_SQL = f"""WITH RECURSIVE {DECODED_TRADES_CTE}, {trade_candles_cte(symbol="lower(symbol)")},
+{DECODED_CANDLES_CTE}, {kept_candles_cte("lower(symbol)", _FOUR_HOUR_ONLY)},
+sides AS (
+  SELECT symbol, open_time, "close" AS price, volume, number_of_trades, 'trades' AS source FROM candles
+  UNION ALL SELECT symbol, open_time, "close", volume, number_of_trades, 'topic' FROM kept
+),
+series AS (
+  SELECT symbol, open_time, make_timestamp(open_time * 1000) AS "timestamp", price, volume, number_of_trades, source
+  FROM sides
+  QUALIFY row_number() OVER (PARTITION BY symbol, open_time
+    ORDER BY number_of_trades DESC NULLS LAST, source = 'topic' DESC) = 1
+),
+{preset_ctes(["symbol"])}
+SELECT symbol, open_time, "timestamp", price, volume, number_of_trades, source, {FEATURES}, {LABELS} FROM f_all"""

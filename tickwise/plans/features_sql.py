@@ -153,3 +153,11 @@ STREAMED_FEATURES_SQL = _closed_minute_bar_features(f"{BAR_COLS}, {FEATURES}")
 STREAMED_LABELLED_FEATURES_SQL = _closed_minute_bar_features(
     f"{BAR_COLS}, {FEATURES}, {LABELS}",
     'QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC) > 1')
+
+STREAMED_CANDLE_FEATURES_SQL = f"""WITH RECURSIVE {DECODED_TRADES_CTE}, {trade_candles_cte()},
+series AS (
+  SELECT symbol, open_time, make_timestamp(open_time * 1000) AS "timestamp", "close" AS price, volume FROM candles
+  WHERE close_time + 1 <= (SELECT max(ts_ms) FROM decoded) - 600000
+),
+{preset_ctes(["symbol"])}
+SELECT symbol, open_time, "timestamp", price, volume, {FEATURES} FROM f_all"""

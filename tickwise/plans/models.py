@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.dedup import most_complete_candles
@@ -87,14 +87,18 @@ def train_direction_model_job(spark: SparkSession, root: str) -> DataFrame:
     return direction_errors(fit_direction(early), late)
 
 
+def model_inputs(features: DataFrame, *keys: str | Column) -> DataFrame:
+    """``keys`` and the model inputs of enriched bars; bars that lack any are left out."""
+    return features.select(*keys, *[F.col(MODEL_ALIASES.get(c, c)).alias(c) for c in MODEL_FEATURES]).dropna()
+
+
 def predict_returns_job(spark: SparkSession, root: str, topic_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Score each symbol's latest bar with a model of all labelled bars, and publish the predictions.
 
     Symbols whose latest bar lacks a model input are left out. Returns the keyed messages as published.
     """
     topic_dir = topic_dir or new_work_dir(spark, "prediction_topic")
-    inputs = [F.col(MODEL_ALIASES.get(c, c)).alias(c) for c in MODEL_FEATURES]
-    latest = latest_features_per_symbol_job(spark, root).select("symbol", "timestamp", *inputs).dropna()
+    latest = model_inputs(latest_features_per_symbol_job(spark, root), "symbol", "timestamp")
     scored = fit_returns(training_examples(spark, root)).transform(latest)
     messages = encode_records(scored.select("symbol", "timestamp", "price", F.col("predicted").alias("predicted_pct_change_1")))
     write_topic(messages, topic_dir, fmt)

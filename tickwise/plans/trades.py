@@ -84,16 +84,14 @@ def symbol_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_trade_messages_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Judge every message; write valid trades to a clean table and the rest,
-    with a reason, to a quarantine folder. Returns one status row per message."""
+    with a reason, to a quarantine folder. Returns one status row per message.
+
+    One write fills both: ``out_dir/status=valid`` and ``out_dir/status=quarantined``."""
     out_dir = out_dir or new_work_dir(spark, "quarantine_trade_messages")
-    judged = message_status(trade_messages(spark, root))
-    judged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/judged")
-    stored = spark.read.parquet(f"{out_dir}/judged")
-    stored.where(F.col("status") == "valid").select("partition", "offset", "key", *TRADE_FIELDS).write.mode(
-        "overwrite").parquet(f"{out_dir}/clean")
-    stored.where(F.col("status") == "quarantined").select(
-        "partition", "offset", "message_time", "reason", "raw_value").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return stored.select("partition", "offset", "status", "reason", "raw_value")
+    judged = message_status(trade_messages(spark, root)).select(
+        "partition", "offset", "key", "message_time", *TRADE_FIELDS, "status", "reason", "raw_value")
+    judged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return spark.read.schema(judged.schema).parquet(out_dir).select("partition", "offset", "status", "reason", "raw_value")
 
 
 def late_trade_report_job(spark: SparkSession, root: str, delay_ms: int = 600_000) -> DataFrame:

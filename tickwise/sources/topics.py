@@ -133,6 +133,11 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", options:
         writer.mode("append").format(fmt).save(target)
 
 
+def folder_or_file(path: str) -> str:
+    """``path`` as a pattern, which streams read alike whether it is a file or a folder of part files."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
                       file_glob: str | None = None) -> DataFrame:
     """An unbounded stream of topic envelopes, from the start of the topic unless ``options`` say otherwise.
@@ -146,6 +151,5 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", op
         return reader.format("kafka").option("subscribe", source).load()
     reader = reader.schema(ENVELOPE_SCHEMA).format(fmt)
     if file_glob:
-        # as a pattern, the name is read alike whether it is a file or a folder of part files
-        source = f"{source.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]"
+        source = folder_or_file(f"{source.rstrip('/')}/{file_glob}")
     return reader.load(source)

@@ -9,6 +9,7 @@ contents; on a live feed the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -18,11 +19,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.functions.calendar import instant
 from tickwise.operators.bars import CANDLE_OUTPUT, interval_label, time_bars
-from tickwise.operators.dedup import latest_bar_versions
+from tickwise.operators.dedup import earliest_trade_copies, latest_bar_versions
 from tickwise.operators.indicators import Preset
+from tickwise.plans.frames import trade_messages_of
 from tickwise.plans.store import merge_bars
-from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, INTERVAL_MS, TRADE_FIELDS
+from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, INTERVAL_MS, TRADE_FIELDS
 from tickwise.session import use_utc
+from tickwise.sources.frames import normalize_trades
 from tickwise.sources.topics import (
     decode_trades,
     encode_records,
@@ -31,6 +34,7 @@ from tickwise.sources.topics import (
     read_topic_stream,
     with_event_time,
 )
+from tickwise.sources.watchlist import keep_tracked
 from tickwise.streaming.features import stream_features
 
 TRADE_TABLE = "trade_envelopes.parquet"
@@ -153,28 +157,48 @@ def run_stream_candles(spark: SparkSession, source: TopicSource, candle_dir: str
     return _run(w, available_now)
 
 
-def deduplicated_trades(trades_ms: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop re-sent copies of a (lower-cased symbol, trade_id) within the watermark;
-    dedup state expires as the watermark passes.
+def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,
+                     delay: str = "10 minutes", available_now: bool = True):
+    """Append each trade's first copy to ``out_dir`` and drop the copies sent again later.
 
-    A message without a trade time is placed by the time it was written to the topic,
-    so it is kept (once) and its dedup state still expires.
+    The first copy is the earliest in the topic, also among copies that arrive together.
+    Which trades were seen is kept beside the checkpoint until they lie twice ``delay``
+    behind the latest trade, so it stays as small as that stretch of the stream. Messages
+    without a trade time are placed by the time they were written to the topic.
     """
-    t = trades_ms.withColumn("symbol", F.lower("symbol")).where(
-        F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
+    use_utc(spark)
     event = F.coalesce(instant(F.col("timestamp")), F.col("message_time"))
-    t = t.withColumn("event_time", event).withWatermark("event_time", delay)
-    return t.dropDuplicatesWithinWatermark(["symbol", "trade_id"]).select(
-        "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
-
+    decoded = decode_trades(source.read(spark)).withColumn("event_time", event)
+    trade = ["symbol", "trade_id"]
 
-def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,
-                     delay: str = "10 minutes", available_now: bool = True):
-    use_utc(spark)
-    d = deduplicated_trades(decode_trades(source.read(spark)), delay)
-    w = d.writeStream.format("parquet").outputMode("append").option("path", out_dir).option(
-        "checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    def sink(batch: DataFrame, batch_id: int):
+        session = batch.sparkSession
+        new, written = earliest_trade_copies(batch, "event_time"), f"{out_dir}/batch={batch_id}"
+        if batch_id:
+            # the two folders take turns, so a batch that is replayed finds what it found before
+            seen = session.read.parquet(f"{checkpoint}/seen/{(batch_id - 1) % 2}")
+            new = new.join(seen, trade, "left_anti")
+        new.drop("partition", "offset").write.mode("overwrite").parquet(written)
+        now = session.read.parquet(written).select(*trade, "event_time")
+        now = now.union(seen) if batch_id else now
+        oldest = now.agg((F.max("event_time") - F.expr(f"INTERVAL {delay}") * 2).alias("oldest"))  # one row
+        kept = now.crossJoin(F.broadcast(oldest)).where("event_time >= oldest").drop("oldest")
+        kept.write.mode("overwrite").parquet(f"{checkpoint}/seen/{batch_id % 2}")
+
+    return _run(decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+
+
+def run_publish_trades(frames: DataFrame, watchlist: DataFrame, topic: str, checkpoint: str, fmt: str = "parquet",
+                       sink_options: dict | None = None, available_now: bool = True, every: str | None = None):
+    """Publish the tracked symbols' trades of a stream of exchange frames to the trade topic as they arrive.
+
+    ``topic`` is a folder, or a topic's name with ``fmt='kafka'``. Frames that are not
+    complete trade events are dropped.
+    """
+    messages = trade_messages_of(keep_tracked(normalize_trades(frames), watchlist))
+    w = messages.writeStream.format(fmt).outputMode("append").options(**(sink_options or {})).option(
+        "topic" if fmt == "kafka" else "path", topic).option("checkpointLocation", checkpoint)
+    return _run(w, available_now, every)
 
 
 def run_trade_source(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,
@@ -261,17 +285,17 @@ class PipelinePaths:
         return f"{self.root}/checkpoints/{query}"
 
 
-def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset: Preset = Preset(),
-                 labelled: bool = False, console: bool = False, fmt: str = "parquet",
-                 available_now: bool = True, query: str = "features", sink_options: dict | None = None,
-                 every: str | None = None):
-    """Second query: the bar table as a stream -> per-symbol state -> fan-out.
+def publish_features(bars: DataFrame, paths: PipelinePaths, preset: Preset = Preset(), labelled: bool = False,
+                     console: bool = False, fmt: str = "parquet", available_now: bool = True, query: str = "features",
+                     sink_options: dict | None = None, every: str | None = None,
+                     also: Callable[[DataFrame, int], None] | None = None):
+    """A stream of closed bars -> per-symbol state -> fan-out.
 
     Every micro-batch is written as keyed JSON to the features topic, as rows to the
     features table (each batch to its own folder, so a replay is idempotent) and,
     with ``console``, all its changed rows are printed as lines of JSON to the console view.
+    ``also`` gets each micro-batch of features and its id.
     """
-    bars = spark.readStream.schema(BAR_SCHEMA).parquet(bar_dir)
     feats = stream_features(bars, preset, labelled, "update")
 
     def sink(batch: DataFrame, batch_id: int):
@@ -284,6 +308,8 @@ def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset
         else:
             msgs.write.mode("overwrite").parquet(f"{paths.features_topic}/batch={batch_id}")
         batch.write.mode("overwrite").parquet(f"{paths.features_table}/batch={batch_id}")
+        if also:
+            also(batch, batch_id)
         batch.unpersist()
 
     w = feats.writeStream.outputMode("update").foreachBatch(sink).option(
@@ -291,6 +317,19 @@ def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, preset
     return _run(w, available_now, every)
 
 
+def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, *args, **options):
+    """Second query: the bar table as a stream, enriched and published as ``publish_features`` says."""
+    return publish_features(spark.readStream.schema(BAR_SCHEMA).parquet(bar_dir), paths, *args, **options)
+
+
+def candle_bars(spark: SparkSession, candle_dir: str) -> DataFrame:
+    """The candle table as a stream of bars, with the close as the price."""
+    c = spark.readStream.schema(CANDLE_SCHEMA).parquet(candle_dir)
+    opened = instant(F.col("open_time"))
+    return c.select("symbol", opened.alias("window_start"), instant(F.col("close_time") + 1).alias("window_end"),
+                    F.col("close").alias("price"), "volume", opened.alias("timestamp"))
+
+
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, duration: str = "1 minute",
                  delay: str = "10 minutes", preset: Preset = Preset(), labelled: bool = False,
                  console: bool = True):

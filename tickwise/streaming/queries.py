@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.indicators import Preset
-from tickwise.schemas import BAR_COLUMNS
-from tickwise.session import new_work_dir, read_table, use_utc
+from tickwise.plans.models import fit_returns, model_inputs, training_examples
+from tickwise.schemas import BAR_COLUMNS, NON_LABEL_FEATURES, TRADE_SCHEMA
+from tickwise.session import new_work_dir, read_table, table_path, use_utc
+from tickwise.sources.topics import encode_records, folder_or_file
 from tickwise.streaming.jobs import (
     PipelinePaths,
     TopicSource,
@@ -20,8 +22,11 @@ from tickwise.streaming.jobs import (
     read_features,
     run_bar_store_upsert,
     run_console_bars,
+    candle_bars,
+    publish_features,
     run_features,
     run_pipeline,
+    run_publish_trades,
     run_stream_bars,
     run_stream_candles,
     run_stream_dedup,
@@ -84,6 +89,49 @@ def console_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return last_printed(spark.read.parquet(f"{work}/log"))
 
 
+def stream_exchange_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked trades published to the trade topic as exchange frames arrive; returns the topic's rows."""
+    _, work = _start(spark, root, "stream_exchange_trades")
+    schema = read_table(spark, root, "exchange_frames").schema
+    frames = spark.readStream.schema(schema).parquet(folder_or_file(table_path(root, "exchange_frames")))
+    run_publish_trades(frames, read_table(spark, root, "watchlist"), f"{work}/topic", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/topic").select(F.from_json("value", TRADE_SCHEMA).alias("t")).select("t.*")
+
+
+def _candle_features(spark: SparkSession, src: TopicSource, work: str, also=None):
+    paths = PipelinePaths(work)
+    run_stream_candles(spark, src, f"{work}/candles", paths.checkpoint("candles"))
+    publish_features(candle_bars(spark, f"{work}/candles"), paths, also=also)
+    return paths
+
+
+def stream_candle_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closed 4-hour candles of the stream, each enriched once with the preset over their closes."""
+    found = read_features(spark, _candle_features(spark, *_start(spark, root, "stream_candle_features")))
+    opened = F.unix_millis("window_start").alias("open_time")
+    return found.select("symbol", opened, "timestamp", "price", "volume", *NON_LABEL_FEATURES)
+
+
+def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trade stream to closed candles, features and a predicted change of price for each candle.
+
+    The model is trained once, before the stream starts. Candles that lack a model input get
+    no prediction. Returns the rows of the predictions topic.
+    """
+    src, work = _start(spark, root, "stream_predictions")
+    model = fit_returns(training_examples(spark, root))
+
+    def publish(features: DataFrame, batch_id: int):
+        opened = F.unix_millis("window_start").alias("open_time")
+        scored = model.transform(model_inputs(features, "symbol", opened, "timestamp"))
+        rows = scored.select("symbol", "open_time", "timestamp", "price", F.col("predicted").alias("predicted_pct_change_1"))
+        encode_records(rows).write.mode("overwrite").parquet(f"{work}/predictions/batch={batch_id}")
+
+    _candle_features(spark, src, work, publish)
+    schema = "symbol string, open_time bigint, timestamp timestamp, price double, predicted_pct_change_1 double"
+    return spark.read.parquet(f"{work}/predictions").select(F.from_json("value", schema).alias("p")).select("p.*")
+
+
 def _features(spark: SparkSession, root: str, name: str, labelled: bool, console: bool = False):
     src, work = _start(spark, root, name)
     paths = PipelinePaths(work)
