@@ -147,6 +147,22 @@ def test_capacity_is_the_smallest():
         assert best == sizes.max() or sharding.greedy_cuts(np.cumsum(sizes), best - 1, n) is None
 
 
+def test_a_large_group_leaves_the_cut_search_small(spark, monkeypatch):
+    import numpy as np
+
+    rng = random.Random(6)
+    groups = sorted((hashlib.sha256(str(i).encode()).hexdigest(), rng.randint(1, 2000)) for i in range(20_000))
+    groups[7000] = groups[7000][0], 800_000  # 4% of all bytes
+    table, collected = spark.createDataFrame(groups, "digest string, size long"), []
+    collect = type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    starts = sharding.find_boundaries(table, 16)
+    assert collected and max(map(len, collected)) <= 16 * 256
+    sizes = np.array([n for _, n in groups])
+    cuts = sharding.greedy_cuts(np.cumsum(sizes), sharding.smallest_capacity(sizes, 16), 16)
+    assert [sum(d < s for d, _ in groups) for s in starts] == cuts[:-1]
+
+
 def test_patterns_and_masking(frame):
     # invented addresses and numbers
     text = "mail a.b@mail.example.com, 10.0.0.256 or 10.0.0.1, +1 (555) 555-0100, 4111 1111 1111 1111 end"

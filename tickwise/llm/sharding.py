@@ -6,14 +6,16 @@ a greedy pass needs no more shards than there are, and the cuts of that pass are
 Groups larger than an even share come first in the order and get shards of their own.
 
 The order may be far too long for one machine, so the search runs on sums over ranges of
-digests. A range is split further only while a cut can fall inside it, level by level, down
-to single groups; each level is one aggregation that returns a bounded number of ranges.
+digests. At first it may cut a range of several groups anywhere, which never needs a larger
+capacity than whole groups do. Then only the ranges that hold a cut are split, and the search
+runs again, until every cut lies between two groups. Each level is one aggregation; the first
+returns 4096 ranges at most, the others 256 for each shard, however large a group is.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import Column, DataFrame, functions as F, Window
 
 from tickwise.llm.common import texts, write_and_read
 
@@ -23,82 +25,63 @@ FIRST_DIGITS, MORE_DIGITS = 3, 2
 ROWS_PER_BUCKET = 200_000
 
 
-def greedy_cuts(ends: np.ndarray, capacity: int, shards: int) -> list[int] | None:
+def greedy_cuts(ends: np.ndarray, capacity: int, shards: int, whole: np.ndarray | None = None) -> list[int] | None:
     """Index at which each shard ends when filled up to ``capacity`` in order, or None.
 
-    ``ends`` holds the running total of the sizes. None means that ``shards`` are too few.
+    ``ends`` holds the running total of the sizes. Where ``whole`` is false, a size may be
+    divided between shards; the index is then that of the divided size. None means that
+    ``shards`` are too few.
     """
-    cuts, start = [], 0
+    cuts, filled, total = [], 0, int(ends[-1]) if len(ends) else 0
     for _ in range(shards):
-        if start == len(ends):
+        if filled == total:
             break
-        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + capacity, side="right"))
-        if stop == start:
-            return None  # a single size exceeds the capacity
+        stop = int(np.searchsorted(ends, filled + capacity, side="right"))
+        if stop == len(ends) or whole is None or whole[stop]:
+            full = int(ends[stop - 1]) if stop else 0
+            if full == filled:
+                return None  # a single size exceeds the capacity
+            filled = full
+        else:
+            filled += capacity
         cuts.append(stop)
-        start = stop
-    return cuts if start == len(ends) else None
+    return cuts if filled == total else None
 
 
-def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
+def smallest_capacity(sizes: np.ndarray, shards: int, whole: np.ndarray | None = None) -> int:
     """The least capacity for which the greedy pass needs at most ``shards``."""
     ends = np.cumsum(sizes)
-    low, high = max(int(sizes.max()), -(-int(ends[-1]) // shards)), int(ends[-1])
+    low, high = -(-int(ends[-1]) // shards), int(ends[-1])
     while low < high:
         middle = (low + high) // 2
-        if greedy_cuts(ends, middle, shards) is None:
+        if greedy_cuts(ends, middle, shards, whole) is None:
             low = middle + 1
         else:
             high = middle
     return low
 
 
-def open_ranges(sizes: np.ndarray, single: np.ndarray, shards: int) -> np.ndarray:
-    """Which ranges have to be split before the cuts are certain.
-
-    The true capacity lies between the even share (as if ranges could be cut anywhere) and
-    the capacity found with whole ranges. The k-th cut then lies between k times the first,
-    less what whole ranges may leave unused, and k times the second.
-    """
-    ends = np.cumsum(sizes)
-    high = smallest_capacity(sizes, shards)
-    low = max(-(-int(ends[-1]) // shards), int(sizes[single].max()) if single.any() else 0)
-    slack = int(sizes[~single].max()) if (~single).any() else 0
-    slack = max(slack, int(sizes.max()))
-    found = np.zeros(len(sizes), bool)
-    for k in range(1, shards):
-        first = np.searchsorted(ends, k * (low - slack), side="left")
-        last = np.searchsorted(ends, k * high, side="left")
-        found[first : last + 1] = True
-    return found & ~single
-
-
 def find_boundaries(groups: DataFrame, shards: int) -> list[str]:
     """Digest prefixes at which a new shard begins. ``groups``: ``digest``, ``size``."""
 
-    def sums(of: DataFrame, digits: int) -> list[tuple[str, int, bool]]:
-        name = F.substring("digest", 1, digits).alias("name")
-        rows = of.groupBy(name).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
+    def sums(name: Column) -> list[tuple[str, int, bool]]:
+        named = groups.select(name.alias("name"), "size").where("name is not null")
+        rows = named.groupBy("name").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
         return [(r["name"], r["size"], r["n"] == 1) for r in rows]
 
-    digits = FIRST_DIGITS
-    ranges = sorted(sums(groups, digits))
+    ranges = sorted(sums(F.substring("digest", 1, FIRST_DIGITS)))
     while ranges:
-        sizes = np.array([r[1] for r in ranges], np.int64)
-        split = open_ranges(sizes, np.array([r[2] for r in ranges]), shards)
-        if not split.any():
-            break
-        names = [r[0] for r, s in zip(ranges, split) if s]
-        inside = F.lit(False)
-        for n in {len(x) for x in names}:
-            inside |= F.substring("digest", 1, n).isin([x for x in names if len(x) == n])
-        digits += MORE_DIGITS
-        ranges = sorted([r for r, s in zip(ranges, split) if not s] + sums(groups.where(inside), digits))
-    if not ranges:
-        return []
-    sizes = np.array([r[1] for r in ranges], np.int64)
-    cuts = greedy_cuts(np.cumsum(sizes), smallest_capacity(sizes, shards), shards)
-    return [ranges[i][0] for i in cuts[:-1]]
+        sizes, whole = np.array([r[1] for r in ranges], np.int64), np.array([r[2] for r in ranges])
+        cuts = greedy_cuts(np.cumsum(sizes), smallest_capacity(sizes, shards, whole), shards, whole)[:-1]
+        split = {ranges[i][0] for i in cuts if not whole[i]}
+        if not split:
+            return [ranges[i][0] for i in cuts]
+        parts = [
+            F.when(F.substring("digest", 1, n).isin([x for x in split if len(x) == n]), F.substring("digest", 1, n + MORE_DIGITS))
+            for n in {len(x) for x in split}
+        ]
+        ranges = sorted([r for r in ranges if r[0] not in split] + sums(F.coalesce(*parts)))
+    return []
 
 
 def own_shards(groups: DataFrame, shards: int) -> list[str]:
