@@ -44,7 +44,7 @@ def test_encoding_equals_the_library(frame, rows):
         assert found[doc_id]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
-def test_passages_equal_a_direct_search(frame, rows):
+def check_passages(frame, rows):
     found = result(passages.remove_repeats(frame(rows), ["size"]))
     seen = set()
     for doc_id, text in rows:
@@ -60,6 +60,27 @@ def test_passages_equal_a_direct_search(frame, rows):
     assert any(r["n_removed"] for r in found.values())
 
 
+def test_passages_equal_a_direct_search(frame, rows):
+    check_passages(frame, rows)
+
+
+def test_a_frequent_anchor_is_spread_over_buckets(frame, rows, monkeypatch):
+    phrase = "oter dan mimi da"  # hashes lower than nearly all others, so it anchors what surrounds it
+    rng = random.Random(7)
+    many = [f"{prose(rng, 12)} {phrase} {prose(rng, 12)}" for _ in range(600)]
+    many += [many[5][20:] + " ox", many[9], "ka" + many[9][:-30]]
+    look_up = passages.smallest_ids
+
+    def limited(parts, ids):
+        held = sum(len(p) - 49 for p in parts if phrase.encode() in p)
+        assert held < 600 * 35 / 4, f"one bucket holds {held} strings around the phrase"
+        return look_up(parts, ids)
+
+    monkeypatch.setattr(passages, "smallest_ids", limited)
+    monkeypatch.setattr(passages, "MOST_SEGMENTS", 100, raising=False)
+    check_passages(frame, rows + [(1000 + i, t) for i, t in enumerate(many)])
+
+
 def test_ngram_links_equal_all_pairs(frame, rows):
     def grams(text):
         w = (text or "").split()

@@ -4,23 +4,27 @@ Every string of ``LENGTH`` bytes names the smallest-hashed 16-gram in it as its
 strings have equal anchors, wherever they start. Neighbouring strings mostly share one, and
 form a segment. In three steps, over chunks of documents and buckets of anchors:
 
-1. Chunks name their distinct anchors, and learn which of them occur elsewhere too.
+1. Chunks name their distinct anchors, and learn which of them occur elsewhere too, and which
+   have very many segments.
 2. They send the segments around those, each distinct one once. Where an anchor has several,
    all suffixes that begin in them are sorted: prefix hashes and a binary search find how far two
    suffixes agree, so a comparison takes logarithmic time, and suffixes that seem equal are
    compared byte by byte. Equal neighbours in that order yield the smallest id of each string.
+   An anchor with very many segments would fill its bucket, so their strings are sent one by
+   one, to buckets that a hash of the whole string names.
 3. Chunks remove what a smaller document begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickwise.llm.chunks import by_bucket, in_chunks, pack_keys, unpack_keys, whole_keys
+from tickwise.llm.chunks import by_bucket, in_chunks, pack_counts, pack_keys, unpack_counts, unpack_keys, whole_keys
 from tickwise.llm.common import spread, texts
 
 LENGTH, GRAM = 50, 16
@@ -28,6 +32,8 @@ LENGTH, GRAM = 50, 16
 STRETCH = 1 << 18
 #: Text in a chunk; looking up a byte takes about 60 bytes of memory.
 CHUNK_BYTES = 4_000_000
+#: Segments of one anchor that may go to one bucket; each has up to 35 strings, of about 200 bytes of memory.
+MOST_SEGMENTS = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.iinfo(np.int64).max
 
@@ -223,6 +229,13 @@ def anchors_of(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, offsets
 
 
+def single_strings(parts: Iterable[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
+    """Distinct strings of ``LENGTH`` bytes, numbered as they first appear, and the number of each one in ``parts``."""
+    number: dict[bytes, int] = {}
+    codes = [number.setdefault(p[i : i + LENGTH], len(number)) for p in parts for i in range(len(p) - LENGTH + 1)]
+    return number, np.array(codes, np.int64)
+
+
 class _Chunk:
     """The documents of a chunk by ascending id, and their segments."""
 
@@ -254,6 +267,13 @@ class _Chunk:
         codes = np.array([contents.setdefault(data[a:b], len(contents)) for a, b in bounds], np.int64)
         return some, np.searchsorted(self.ends, self.first[some], side="right"), codes, contents
 
+    def variety(self) -> np.ndarray:
+        """How many different segments each distinct anchor has."""
+        keys, places, _ = self.distinct()
+        some, _, codes, _ = self.repeated(np.zeros(len(keys), bool))
+        first = np.unique(codes, return_index=True)[1]
+        return np.maximum(np.bincount(places[some[first]], minlength=len(keys)), 1)
+
 
 def remove_repeats(
     docs: DataFrame, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
@@ -276,19 +296,22 @@ def remove_repeats(
 
     def name_anchors(table: pa.Table) -> pa.Table:
         chunk = _Chunk(table, bits)
-        keys = chunk.distinct()[0]
+        keys, variety = chunk.distinct()[0], chunk.variety()
         ends = by_bucket(keys, bits)
         some = np.flatnonzero(np.diff(ends)) if len(keys) else [0]  # every chunk gets an answer
         return pa.table({
             "bucket": pa.array(some, pa.int32()),
             "chunk": pa.array([chunk.number] * len(some), pa.int32()),
             "keys": pa.array([pack_keys(keys[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
+            "variety": pa.array([pack_counts(variety[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
         })
 
     def find_shared(bucket: pa.Table) -> pa.Table:
         keys, sizes = unpack_keys(bucket["keys"].to_pylist())
         _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        shared = np.split(counts[places] > 1, np.cumsum(sizes)[:-1])
+        variety = np.concatenate([unpack_counts(v, n) for v, n in zip(bucket["variety"].to_pylist(), sizes)])
+        frequent = np.bincount(places, variety) > MOST_SEGMENTS
+        shared = np.split(np.array([counts[places] > 1, frequent[places]]), np.cumsum(sizes)[:-1], axis=1)
         return pa.table({
             "chunk": bucket["chunk"],
             "bucket": bucket["bucket"],
@@ -296,22 +319,33 @@ def remove_repeats(
             "shared": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary()),
         })
 
+    def unpack_flags(packed: bytes, n: int) -> np.ndarray:
+        """For each of ``n`` anchors, whether it occurs elsewhere too, and whether it has very many segments."""
+        return np.unpackbits(np.frombuffer(packed, np.uint8), count=2 * n).astype(bool).reshape(2, n)
+
     def shared_anchors(answers: pa.Table) -> np.ndarray:
         answers = answers.sort_by("bucket")
         parts = zip(answers["shared"].to_pylist(), answers["size"].to_pylist())
-        return np.concatenate([np.unpackbits(np.frombuffer(s, np.uint8), count=n).astype(bool) for s, n in parts])
+        return np.concatenate([unpack_flags(s, n) for s, n in parts], axis=1)
 
     def send_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, shared = _Chunk(table, bits), shared_anchors(answers)
-        some, doc, codes, contents = chunk.repeated(shared)
+        chunk, flags = _Chunk(table, bits), shared_anchors(answers)
+        some, doc, codes, contents = chunk.repeated(flags[0])
         first = np.unique(codes, return_index=True)[1]
         bucket = (chunk.keys[some[first]] >> np.uint64(48)).astype(np.int64)
         ids, parts = chunk.ids[doc[first]], list(contents)
+        apart = np.flatnonzero(flags[1][chunk.distinct()[1][some[first]]])
+        strings, numbers = single_strings(parts[i] for i in apart)
+        counts = np.array([len(parts[i]) - LENGTH + 1 for i in apart], np.int64)
+        owner = np.repeat(apart, counts)[np.unique(numbers, return_index=True)[1]]
+        bucket[apart] = 1 << bits  # no bucket: their strings go instead
+        bucket = np.concatenate([bucket, np.array([zlib.crc32(s) >> (32 - bits) for s in strings], np.int64)])
+        ids, parts = np.concatenate([ids, ids[owner]]), [*parts, *strings]
         order = np.argsort(bucket, kind="stable")
         ends = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
         used = np.flatnonzero(np.diff(ends))
         mine = [order[ends[b] : ends[b + 1]] for b in used]
-        # which anchors are shared travels along, so that the last step finds the same segments;
+        # what is known of the anchors travels along, so that the last step finds the same segments;
         # bucket -1 is not looked up but comes straight back
         rows = {
             "bucket": [*used.tolist(), -1 - chunk.number],
@@ -319,7 +353,7 @@ def remove_repeats(
             "codes": [*(m.astype(np.int32).tobytes() for m in mine), None],
             "ids": [*(ids[m].tobytes() for m in mine), None],
             "sizes": [*(np.array([len(parts[i]) for i in m], np.uint8).tobytes() for m in mine), None],
-            "parts": [*(b"".join([parts[i] for i in m]) for m in mine), np.packbits(shared).tobytes()],
+            "parts": [*(b"".join([parts[i] for i in m]) for m in mine), np.packbits(flags).tobytes()],
         }
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table({n: pa.array(v, k) for (n, v), k in zip(rows.items(), kinds)})
@@ -347,9 +381,12 @@ def remove_repeats(
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, answers = _Chunk(table, bits), answers.to_pylist()
         bits_of = next(r["own"] for r in answers if r["codes"] is None)
-        shared = np.unpackbits(np.frombuffer(bits_of, np.uint8), count=len(chunk.distinct()[0])).astype(bool)
-        some, doc, codes, contents = chunk.repeated(shared)
-        sizes = np.fromiter(map(len, contents), np.int64, len(contents)) - LENGTH + 1
+        keys, places, _ = chunk.distinct()
+        flags = unpack_flags(bits_of, len(keys))
+        some, doc, codes, contents = chunk.repeated(flags[0])
+        apart = flags[1][places[some[np.unique(codes, return_index=True)[1]]]]
+        strings, numbers = single_strings(p for p, a in zip(contents, apart) if a)
+        sizes = np.fromiter(map(len, [*contents, *strings]), np.int64, len(contents) + len(strings)) - LENGTH + 1
         begins = np.cumsum(sizes) - sizes
         least = np.empty(int(sizes.sum()), np.int64)
         for r in answers:
@@ -362,6 +399,7 @@ def remove_repeats(
                 ):
                     at = np.repeat(begins[which] - (np.cumsum(counts) - counts), counts) + np.arange(len(values))
                     least[at] = values
+        least[np.flatnonzero(np.repeat(apart, sizes[: len(contents)]))] = least[begins[len(contents) :]][numbers]
         counts, low = spread(sizes, least, codes)
         starts = np.repeat(chunk.first[some] - (np.cumsum(counts) - counts), counts) + np.arange(len(low))
         starts = starts[low < np.repeat(chunk.ids[doc], counts)]
@@ -390,7 +428,7 @@ def remove_repeats(
 
     kind = dealt.schema["carried"].dataType.simpleString()
     by_chunk = dealt.groupBy("chunk")
-    shared = by_chunk.applyInArrow(name_anchors, "bucket int, chunk int, keys binary").groupBy("bucket").applyInArrow(
+    shared = by_chunk.applyInArrow(name_anchors, "bucket int, chunk int, keys binary, variety binary").groupBy("bucket").applyInArrow(
         find_shared, "chunk int, bucket int, size long, shared binary"
     )
     sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
