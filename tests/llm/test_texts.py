@@ -205,6 +205,16 @@ def test_field_learns_spans_and_leaves_prose_alone():
     assert field.spans("ka lo 12 mi ter 7") == []
 
 
+def test_a_text_full_of_numbers_leaves_the_others_their_share(frame):
+    # invented phone numbers
+    rng = random.Random(8)
+    texts = [f"{prose(rng, 6)} +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} {prose(rng, 6)}" for _ in range(100)]
+    numbers = " ".join(f"{rng.randint(1, 99)} ka" for _ in range(2000))
+    field = personal.fit_field(frame([*enumerate([numbers, *texts])]))
+    assert sum(bool(field.spans(t)) for t in texts) > 90
+    assert [len(r) for _, r in personal.choose_regions([numbers, *texts], 150)] == [50] + [1] * 100
+
+
 def test_toxicity_on_held_out_texts(frame, spark):
     # invented insults among invented words
     rng = random.Random(5)

@@ -9,7 +9,10 @@ alike but miss the letter of a pattern.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,14 +150,39 @@ class SpanField:
         return found
 
 
+def choose_regions(strings: list[str], most: int) -> Iterator[tuple[str, list[list[tuple[int, int]]]]]:
+    """Texts with those of their regions to train on, ``most`` in all.
+
+    Every text gives one region in each turn while it has any, in the order of a hash, so a
+    text full of numbers takes only what the others leave.
+    """
+
+    def mixed(*place: int) -> bytes:
+        return hashlib.blake2b(repr(place).encode(), digest_size=8).digest()
+
+    def turns() -> Iterator[tuple[int, bytes, int, int]]:
+        for d, text in enumerate(strings):
+            # a number is always a candidate, an @ only in some places
+            own = [r for r, t in enumerate(regions(text)) if any(text[a].isdecimal() for a, _ in t) or candidates(text, t)]
+            for turn, r in enumerate(sorted(own, key=lambda r: mixed(d, r))[:most]):
+                yield turn, mixed(turn, d), d, r
+
+    chosen: dict[int, list[int]] = {}
+    for *_, d, r in heapq.nsmallest(most, turns()):
+        chosen.setdefault(d, []).append(r)
+    for d in sorted(chosen):
+        found = regions(strings[d])
+        yield strings[d], [found[r] for r in sorted(chosen[d])]
+
+
 def train_field(strings: list[str], max_regions: int = 1500, epochs: int = 12, rate: float = 0.3) -> SpanField:
     """Fit the weights by stochastic gradient ascent on the likelihood of the patterns' spans."""
     cases, index = [], {}
-    for text in strings:
+    for text, chosen in choose_regions(strings, max_regions):
         gold = {(a, b): k for a, k, b in pattern_spans(text)}
-        for tokens in regions(text):
+        for tokens in chosen:
             found = candidates(text, tokens)
-            if not found or len(cases) >= max_regions:
+            if not found:
                 continue
             rows = np.array([[index.setdefault(n, len(index)) for n in names] for *_, names in found])
             kinds = [gold.get((tokens[i][0], tokens[j - 1][1]), -1) for i, j, _ in found]
@@ -188,11 +216,16 @@ def train_field(strings: list[str], max_regions: int = 1500, epochs: int = 12, r
     return SpanField({n: tuple(map(float, weights[i])) for n, i in index.items()})
 
 
-def fit_field(docs: DataFrame, max_rows: int = 3000) -> SpanField:
-    """Train on at most ``max_rows`` documents, chosen by a hash of their id."""
+def fit_field(docs: DataFrame, max_rows: int = 3000, max_regions: int = 1500) -> SpanField:
+    """Train on at most ``max_rows`` documents, chosen by a hash of their id.
+
+    Of all stretches with a digit or ``@`` in them, at most ``max_regions`` are used, with an
+    equal share for each document as far as it has that many. If the patterns find nothing in
+    these, the field is empty and adds no spans.
+    """
     source = texts(docs)
     rows = bounded_sample(source, source.select("doc_id").where("doc_id is not null"), max_rows)
-    return train_field(rows.orderBy("doc_id", "text").toArrow()["text"].to_pylist())
+    return train_field(rows.orderBy("doc_id", "text").toArrow()["text"].to_pylist(), max_regions)
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
