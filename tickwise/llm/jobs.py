@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.llm import bpe, embeddings, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
+from tickwise.llm import bpe, contamination, embeddings, fingerprints, infilling, language_model, ngram_join, packing, passages, personal, sharding, toxicity
 from tickwise.llm.common import documents
 from tickwise.session import read_table
 
@@ -66,3 +66,13 @@ def shard_documents_job(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def infilling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the output and of the text restored."""
+    return infilling.infilling_digests(documents(spark, root))
+
+
+def contamination_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that also stand in benchmark items, ten or more in a row."""
+    return contamination.contamination_report(documents(spark, root), read_table(spark, root, "benchmark"))
