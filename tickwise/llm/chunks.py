@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 #: The least number of chunks.
 LEAST_CHUNKS = 16
-#: Bytes of a key that are sent; with the bucket's number they make up the whole key.
+#: Bytes of a key that are sent to its bucket.
 KEY_BYTES = 6
 
 
@@ -27,18 +27,35 @@ def in_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
     return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << bits)).cast("int")), bits
 
 
+def lower_bits(bits: int) -> int:
+    """Bits of a key below the ``bits`` that name its bucket."""
+    return min(8 * KEY_BYTES, 64 - bits)
+
+
 def whole_keys(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Cut 64-bit hashes to the bits that are sent."""
-    return keys >> np.uint64(64 - 8 * KEY_BYTES - bits)
+    """Cut 64-bit hashes to the bits that are used; from 65,536 buckets on, these are all."""
+    return keys >> np.uint64(64 - lower_bits(bits) - bits)
+
+
+def bucket_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Number of the bucket that each whole key belongs to."""
+    return (keys >> np.uint64(lower_bits(bits))).astype(np.int64)
+
+
+def by_bucket(keys: np.ndarray, bits: int) -> tuple[np.ndarray, list[slice]]:
+    """Buckets that sorted keys belong to, and where the keys of each one stand."""
+    return runs_of(bucket_of(keys, bits))
 
 
-def by_bucket(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Where each bucket begins among sorted keys, and where the last one ends."""
-    return np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(8 * KEY_BYTES))
+def runs_of(numbers: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The distinct values among sorted numbers, and where each one stands."""
+    values, starts = np.unique(numbers, return_index=True)
+    ends = [*starts[1:].tolist(), len(numbers)]
+    return values, [slice(a, b) for a, b in zip(starts.tolist(), ends)]
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """The lower bytes of the keys of one bucket."""
+    """The lower bytes of the keys of one bucket; the upper ones are equal within it."""
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
 
 

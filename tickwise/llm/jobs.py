@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.llm import bpe, contamination, embeddings, fingerprints, infilling, language_model, ngram_join, packing, passages, personal, sharding, toxicity
+from tickwise.llm import bpe, contamination, embeddings, fingerprints, infilling, language_model, ngram_join, packing, passages, personal, phrases, sharding, toxicity
 from tickwise.llm.common import documents
 from tickwise.session import read_table
 
@@ -76,3 +76,8 @@ def infilling_job(spark: SparkSession, root: str) -> DataFrame:
 def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that also stand in benchmark items, ten or more in a row."""
     return contamination.contamination_report(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(documents(spark, root))

@@ -68,13 +68,12 @@ def corpus_counts(docs: DataFrame, learn) -> DataFrame:
 
     def ask(chunk: pa.Table) -> pa.Table:
         _, keys, own, *_ = distinct_keys(chunk, bits)
-        ends = by_bucket(keys, bits)
-        some = np.flatnonzero(np.diff(ends))
+        some, places = by_bucket(keys, bits)
         return pa.table({
             "bucket": pa.array(some, pa.int32()),
             "chunk": pa.array([chunk["chunk"][0].as_py()] * len(some), pa.int32()),
-            "keys": pa.array([pack_keys(keys[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
-            "own": pa.array([pack_counts(own[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
+            "keys": pa.array([pack_keys(keys[p]) for p in places], pa.binary()),
+            "own": pa.array([pack_counts(own[p]) for p in places], pa.binary()),
         })
 
     def answer(bucket: pa.Table) -> pa.Table:

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickwise.llm.chunks import by_bucket, in_chunks, pack_counts, pack_keys, unpack_counts, unpack_keys, whole_keys
+from tickwise.llm.chunks import bucket_of, by_bucket, in_chunks, pack_counts, pack_keys, runs_of, unpack_counts, unpack_keys, whole_keys
 from tickwise.llm.common import spread, texts
 
 LENGTH, GRAM = 50, 16
@@ -297,13 +297,12 @@ def remove_repeats(
     def name_anchors(table: pa.Table) -> pa.Table:
         chunk = _Chunk(table, bits)
         keys, variety = chunk.distinct()[0], chunk.variety()
-        ends = by_bucket(keys, bits)
-        some = np.flatnonzero(np.diff(ends)) if len(keys) else [0]  # every chunk gets an answer
+        some, places = by_bucket(keys, bits) if len(keys) else ([0], [slice(0)])  # every chunk gets an answer
         return pa.table({
             "bucket": pa.array(some, pa.int32()),
             "chunk": pa.array([chunk.number] * len(some), pa.int32()),
-            "keys": pa.array([pack_keys(keys[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
-            "variety": pa.array([pack_counts(variety[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
+            "keys": pa.array([pack_keys(keys[p]) for p in places], pa.binary()),
+            "variety": pa.array([pack_counts(variety[p]) for p in places], pa.binary()),
         })
 
     def find_shared(bucket: pa.Table) -> pa.Table:
@@ -332,7 +331,7 @@ def remove_repeats(
         chunk, flags = _Chunk(table, bits), shared_anchors(answers)
         some, doc, codes, contents = chunk.repeated(flags[0])
         first = np.unique(codes, return_index=True)[1]
-        bucket = (chunk.keys[some[first]] >> np.uint64(48)).astype(np.int64)
+        bucket = bucket_of(chunk.keys[some[first]], bits)
         ids, parts = chunk.ids[doc[first]], list(contents)
         apart = np.flatnonzero(flags[1][chunk.distinct()[1][some[first]]])
         strings, numbers = single_strings(parts[i] for i in apart)
@@ -342,9 +341,9 @@ def remove_repeats(
         bucket = np.concatenate([bucket, np.array([zlib.crc32(s) >> (32 - bits) for s in strings], np.int64)])
         ids, parts = np.concatenate([ids, ids[owner]]), [*parts, *strings]
         order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
-        used = np.flatnonzero(np.diff(ends))
-        mine = [order[ends[b] : ends[b + 1]] for b in used]
+        order = order[bucket[order] < 1 << bits]
+        used, places = runs_of(bucket[order])
+        mine = [order[p] for p in places]
         # what is known of the anchors travels along, so that the last step finds the same segments;
         # bucket -1 is not looked up but comes straight back
         rows = {
