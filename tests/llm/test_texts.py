@@ -3,11 +3,12 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import pytest
 
-from tickwise.llm import bpe, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
+from tickwise.llm import bpe, chunks, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
 
 # invented syllables stand in for prose
 SYLLABLES = ["ka", "lo", "mi", "ter", "sun", "vo", "ri", "pel", "dan", "ox"]
@@ -237,3 +238,56 @@ def test_empty_tables(frame, spark):
         personal.span_report(docs), toxicity.score_documents(docs, labels),
     ):
         assert df.collect() == []
+
+
+@pytest.mark.parametrize("bits", [17, 25])
+def test_many_buckets_give_the_same_results(frame, rows, monkeypatch, bits):
+    few = rows[::6] + rows[-12:]
+    results = []
+    for least in (16, 1 << bits):
+        monkeypatch.setattr(chunks, "LEAST_CHUNKS", least)
+        kept = passages.remove_repeats(frame(few)).select("doc_id", "n_removed", "kept").collect()
+        scored = language_model.score_documents(frame(few)).collect()
+        results.append((sorted(map(tuple, kept)), sorted((r["doc_id"], r["n_known"], round(r["base_score"], 6)) for r in scored)))  # the mixture depends on how texts are dealt into chunks
+    assert results[0] == results[1]
+
+
+def test_patterns_equal_plain_ones():
+    # invented numbers and addresses, many of them broken
+    rng = random.Random(11)
+    pieces = ["4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.1", "300.1.2.3", "007.0.00.1", "+1 (555) 010-0199", "a.b@mail.example", "@x.y", "a@b", ".", " ", "9", "-", "ka"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(1500)] + ["0" * 5000 + ".0.0.1", ""]
+
+    def digits(s):
+        return re.sub("[^0-9]", "", s)
+
+    def check_digit(d):
+        return sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(len(p.lstrip("0")) < 4 and int(p[-9:]) < 256 for p in s.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and check_digit(digits(s))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    ]
+    for text in texts:
+        expected = [(m.start(), kind, m.end()) for kind, (pattern, holds) in enumerate(plain) for m in re.finditer(pattern, text) if holds(m[0])]
+        assert personal.pattern_spans(text) == sorted(expected)
+
+
+def test_spans_apart_from_others():
+    rng = random.Random(12)
+    for _ in range(300):
+        base, more = (sorted((a := rng.randint(0, 60), 0, a + rng.randint(1, 9)) for _ in range(rng.randint(0, 8))) for _ in range(2))
+        assert personal.apart_from(base, more) == [x for x in more if all(x[2] <= a or b <= x[0] for a, _, b in base)]
+
+
+def test_a_text_scores_the_same_alone_and_beside_others():
+    import pyarrow as pa
+
+    # invented insult, harmless before one word
+    lexicon = toxicity.ToxicLexicon({"^zorgelid^": 5.0}, {("^zorgelid^", "^ka^"), ("^lo^", "^zorgelid^")})
+    texts = ["mi zorgelid", "ka ka", "lo", "zorgelid mi", "zorgelid ka", "", "zorgelid", "z0rgel1d"]
+    together = lexicon.score(pa.array(texts)).tolist()
+    assert together == [lexicon.score(pa.array([t]))[0] for t in texts]
+    assert together[4] == together[5] < together[0] and together[6] == together[7]

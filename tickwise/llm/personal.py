@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +58,8 @@ def pattern_spans(text: str) -> list[Span]:
     if not _HINT.search(text):
         return found
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(d := _NOT_DIGIT.sub("", m[0])) <= 19 and luhn(d):
@@ -228,11 +231,23 @@ def fit_field(docs: DataFrame, max_rows: int = 3000, max_regions: int = 1500) ->
     return train_field(rows.orderBy("doc_id", "text").toArrow()["text"].to_pylist(), max_regions)
 
 
+def apart_from(base: list[Span], more: list[Span]) -> list[Span]:
+    """Those of ``more`` that overlap no span of ``base``, which is sorted."""
+    starts, ends = [a for a, *_ in base], [0, *accumulate((b for *_, b in base), max)]
+    # of the spans that begin before the end of x, none may reach into it
+    return [x for x in more if ends[bisect_left(starts, x[2])] <= x[0]]
+
+
 _SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
 def personal_spans(text: Column | str, field: SpanField) -> Column:
-    """All spans of a text column in order; offsets count code points, ``base`` marks the patterns' own."""
+    """All spans of a text column in order; offsets count code points, ``base`` marks the patterns' own.
+
+    The patterns read texts of any length whole. The field looks at stretches of 200 characters
+    at most around each digit and ``@``, so no span that it adds is longer. Null and empty texts
+    have no spans.
+    """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
     @F.arrow_udf(_SPANS)
@@ -240,7 +255,7 @@ def personal_spans(text: Column | str, field: SpanField) -> Column:
         rows = []
         for s in strings.to_pylist():
             base = pattern_spans(s or "")
-            more = [x for x in field.spans(s or "") if all(x[2] <= a or b <= x[0] for a, _, b in base)]
+            more = apart_from(base, field.spans(s or ""))
             both = sorted([*((*x, True) for x in base), *((*x, False) for x in more)])
             rows.append([{"kind": KINDS[k], "start": a, "end": b, "base": own} for a, k, b, own in both])
         return pa.array(rows, kind)
@@ -269,7 +284,8 @@ def redact(text: Column | str, spans: Column | str) -> Column:
 def span_report(docs: DataFrame) -> DataFrame:
     """Spans of every document: counts per kind and a digest of the patterns' spans, then all spans as text.
 
-    Null and empty texts have no spans; repeated rows are reported each on their own.
+    Null and empty texts have no spans, and texts may be of any length. Repeated rows are
+    reported each on their own, also those without an id. Other columns are not used.
     """
     found = texts(docs).select("doc_id", personal_spans("text", fit_field(docs)).alias("s"))
     base = F.filter("s", lambda x: x["base"])

@@ -35,48 +35,57 @@ WORDS_PER_BUCKET = 1 << 20
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_CLASS = np.array([2 if b in BREAKS else 1 if b in BLANKS else 0 for b in range(256)], np.uint8)
+_CLASS = bytes(2 if b in BREAKS else 1 if b in BLANKS else 0 for b in range(256))
 
 
 def read_words(strings: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words in a row, the text each one belongs to, and whether a break stands before it."""
     data = b"\n".join(strings).translate(_LOWER)
-    letters = np.frombuffer(data, np.uint8)
-    kinds = _CLASS[letters]
+    kinds = np.frombuffer(data.translate(_CLASS), np.uint8)
     inside = np.concatenate([[False], kinds == 0, [False]])
     starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
     lengths = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1 - starts
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters[kinds == 0]))
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data.translate(None, BREAKS + BLANKS)))
     text_ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)) + 1)
     breaks = np.cumsum(kinds == 2, dtype=np.int32)[starts] if len(starts) else np.zeros(0, np.int32)
-    return words, np.searchsorted(text_ends, starts, "right"), np.diff(breaks, prepend=-1) > 0
+    owner = np.repeat(np.arange(len(strings)), np.diff(np.searchsorted(starts, text_ends), prepend=0))
+    return words, owner, np.diff(breaks, prepend=-1) > 0
 
 
-def dense_ranks(keys: np.ndarray) -> np.ndarray:
-    """Place of each key's value among the distinct values."""
-    order = np.argsort(keys)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Places sorted by their number, equal ones as they stand; sorts numbers and places in one."""
+    bits = len(numbers).bit_length()
+    order = np.sort(numbers.astype(np.int64) << bits | np.arange(len(numbers))) & ((1 << bits) - 1)
+    return order.astype(np.int32)  # a shard has fewer places than that
+
+
+def ranks_of(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Number each place by its keys; ``order`` has the places sorted by them."""
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(reduce(np.logical_or, [np.diff(k[order], prepend=k[order[:1]]) != 0 for k in keys]), dtype=np.int32)
     return ranks
 
 
 def word_before(text: np.ndarray) -> np.ndarray:
     """The number before each place, with the places sorted by the ``LONGEST`` numbers that follow."""
-    span, ranks = 1, text.astype(np.int64)
+    order, span = stable_order(text), 1
+    ranks = ranks_of(order, text)
     while span < LONGEST:
         step = min(span, LONGEST - span)  # two known stretches may overlap
-        ranks = dense_ranks(ranks * len(text) + np.roll(ranks, -step))
+        order = (order - step) % len(text)  # sorted by what follows ``step`` places on
+        order = order[stable_order(ranks[order])]
+        ranks = ranks_of(order, ranks, np.roll(ranks, -step))
         span += step
-    return np.roll(text, 1)[np.argsort(ranks, kind="stable")]
+    return text[order - 1]
 
 
 class PhraseIndex:
     """Ranges of rows for all phrases of a shard; 0 stands for a break and words count from 1."""
 
     def __init__(self, before: np.ndarray, hashes: np.ndarray):
-        self.first = np.repeat(np.arange(len(hashes) + 1), np.bincount(before, minlength=len(hashes) + 1))
-        self.forward = np.argsort(before.astype(np.int64) * len(before) + np.arange(len(before)))  # row of the next place
+        self.first = np.repeat(np.arange(len(hashes) + 1, dtype=np.int32), np.bincount(before, minlength=len(hashes) + 1))
+        self.forward = stable_order(before)  # row of the next place
         self.hashes = np.concatenate([np.zeros(1, np.uint64), hashes])
 
     def levels(self) -> Iterator[np.ndarray]:
@@ -86,7 +95,7 @@ class PhraseIndex:
         for _ in range(LONGEST - 1):
             # a word on the left: rows stay together if the next place lies in one range of the shorter phrase
             begins = change | (np.diff(number[self.forward], prepend=-1) != 0)
-            number = np.cumsum(begins)
+            number = np.cumsum(begins, dtype=np.int32)
             yield np.flatnonzero(begins)
 
     def words_of(self, rows: np.ndarray, size: int) -> list[np.ndarray]:
@@ -101,27 +110,27 @@ class PhraseIndex:
         """Hashes of phrases, equal in every shard."""
         return reduce(lambda key, word: (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + self.hashes[word], self.words_of(rows, size), np.full(len(rows), size, np.uint64))
 
-    def search(self, answers: list[np.ndarray], bits: int):
-        """Go on from what is known of shorter phrases.
+    def search(self, answers: dict[int, np.ndarray], longest: int, bits: int):
+        """Phrases of up to ``longest`` words whose shorter parts may all be frequent.
 
-        ``answers`` says for the phrases of each size asked about whether they are frequent.
-        Returns these frequent ones (size, rows, counts) and the keys and counts to ask about
-        next, sorted by key.
+        ``answers`` says of the phrases of a size whether they are frequent. Yields the size,
+        the rows and counts of the phrases that are or may be, and the keys of all asked about, by bucket.
         """
-        found, frequent, size = [], self.first > 0, 1
+        frequent = self.first > 0
         for size, begins in enumerate(self.levels(), 2):
+            if size > longest:
+                return
             counts = np.diff(begins, append=len(self.first))
-            possible = np.flatnonzero(frequent[begins] & frequent[self.forward[begins]])
-            keys = whole_keys(self.keys(begins[possible], size), bits)
-            order = np.argsort(keys, kind="stable")
-            if len(answers) < size - 1:
-                return found, keys[order], counts[possible[order]]
-            chosen = possible[order][answers[size - 2]]
-            found.append((size, begins[chosen], counts[chosen]))
+            chosen = np.flatnonzero(frequent[begins] & frequent[self.forward[begins]])
+            keys = self.keys(begins[chosen], size)
+            order = stable_order(keys >> np.uint64(1 + len(keys).bit_length()))  # near enough, as buckets are named by the upper bits
+            chosen, keys = chosen[order], whole_keys(keys[order], bits)
+            found = chosen[answers[size]] if size in answers else chosen
+            yield size, begins[found], counts[found], keys
             is_chosen = np.zeros(len(begins), bool)
-            is_chosen[chosen] = True
+            # those of three and more words are asked about at once, so what is known of pairs alone leads on
+            is_chosen[found if size == 2 else chosen] = True
             frequent = np.repeat(is_chosen, counts)
-        return found, None, None
 
 
 def build_shards(docs: DataFrame) -> DataFrame:
@@ -134,7 +143,9 @@ def build_shards(docs: DataFrame) -> DataFrame:
         coded, langs = words.dictionary_encode(), table["lang"].combine_chunks().dictionary_encode()
         known = max(1, len(coded.dictionary))
         both = np.asarray(langs.indices, np.int64)[owner] * known + np.asarray(coded.indices, np.int64)
-        distinct, numbers, counts = np.unique(both, return_inverse=True, return_counts=True)
+        order = stable_order(both)
+        numbers, distinct = ranks_of(order, both), both[order][np.diff(both[order], prepend=-1) != 0]
+        counts = np.bincount(numbers, minlength=len(distinct))
         text = np.zeros(len(numbers) + int(after_break.sum()) + 1, np.int32)
         text[np.arange(len(numbers)) + np.cumsum(after_break)] = numbers + 1
         packed = pa.compress(word_before(text).tobytes(), "zstd", asbytes=True)
@@ -166,22 +177,32 @@ def opened(row: dict) -> PhraseIndex:
 def frequent_phrases(shards: DataFrame, least: int, words: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``a`` of all phrases that occur ``least`` times or more."""
     bits = max(3, (words // WORDS_PER_BUCKET).bit_length())
-    asked_fields = "bucket long, shard string, keys binary, counts binary"
+    asked_fields = "bucket long, size long, shard string, keys binary, counts binary"
+    indexes = shards.drop("counts")
 
-    def known(answers: pa.Table | None, sizes: int) -> list[np.ndarray]:
-        """Whether each phrase that the shard asked about is frequent, by size and in the order of keys."""
-        out = [[np.zeros(0, bool)] for _ in range(sizes)]
-        for r in answers.sort_by("bucket").to_pylist() if answers else []:
-            out[r["size"] - 2].append(np.unpackbits(np.frombuffer(r["frequent"], np.uint8), count=r["n"]).astype(bool))
-        return [np.concatenate(parts) for parts in out]
+    def known(answers: pa.Table) -> dict[int, np.ndarray]:
+        """Whether each phrase that the shard asked about is frequent, by size and in the order of the search."""
+        out = {size: [np.zeros(0, bool)] for size in range(2, LONGEST + 1)}
+        for r in answers.sort_by("bucket").to_pylist():
+            out[r["size"]].append(np.unpackbits(np.frombuffer(r["frequent"], np.uint8), count=r["n"]).astype(bool))
+        return {size: np.concatenate(parts) for size, parts in out.items()}
 
-    def ask(shards: pa.Table, answers: pa.Table | None, sizes: int) -> pa.Table:
+    def ask(shards: pa.Table, answers: dict[int, np.ndarray], longest: int) -> pa.Table:
         out = []
         for row in shards.to_pylist():
-            _, keys, counts = opened(row).search(known(answers, sizes), bits)
-            buckets, places = by_bucket(keys, bits)
-            out += [(b, row["shard"], pack_keys(keys[p]), pack_counts(counts[p])) for b, p in zip(buckets.tolist(), places) if len(keys)]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.string(), pa.binary(), pa.binary()))], ["bucket", "shard", "keys", "counts"])
+            for size, _, counts, keys in opened(row).search(answers, longest, bits):
+                if size not in answers and len(keys):
+                    for bucket, p in zip(*by_bucket(keys, bits)):
+                        out.append((int(bucket), size, row["shard"], pack_keys(keys[p]), pack_counts(counts[p])))
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary())
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], ["bucket", "size", "shard", "keys", "counts"])
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from ask(pa.Table.from_batches([batch]), {}, 2).to_batches()
+
+    def ask_longer(shards: pa.Table, answers: pa.Table) -> pa.Table:
+        return ask(shards, {2: known(answers)[2]}, LONGEST)
 
     def add_up(bucket: pa.Table) -> pa.Table:
         keys, sizes = unpack_keys(bucket["keys"].to_pylist())
@@ -189,13 +210,18 @@ def frequent_phrases(shards: DataFrame, least: int, words: int) -> DataFrame:
         _, places = np.unique(keys, return_inverse=True)
         frequent = (np.bincount(places, counts) >= least)[places]
         parts = np.split(frequent, np.cumsum(sizes)[:-1])
-        return pa.table({"bucket": bucket["bucket"], "shard": bucket["shard"], "n": pa.array(sizes), "frequent": pa.array([np.packbits(p).tobytes() for p in parts], pa.binary())})
+        flags = pa.array([np.packbits(p).tobytes() for p in parts], pa.binary())
+        return bucket.select(["bucket", "size", "shard"]).append_column("n", pa.array(sizes)).append_column("frequent", flags)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        found = asked.groupBy("bucket").applyInArrow(add_up, "bucket long, size long, shard string, n long, frequent binary")
+        return write_and_read(found, "frequent-phrases")
 
     def write_out(shards: pa.Table, answers: pa.Table) -> pa.Table:
         out = {"lang": [], "phrase": [], "size": [], "a": []}
         for row in shards.to_pylist():
             index = opened(row)
-            for size, rows, counts in index.search(known(answers, LONGEST - 1), bits)[0]:
+            for size, rows, counts, _ in index.search(known(answers), LONGEST, bits):
                 numbers = index.words_of(rows, size)
                 out["lang"] += [row["langs"][i - 1] for i in numbers[0].tolist()]
                 out["phrase"] += [" ".join([row["words"][i - 1] for i in p]) for p in zip(*(n.tolist() for n in numbers))]
@@ -203,24 +229,10 @@ def frequent_phrases(shards: DataFrame, least: int, words: int) -> DataFrame:
                 out["a"] += counts.tolist()
         return pa.table([pa.array(v, t) for v, t in zip(out.values(), (pa.string(), pa.string(), pa.int64(), pa.int64()))], [*out])
 
-    def ask_again(sizes: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        return lambda shards, answers: ask(shards, answers, sizes)
-
-    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from ask(pa.Table.from_batches([batch]), None, 0).to_batches()
-
-    answers = None
-    for size in range(2, LONGEST + 1):
-        if answers is None:
-            asked = shards.mapInArrow(ask_first, asked_fields)
-        else:
-            both = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
-            asked = both.applyInArrow(ask_again(size - 2), asked_fields)
-        summed = asked.groupBy("bucket").applyInArrow(add_up, "bucket long, shard string, n long, frequent binary")
-        summed = write_and_read(summed.withColumn("size", F.lit(size)), "frequent-phrases")
-        answers = summed if answers is None else answers.unionByName(summed)
-    counted = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(write_out, "lang string, phrase string, size long, a long")
+    pairs = answered(indexes.mapInArrow(ask_pairs, asked_fields))
+    longer = answered(indexes.groupBy("shard").cogroup(pairs.groupBy("shard")).applyInArrow(ask_longer, asked_fields))
+    answers = pairs.unionByName(longer)
+    counted = indexes.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(write_out, "lang string, phrase string, size long, a long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import pickle
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -27,6 +28,8 @@ LOOK_ALIKES = str.maketrans(
 )
 #: Lengths of the word stems that can enter the lexicon beside whole words.
 STEMS = range(4, 9)
+#: Texts that are taken apart at once while learning.
+SLICE_ROWS = 2000
 
 
 def fold(word: str) -> str:
@@ -65,9 +68,10 @@ class ToxicLexicon:
         weights = np.array([self.word_weight(w) for w in folded])
         found = weights[codes] if len(codes) else np.zeros(0)
         if self.harmless:
+            owner = np.repeat(np.arange(len(counts)), counts)
             for i in np.flatnonzero(found):
-                after = folded[codes[i + 1]] if i + 1 < len(codes) else ""
-                before = folded[codes[i - 1]] if i else ""
+                after = folded[codes[i + 1]] if i + 1 < len(codes) and owner[i + 1] == owner[i] else ""
+                before = folded[codes[i - 1]] if i and owner[i - 1] == owner[i] else ""
                 if (folded[codes[i]], after) in self.harmless or (before, folded[codes[i]]) in self.harmless:
                     found[i] = 0
         total = group_sums(found, counts)
@@ -79,19 +83,37 @@ class ToxicLexicon:
         return 1 / (1 + np.exp(-np.clip(a + self.features(strings) @ [b, c], -30, 30)))
 
 
-def learn_lexicon(strings: list[str], toxic: list[bool], least_docs: int = 5, least_weight: float = 3.5) -> ToxicLexicon:
+def slices(strings: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of the texts with the number of the first one in each."""
+    for start in range(0, len(strings), SLICE_ROWS):
+        yield start, strings.slice(start, SLICE_ROWS)
+
+
+def words_by_text(strings: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All folded words, then the number of a word and of a text for each word that a text holds."""
+    number: dict[str, int] = {}
+    codes_of, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for start, part in slices(strings):
+        counts, codes, words = split_words(part)
+        named = np.array([number.setdefault(fold(w), len(number)) for w in words.to_pylist()], np.int64)
+        pairs = np.unique(named[codes] * len(part) + np.repeat(np.arange(len(part)), counts)) if len(codes) else np.zeros(0, np.int64)
+        codes_of.append((pairs // len(part)).astype(np.int32))
+        owners.append((pairs % len(part) + start).astype(np.int32))
+    return [*number], np.concatenate(codes_of), np.concatenate(owners)
+
+
+def learn_lexicon(strings: pa.Array, toxic: list[bool], least_docs: int = 5, least_weight: float = 3.5) -> ToxicLexicon:
     """Choose words and stems by their log odds in toxic against other texts, then fit the curve.
 
     Frequent entries come first, and a stem stands for all longer ones. A pair of neighbouring words is harmless if it holds
     a lexicon word and occurs in at least ``least_docs`` texts, hardly ever in toxic ones.
-    Without toxic or without other texts the lexicon stays empty.
+    Without toxic or without other texts the lexicon stays empty. Texts are taken apart in slices,
+    of which only the distinct words of each text are kept.
     """
     y = np.array(toxic, bool)
     if not len(y) or y.all() or not y.any():
         return ToxicLexicon({})
-    counts, codes, words = split_words(pa.array(strings, pa.string()))
-    owner = np.repeat(np.arange(len(counts)), counts)
-    folded = [fold(w) for w in words.to_pylist()]
+    folded, codes, owner = words_by_text(strings)
     bad_codes, bad_owner = codes[y[owner]], owner[y[owner]]
     bad_words, choices = np.unique(bad_codes), []
     for size in [*STEMS, None]:
@@ -103,9 +125,12 @@ def learn_lexicon(strings: list[str], toxic: list[bool], least_docs: int = 5, le
         seen = np.unique(known[bad_codes] * len(y) + bad_owner) // len(y)
         common = np.bincount(seen, minlength=len(number)) >= least_docs
         number = {n: k for k, n in enumerate(n for n, i in number.items() if common[i])}
-        of_word = np.fromiter((number.get(w[: size and size + 1], -1) for w in folded), np.int64, len(folded))
+        narrow = np.int32 if len(number) * len(y) < 1 << 31 else np.int64
+        of_word = np.fromiter((number.get(w[: size and size + 1], -1) for w in folded), narrow, len(folded))
         at = of_word[codes]
-        pairs = np.unique(at[at >= 0] * len(y) + owner[at >= 0])  # sorted by name, then text
+        pairs = at[at >= 0] * narrow(len(y)) + owner[at >= 0]  # by name, then text
+        pairs.sort()
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         is_toxic = y[pairs % len(y)]
         seen = np.bincount(pairs // len(y), minlength=len(number))
         bad = np.bincount(pairs[is_toxic] // len(y), minlength=len(number))
@@ -122,15 +147,18 @@ def learn_lexicon(strings: list[str], toxic: list[bool], least_docs: int = 5, le
             odds[name] = weight
             explained[members] += 1
     lexicon = ToxicLexicon(odds)
-    hits = np.flatnonzero(np.array([lexicon.word_weight(w) for w in folded])[codes]) if len(codes) else []
     around: dict[tuple[str, str], set[int]] = {}
-    for i in hits:
-        for j in (i - 1, i):
-            if 0 <= j and j + 1 < len(codes) and owner[j] == owner[j + 1]:
-                around.setdefault((folded[codes[j]], folded[codes[j + 1]]), set()).add(int(owner[i]))
+    for start, part in slices(strings):
+        counts, codes, words = split_words(part)
+        folded, owner = [fold(w) for w in words.to_pylist()], np.repeat(np.arange(len(part)), counts)
+        hits = np.flatnonzero(np.array([lexicon.word_weight(w) for w in folded])[codes]) if len(codes) else []
+        for i in hits:
+            for j in (i - 1, i):
+                if 0 <= j and j + 1 < len(codes) and owner[j] == owner[j + 1]:
+                    around.setdefault((folded[codes[j]], folded[codes[j + 1]]), set()).add(start + int(owner[i]))
     harmless = {p for p, d in around.items() if len(d) >= least_docs and y[list(d)].mean() < 0.05}
     lexicon = ToxicLexicon(odds, harmless)
-    x = np.column_stack([np.ones(len(y)), lexicon.features(pa.array(strings, pa.string()))])
+    x = np.column_stack([np.ones(len(y)), np.concatenate([lexicon.features(part) for _, part in slices(strings)])])
     w = np.zeros(3)
     for _ in range(30):  # ridge logistic regression by Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -149,7 +177,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-        lexicon = learn_lexicon(sample["text"].to_pylist(), [t == 1 for t in sample["toxic"].to_pylist()])
+        lexicon = learn_lexicon(sample["text"].combine_chunks(), [t == 1 for t in sample["toxic"].to_pylist()])
         return pa.table({"lexicon": [pickle.dumps((lexicon.weights, lexicon.harmless, lexicon.curve))]})
 
     found = rows.groupBy("all").applyInArrow(fit, "lexicon binary").first()
@@ -169,7 +197,11 @@ def toxicity(text: Column | str, lexicon: ToxicLexicon) -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row.
 
-    A quarter of all ids is held out: its labels are never learned from.
+    A quarter of all ids is held out: its labels are never learned from. Null and empty texts
+    get the lowest score, and texts may be of any length. Repeated rows are scored each on
+    their own; of a repeated id, every text counts with each of its labels. Rows without an id
+    are scored and never held out. Labels without an id or a value are left out, and without
+    both kinds of labels all texts score the same. Other columns are not used.
     """
     held_out = crc_mod("doc_id", 4) == 2
     lexicon = fit_toxicity(docs, labels.where(~held_out))
