@@ -13,6 +13,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -32,6 +33,7 @@ STEMS = range(4, 9)
 SLICE_ROWS = 2000
 
 
+@lru_cache(maxsize=1 << 17)
 def fold(word: str) -> str:
     """Word in plain letters, with ``^`` at each end and in place of other signs."""
     word = unicodedata.normalize("NFKC", word).lower().strip("!?.,;:\"'()[]")
