@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from helpers import series_frame
 from tickwise.operators.bars import time_bars
-from tickwise.operators.indicators import Preset, add_all_features
-from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, NON_LABEL_FEATURES
+from tickwise.operators.indicators import Preset, Series, add_all_features
+from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, NON_LABEL_FEATURES
 from tickwise.session import new_work_dir
 from tickwise.sources.topics import decode_trades, with_event_time
 from tickwise.streaming.incremental import FeatureState
@@ -270,3 +270,78 @@ def test_stream_bar_table_is_pruned_by_date(spark):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert day.count() == spark.read.parquet(f"{work}/bars").count() > 0
+
+
+@pytest.mark.parametrize("messages", [0, 1])
+def test_streams_without_a_closed_bar_give_no_rows(spark, messages):
+    from tickwise.streaming import queries
+
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    root = new_work_dir(spark, "test-no-closed-bar")
+    rows = _envelope_rows(random.Random(1), messages)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/trade_envelopes.parquet")
+    features = [*BAR_COLUMNS, *NON_LABEL_FEATURES]
+    for job, columns in (
+        (queries.stream_bars_job, BAR_COLUMNS),
+        (queries.stream_candles_job, CANDLE_SCHEMA.names),
+        (queries.stream_features_job, features),
+        (queries.stream_labelled_features_job, [*BAR_COLUMNS, *Preset().feature_names(True)]),
+        (queries.stream_trades_to_features_job, features),
+        (queries.feature_sink_job, ["key", "value"]),
+    ):
+        got = job(spark, root)
+        assert (got.columns, got.count()) == (list(columns), 0), job.__name__
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_streamed_candles_take_the_first_of_differing_copies(spark, files):
+    from tickwise.operators.bars import ohlcv_candles
+    from tickwise.streaming.jobs import run_stream_candles
+
+    # made up for the test: copies whose prices differ, so that it shows which one was counted
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    rng, rows = random.Random(9), []
+    for offset, i in enumerate([j for i in range(0, 600, 20) for j in [*range(i, i + 20)] * 2]):
+        ms = 1777593600000 + i * 60_000
+        value = f'{{"symbol":"aaa","price":{rng.uniform(1, 2):.4f},"quantity":{rng.random():.3f},"timestamp":{ms},"trade_id":{i},"is_buyer_maker":{"true" if i % 3 else "false"}}}'
+        rows.append((b"aaa", value.encode(), "market_trades", 0, offset, dt.datetime(2026, 5, 1) + dt.timedelta(seconds=i * 60), 0))
+    work = new_work_dir(spark, "test-candle-copies")
+    for part in (rows[:510][::-1], rows[510:][::-1]):  # the cut lies between copies
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{work}/src")
+    run_stream_candles(spark, TopicSource(f"{work}/src", file_glob="*.parquet", max_files_per_trigger=files), f"{work}/out", f"{work}/ck")
+    closed = ohlcv_candles(decode_trades(spark.createDataFrame(rows, schema))).where("close_time < 1777593600000 + 589 * 60000")
+    got, expected = (sorted(df.select(CANDLE_SCHEMA.names).collect()) for df in (spark.read.parquet(f"{work}/out"), closed))
+    assert len(got) == len(expected) == 2
+    for a, b in zip(got, expected):
+        assert all(_close(x, y) if isinstance(y, float) else x == y for x, y in zip(a, b))
+
+
+def test_a_warm_start_goes_on_from_the_stored_bars(spark):
+    from tickwise.streaming.jobs import run_pipeline, warm_up
+
+    schema = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    rows, since = _envelope_rows(random.Random(5), 900), dt.datetime(2026, 5, 1, 0, 30)
+    stored = [b for b in _bar_rows(random.Random(6), ("aaa", "old"), 60) if b[1] < dt.datetime(2026, 5, 1, 0, 40)]
+    work = new_work_dir(spark, "test-warm-start")
+    paths = PipelinePaths(f"{work}/pipe")
+    warm_up(spark, spark.createDataFrame(stored, BAR_SCHEMA), paths)
+    source = TopicSource(f"{work}/src", file_glob="*.parquet", since=since)
+    for part in (rows[:600], rows[600:]):  # the job is stopped and started again in between
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{work}/src")
+        run_pipeline(spark, source, paths, console=False)
+    got = {(r.symbol, r.window_start): r for r in read_features(spark, paths).collect()}
+
+    new = [m for m in rows if m[5] > since]
+    bars = time_bars(with_event_time(decode_trades(spark.createDataFrame(new, schema)))).select(*BAR_COLUMNS)
+    last = {s: max(b[1] for b in stored if b[0] == s) for s in ("aaa", "old")}
+    closed = [tuple(b) for b in bars.collect() if b.window_end <= new[-1][5] - dt.timedelta(minutes=10)]
+    closed = [b for b in closed if b[0] not in last or b[1] > last[b[0]]]
+    series = Series(("symbol",), ("timestamp",), "price")
+    batch = add_all_features(spark.createDataFrame(stored + closed, BAR_SCHEMA), series).collect()
+    expected = {(r.symbol, r.window_start): r for r in batch if tuple(r)[:2] in {b[:2] for b in closed}}
+    assert got.keys() == expected.keys() and {k[0] for k in got} == {"aaa", "bbb"}
+    for key, row in got.items():
+        assert all(_close(row[c], expected[key][c]) for c in NON_LABEL_FEATURES), key

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 import tickwise
 from tickwise.functions.calendar import calendar_columns
 from tickwise.operators.indicators import Preset
-from tickwise.schemas import BAR_COLUMNS, CALENDAR_COLUMNS
+from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CALENDAR_COLUMNS
 from tickwise.streaming.incremental import FeatureState
 
 # Ship the package with the function instead of requiring it on every worker.
@@ -40,6 +40,13 @@ def _output_schema(preset: Preset, labelled: bool) -> StructType:
     return StructType(fields)
 
 
+def feature_schema(preset: Preset = Preset(), labelled: bool = False) -> StructType:
+    """Columns of the enriched bars."""
+    whole = (*CALENDAR_COLUMNS, *[n for n in preset.feature_names(labelled) if n.startswith("target_direction")])
+    more = [StructField(n, IntegerType() if n in whole else DoubleType()) for n in preset.feature_names(labelled)]
+    return StructType([*BAR_SCHEMA.fields, *more])
+
+
 def _nullable(v):
     return None if v is None or (isinstance(v, float) and v != v) else float(v)
 

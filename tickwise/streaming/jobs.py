@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tickwise.operators.indicators import Preset
 from tickwise.plans.frames import trade_messages_of
 from tickwise.plans.store import merge_bars
 from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, INTERVAL_MS, TRADE_FIELDS
-from tickwise.session import use_utc
+from tickwise.session import make_dir, use_utc
 from tickwise.sources.frames import normalize_trades
 from tickwise.sources.topics import (
     decode_trades,
@@ -35,7 +36,7 @@ from tickwise.sources.topics import (
     with_event_time,
 )
 from tickwise.sources.watchlist import keep_tracked
-from tickwise.streaming.features import stream_features
+from tickwise.streaming.features import feature_schema, stream_features
 
 TRADE_TABLE = "trade_envelopes.parquet"
 BAR_SCHEMA_WITH_BATCH = StructType(BAR_SCHEMA.fields + [StructField("batch_id", LongType())])
@@ -43,19 +44,26 @@ BAR_SCHEMA_WITH_BATCH = StructType(BAR_SCHEMA.fields + [StructField("batch_id",
 
 @dataclass(frozen=True)
 class TopicSource:
-    """Where the trade topic is read from: a folder of envelope files, or Kafka."""
+    """Where the trade topic is read from: a folder of envelope files, or Kafka.
+
+    With ``since``, only messages written to the topic after that moment are read.
+    """
 
     location: str
     fmt: str = "parquet"
     file_glob: str | None = TRADE_TABLE
     max_files_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    since: datetime | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         opts = dict(self.options)
         if self.max_files_per_trigger and self.fmt != "kafka":
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
-        return read_topic_stream(spark, self.location, self.fmt, opts, self.file_glob)
+        if self.since and self.fmt == "kafka":
+            opts["startingTimestamp"] = str(int(self.since.timestamp() * 1000))  # skips whole stretches of the topic
+        messages = read_topic_stream(spark, self.location, self.fmt, opts, self.file_glob)
+        return messages.where(F.col("timestamp") > F.lit(self.since)) if self.since else messages
 
 
 def _run(writer, available_now: bool = True, every: str | None = None):
@@ -71,6 +79,22 @@ def _run(writer, available_now: bool = True, every: str | None = None):
     return q
 
 
+def sink_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written to ``path`` so far; no rows of ``schema`` before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)  # no file there yet to take the schema from
+
+
+def table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table folder that another stream writes to, read as a stream; it may not exist yet."""
+    make_dir(spark, path)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def trade_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Decoded trades of the topic stream with event time as a timestamp."""
     use_utc(spark)
@@ -113,33 +137,34 @@ def closed_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], dela
     """Exchange-style candles of the trade stream, appended once their interval closes.
 
     Every message with a trade time advances the watermark; only complete trades
-    (symbol, price, quantity, time and id present) enter a candle, and re-sent copies
-    of a trade are dropped within the watermark before aggregation.
+    (symbol, price, quantity, time and id present) enter a candle. Of the copies of a trade
+    the one first in the topic counts, in whatever batches they arrive; copies carry the
+    trade's time, so they meet in one interval. The trades of open intervals are kept as state.
     """
+    length = f"{interval_ms // 1000} seconds"
     ok = (F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
           & F.col("trade_id").isNotNull())
     t = trades.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
-    t = t.withColumns({"_ok": ok, "_trade": F.when(ok, F.col("trade_id"))})
-    t = t.dropDuplicatesWithinWatermark(["symbol", "_trade"])
-    t = t.withColumn("_ms", F.when(F.col("_ok"), F.unix_millis("timestamp")))
-    order = F.when(F.col("_ok"), F.struct("_ms", "trade_id"))
-    price = F.when(F.col("_ok"), F.col("price"))
-    qty = F.when(F.col("_ok"), F.col("quantity"))
-    taker = F.col("_ok") & (F.col("is_buyer_maker") == F.lit(False))
-    g = t.groupBy("symbol", F.window("timestamp", f"{interval_ms // 1000} seconds").alias("w")).agg(
-        F.min_by(price, order).alias("open"),
-        F.max(price).alias("high"),
-        F.min(price).alias("low"),
-        F.max_by(price, order).alias("close"),
-        F.sum(qty).alias("volume"),
-        F.sum(price * qty).alias("quote_asset_volume"),
-        F.count(F.when(F.col("_ok"), F.lit(1))).alias("number_of_trades"),
+    t = t.withColumns({"_ok": ok, "_trade": F.when(ok, F.col("trade_id")), "_ms": F.unix_millis("timestamp")})
+    # Incomplete messages form a group of their own for each symbol. It goes by an aggregate
+    # flag, as a filter on the columns themselves would be moved below the watermark.
+    first = F.min_by(F.struct("price", "quantity", "is_buyer_maker", "_ms"), F.struct("partition", "offset"))
+    t = t.groupBy("symbol", "_trade", F.window("timestamp", length).alias("w")).agg(first.alias("_t"), F.max("_ok").alias("_ok"))
+    t = t.where("_ok").select("symbol", "_trade", "w", "_t.*")
+    order, taker = F.struct("_ms", "_trade"), F.col("is_buyer_maker") == F.lit(False)
+    g = t.groupBy("symbol", F.window("w", length).alias("w")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("quantity").alias("volume"),
+        F.sum(F.col("price") * F.col("quantity")).alias("quote_asset_volume"),
+        F.count("price").alias("number_of_trades"),
         F.coalesce(F.sum(F.when(taker, F.col("quantity"))), F.lit(0.0)).alias("taker_buy_base_asset_volume"),
         F.coalesce(F.sum(F.when(taker, F.col("price") * F.col("quantity"))), F.lit(0.0)).alias(
             "taker_buy_quote_asset_volume"),
-        F.max(F.col("_ok")).alias("_keyed"),
     )
-    return g.where(F.col("_keyed")).select(
+    return g.select(
         "symbol",
         F.unix_millis("w.start").alias("open_time"),
         *CANDLE_OUTPUT[2:7],
@@ -296,7 +321,8 @@ def publish_features(bars: DataFrame, paths: PipelinePaths, preset: Preset = Pre
     with ``console``, all its changed rows are printed as lines of JSON to the console view.
     ``also`` gets each micro-batch of features and its id.
     """
-    feats = stream_features(bars, preset, labelled, "update")
+    mode = "update" if console else "append"  # the console shows changed rows; a topic only grows
+    feats = stream_features(bars, preset, labelled, mode)
 
     def sink(batch: DataFrame, batch_id: int):
         batch.persist()
@@ -312,19 +338,32 @@ def publish_features(bars: DataFrame, paths: PipelinePaths, preset: Preset = Pre
             also(batch, batch_id)
         batch.unpersist()
 
-    w = feats.writeStream.outputMode("update").foreachBatch(sink).option(
+    w = feats.writeStream.outputMode(mode).foreachBatch(sink).option(
         "checkpointLocation", paths.checkpoint(query))
     return _run(w, available_now, every)
 
 
 def run_features(spark: SparkSession, bar_dir: str, paths: PipelinePaths, *args, **options):
     """Second query: the bar table as a stream, enriched and published as ``publish_features`` says."""
-    return publish_features(spark.readStream.schema(BAR_SCHEMA).parquet(bar_dir), paths, *args, **options)
+    return publish_features(table_stream(spark, bar_dir, BAR_SCHEMA), paths, *args, **options)
+
+
+def warm_up(spark: SparkSession, stored: DataFrame, paths: PipelinePaths, preset: Preset = Preset(), query: str = "features"):
+    """Prepare the state of a feature query that has not run yet with bars stored earlier.
+
+    The query takes in the stored bars, one for each symbol and start, without publishing
+    anything. Started again by ``run_features``, it goes on from there: a bar at or before its
+    symbol's last stored one is ignored, and symbols without stored bars start cold.
+    """
+    by_date = stored.select(*BAR_COLUMNS).withColumn("date", F.to_date("window_start"))
+    by_date.write.partitionBy("date").parquet(paths.bars)
+    feats = stream_features(table_stream(spark, paths.bars, BAR_SCHEMA), preset)
+    return _run(feats.writeStream.outputMode("append").format("noop").option("checkpointLocation", paths.checkpoint(query)))
 
 
 def candle_bars(spark: SparkSession, candle_dir: str) -> DataFrame:
     """The candle table as a stream of bars, with the close as the price."""
-    c = spark.readStream.schema(CANDLE_SCHEMA).parquet(candle_dir)
+    c = table_stream(spark, candle_dir, CANDLE_SCHEMA)
     opened = instant(F.col("open_time"))
     return c.select("symbol", opened.alias("window_start"), instant(F.col("close_time") + 1).alias("window_end"),
                     F.col("close").alias("price"), "volume", opened.alias("timestamp"))
@@ -355,9 +394,9 @@ def start_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePath
     return bars_query, features_query
 
 
-def read_features(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
+def read_features(spark: SparkSession, paths: PipelinePaths, preset: Preset = Preset(), labelled: bool = False) -> DataFrame:
     """Rows written to the features table, keeping the last write per (symbol, window_start)."""
-    f = spark.read.parquet(paths.features_table)
+    f = sink_rows(spark, paths.features_table, feature_schema(preset, labelled).add("batch", LongType()))
     cols = [c for c in f.columns if c not in ("symbol", "window_start", "batch")]
     latest = f.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return latest.select("symbol", "window_start", "_r.*").select(*[c for c in f.columns if c != "batch"])
@@ -384,12 +423,7 @@ def run_bar_store_upsert(spark: SparkSession, source: TopicSource, store_dir: st
 
 def upserted_table(spark: SparkSession, store: DataFrame, out_dir: str) -> DataFrame:
     """The current bar table: stored latest versions overlaid by every upserted batch."""
-    try:
-        updates = spark.read.parquet(f"{out_dir}/updates").drop("batch")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":  # only a missing folder means that no batch has come yet
-            raise
-        updates = spark.createDataFrame([], BAR_SCHEMA_WITH_BATCH)
+    updates = sink_rows(spark, f"{out_dir}/updates", BAR_SCHEMA_WITH_BATCH).drop("batch")
     latest_new = updates.groupBy("symbol", "window_start").agg(
         F.max_by(F.struct(*[c for c in BAR_COLUMNS if c not in ("symbol", "window_start")]), F.col("batch_id")).alias("_n")
     ).select("symbol", "window_start", "_n.*")

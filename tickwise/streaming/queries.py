@@ -7,15 +7,19 @@ available, and returns what the sinks hold.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.dedup import latest_bar_versions
 from tickwise.operators.indicators import Preset
 from tickwise.plans.models import fit_returns, model_inputs, training_examples
-from tickwise.schemas import BAR_COLUMNS, NON_LABEL_FEATURES, TRADE_SCHEMA
+from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, NON_LABEL_FEATURES, TRADE_SCHEMA
 from tickwise.session import new_work_dir, read_table, table_path, use_utc
-from tickwise.sources.topics import encode_records, folder_or_file
+from tickwise.sources.topics import encode_records, folder_or_file, raw_messages
 from tickwise.streaming.jobs import (
+    BAR_SCHEMA_WITH_BATCH,
     PipelinePaths,
     TopicSource,
     last_printed,
@@ -32,7 +36,9 @@ from tickwise.streaming.jobs import (
     run_stream_dedup,
     run_stream_quarantine,
     run_trade_source,
+    sink_rows,
     upserted_table,
+    warm_up,
 )
 
 
@@ -45,28 +51,28 @@ def trade_source_job(spark: SparkSession, root: str) -> DataFrame:
     """The trade topic read as a stream from its start; every message once, as text."""
     src, work = _start(spark, root, "trade_source")
     run_trade_source(spark, src, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return sink_rows(spark, f"{work}/out", raw_messages(src.read(spark)).schema)
 
 
 def stream_bars_job(spark: SparkSession, root: str, duration: str = "1 minute", delay: str = "10 minutes") -> DataFrame:
     """Closed per-symbol bars appended by the watermarked stream."""
     src, work = _start(spark, root, "stream_bars")
     run_stream_bars(spark, src, f"{work}/bars", f"{work}/checkpoint", duration, delay)
-    return spark.read.parquet(f"{work}/bars").select(*BAR_COLUMNS)
+    return sink_rows(spark, f"{work}/bars", BAR_SCHEMA).select(*BAR_COLUMNS)
 
 
 def stream_candles_job(spark: SparkSession, root: str) -> DataFrame:
     """Closed 4-hour candles appended by the watermarked stream."""
     src, work = _start(spark, root, "stream_candles")
     run_stream_candles(spark, src, f"{work}/candles", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/candles")
+    return sink_rows(spark, f"{work}/candles", CANDLE_SCHEMA)
 
 
 def stream_dedup_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Trades of the stream with re-sent copies dropped within the watermark."""
     src, work = _start(spark, root, "stream_dedup_trades")
     run_stream_dedup(spark, src, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(
+    return sink_rows(spark, f"{work}/out", TRADE_SCHEMA).select(
         "symbol", "trade_id", "price", "quantity", "timestamp", "is_buyer_maker")
 
 
@@ -74,10 +80,11 @@ def stream_trade_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Status of every streamed message, from the clean table and the quarantine folder."""
     src, work = _start(spark, root, "stream_trade_quarantine")
     run_stream_quarantine(spark, src, work, f"{work}/checkpoint")
-    clean = spark.read.parquet(f"{work}/clean").select(
+    places = "partition int, offset bigint"
+    clean = sink_rows(spark, f"{work}/clean", places).select(
         "partition", "offset", F.lit("valid").alias("status"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("string").alias("raw_value"))
-    bad = spark.read.parquet(f"{work}/quarantine").select(
+    bad = sink_rows(spark, f"{work}/quarantine", f"{places}, reason string, raw_value string").select(
         "partition", "offset", F.lit("quarantined").alias("status"), "reason", "raw_value")
     return clean.unionByName(bad)
 
@@ -86,7 +93,7 @@ def console_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Live one-minute bars printed in update mode; returns the last printed version of each."""
     src, work = _start(spark, root, "console_sink")
     run_console_bars(spark, src, f"{work}/log", f"{work}/checkpoint")
-    return last_printed(spark.read.parquet(f"{work}/log"))
+    return last_printed(sink_rows(spark, f"{work}/log", BAR_SCHEMA_WITH_BATCH))
 
 
 def stream_exchange_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +102,7 @@ def stream_exchange_trades_job(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "exchange_frames").schema
     frames = spark.readStream.schema(schema).parquet(folder_or_file(table_path(root, "exchange_frames")))
     run_publish_trades(frames, read_table(spark, root, "watchlist"), f"{work}/topic", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/topic").select(F.from_json("value", TRADE_SCHEMA).alias("t")).select("t.*")
+    return sink_rows(spark, f"{work}/topic", "value string").select(F.from_json("value", TRADE_SCHEMA).alias("t")).select("t.*")
 
 
 def _candle_features(spark: SparkSession, src: TopicSource, work: str, also=None):
@@ -129,7 +136,7 @@ def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
 
     _candle_features(spark, src, work, publish)
     schema = "symbol string, open_time bigint, timestamp timestamp, price double, predicted_pct_change_1 double"
-    return spark.read.parquet(f"{work}/predictions").select(F.from_json("value", schema).alias("p")).select("p.*")
+    return sink_rows(spark, f"{work}/predictions", "value string").select(F.from_json("value", schema).alias("p")).select("p.*")
 
 
 def _features(spark: SparkSession, root: str, name: str, labelled: bool, console: bool = False):
@@ -145,9 +152,22 @@ def stream_features_job(spark: SparkSession, root: str) -> DataFrame:
     return read_features(spark, _features(spark, root, "stream_features", False))
 
 
+def warm_start_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The feature job started at the topic's latest messages, its indicators warmed up from the stored bars.
+
+    The latest messages are those written to the topic after the last stored bar was. Stored
+    bars give no rows themselves.
+    """
+    src, work = _start(spark, root, "warm_start_features")
+    paths, stored = PipelinePaths(work), read_table(spark, root, "bar_store")
+    warm_up(spark, latest_bar_versions(stored), paths)
+    run_pipeline(spark, replace(src, since=stored.agg(F.max("written_at")).first()[0]), paths, console=False)
+    return read_features(spark, paths)
+
+
 def stream_labelled_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Closed bars held until the next bar closes, then emitted with their labels."""
-    return read_features(spark, _features(spark, root, "stream_labelled_features", True))
+    return read_features(spark, _features(spark, root, "stream_labelled_features", True), labelled=True)
 
 
 def stream_trades_to_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +184,7 @@ def feature_sink_job(spark: SparkSession, root: str) -> DataFrame:
     src, work = _start(spark, root, "feature_sink")
     paths = PipelinePaths(work)
     run_pipeline(spark, src, paths, console=False)
-    return spark.read.parquet(paths.features_topic).select("key", "value")
+    return sink_rows(spark, paths.features_topic, "key string, value string").select("key", "value")
 
 
 def stream_bar_store_upsert_job(spark: SparkSession, root: str) -> DataFrame:
