@@ -107,7 +107,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Documents follow each other by descending id, the last one by the first; the replacement
     is the next document's beginning. Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``. Null texts
-    count as empty, rows with equal ids follow in text order, a single row follows itself.
+    count as empty, rows with equal ids follow in the order of a hash of their text, a single row follows itself.
 
     The rows are sorted in ranges of ids, and each range is read once as a stream. Only the
     first and last text of a range are kept aside, to join the ranges end to end.
@@ -132,7 +132,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if before:
             yield _batch(id_type, [(before[0], *none, part, "last", before[1])], edge)
 
-    ordered = source.repartitionByRange(F.desc("doc_id"), "text").sortWithinPartitions(F.desc("doc_id"), "text")
+    # range borders are found from a sample of these keys, which reaches the driver: no whole texts
+    keys = [F.desc("doc_id"), F.xxhash64("text")]
+    ordered = source.repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     table = write_and_read(
         ordered.mapInArrow(walk, f"doc_id {kind}, {_SCHEMA}, part int, edge string, text string"), "fingerprints"
     )
