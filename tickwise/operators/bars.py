@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.schemas import INTERVAL_MS
@@ -41,6 +41,14 @@ def interval_label(interval_ms: int) -> str:
     return f"{interval_ms}ms"
 
 
+def complete_trades(trades: DataFrame, key: str = "symbol") -> DataFrame:
+    """The trades that candles count: those with key, price, quantity, time and id."""
+    return trades.where(
+        F.col(key).isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
+        & F.col("timestamp").isNotNull() & F.col("trade_id").isNotNull()
+    ).select(key, "trade_id", "price", "quantity", "timestamp", "is_buyer_maker", "partition", "offset")
+
+
 def first_copy_per_trade(trades: DataFrame, key: str = "symbol") -> DataFrame:
     """One row per (key, trade_id): the copy at the lowest (partition, offset)."""
     payload = [c for c in trades.columns if c not in (key, "trade_id")]
@@ -87,10 +95,7 @@ def ohlcv_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], key:
     close_time is the interval end minus 1 ms; taker-buy volumes sum the trades
     whose is_buyer_maker is false.
     """
-    complete = trades.where(
-        F.col(key).isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
-        & F.col("timestamp").isNotNull() & F.col("trade_id").isNotNull()
-    ).select(key, "trade_id", "price", "quantity", "timestamp", "is_buyer_maker", "partition", "offset")
+    complete = complete_trades(trades, key)
     unique = first_copy_per_trade(complete, key) if dedupe else complete
     open_time = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(interval_ms))
     return (
@@ -105,3 +110,35 @@ def ohlcv_candles(trades: DataFrame, interval_ms: int = INTERVAL_MS["4h"], key:
         )
         .select(key, *CANDLE_OUTPUT[1:])
     )
+
+
+def volume_bars(trades: DataFrame, size: int = 100, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Bars per symbol that close after a traded quantity of ``size`` instead of a set time.
+
+    A trade belongs to bar floor(S / size), where S is the quantity its symbol traded before
+    it, by (timestamp, trade_id). Trades are not split, so a large one can overfill its bar and
+    the next numbers are skipped. A bar not yet full gives no row. Quantities are rounded to 8
+    decimals and added exactly; those then not above 0, or above 1e12, are ignored.
+
+    The running sum has two levels, stretches of ``bucket_ms`` and trades within one, so a
+    busy symbol spreads over many tasks.
+    """
+    t = first_copy_per_trade(complete_trades(trades)).select(
+        "symbol", "timestamp", "trade_id", "price", F.col("quantity").try_cast("decimal(38,8)").alias("q"),
+        F.floor(F.col("timestamp") / F.lit(bucket_ms)).alias("_b"),
+    ).where("q > 0 AND q <= 1000000000000").withColumn("q", F.col("q").cast("decimal(21,8)"))
+    earlier = Window.partitionBy("symbol").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = t.groupBy("symbol", "_b").agg(F.sum("q").alias("_q"))
+    sums = sums.select("symbol", "_b", F.coalesce(F.sum("_q").over(earlier), F.lit(0)).cast("decimal(38,8)").alias("_before"))
+    inside = Window.partitionBy("symbol", "_b").orderBy("timestamp", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("_sum", F.sum("q").over(inside)).join(sums, ["symbol", "_b"])
+    t = t.withColumn("_after", (F.col("_before") + F.col("_sum")).cast("decimal(38,8)"))
+    t = t.withColumn("bar", F.expr(f"CAST(_after - q AS decimal(38,8)) div {size}"))
+    order = F.struct("timestamp", "trade_id")
+    bars = t.groupBy("symbol", "bar").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
+        F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.sum("q").cast("double").alias("volume"),
+        F.count(F.lit(1)).alias("number_of_trades"), F.max("_after").alias("_after"))
+    return bars.where(F.expr(f"_after div {size} > bar")).select(
+        "symbol", "bar", "start_time", "end_time", "open", "high", "low", "close", "volume", "number_of_trades")

@@ -182,6 +182,28 @@ def run_stream_candles(spark: SparkSession, source: TopicSource, candle_dir: str
     return _run(w, available_now)
 
 
+def silences(trades: DataFrame, silence_ms: int = 3_600_000, delay: str = "10 minutes") -> DataFrame:
+    """One alert for each time a symbol stops trading for ``silence_ms``, once the watermark has passed that.
+
+    A symbol's trades less than that apart form a session, which ends in a silence. Messages
+    without a symbol still advance the watermark, in a group of their own that gives no alert.
+    """
+    t = trades.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    # a microsecond less, so that a trade at the very end of a silence does not undo it
+    session = F.session_window("timestamp", f"{silence_ms * 1000 - 1} microseconds")
+    s = t.groupBy(F.lower("symbol").alias("symbol"), session).agg(
+        F.max("timestamp").alias("silent_from"), F.max(F.col("symbol").isNotNull()).alias("_keyed"))
+    alert = F.timestamp_micros(F.unix_micros("silent_from") + F.lit(silence_ms * 1000))
+    return s.where(F.col("_keyed")).select("symbol", "silent_from", alert.alias("alert_time"))
+
+
+def run_silence_alerts(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,
+                       silence_ms: int = 3_600_000, delay: str = "10 minutes", available_now: bool = True):
+    """Append an alert to ``out_dir`` when a symbol has stopped trading."""
+    w = silences(trade_stream(spark, source), silence_ms, delay).writeStream.format("parquet").outputMode("append")
+    return _run(w.option("path", out_dir).option("checkpointLocation", checkpoint), available_now)
+
+
 def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, checkpoint: str,
                      delay: str = "10 minutes", available_now: bool = True):
     """Append each trade's first copy to ``out_dir`` and drop the copies sent again later.

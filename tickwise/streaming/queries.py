@@ -31,6 +31,7 @@ from tickwise.streaming.jobs import (
     run_features,
     run_pipeline,
     run_publish_trades,
+    run_silence_alerts,
     run_stream_bars,
     run_stream_candles,
     run_stream_dedup,
@@ -68,6 +69,13 @@ def stream_candles_job(spark: SparkSession, root: str) -> DataFrame:
     return sink_rows(spark, f"{work}/candles", CANDLE_SCHEMA)
 
 
+def silent_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of symbols that stopped trading for an hour, one for each silence."""
+    src, work = _start(spark, root, "silent_symbols")
+    run_silence_alerts(spark, src, f"{work}/alerts", f"{work}/checkpoint")
+    return sink_rows(spark, f"{work}/alerts", "symbol string, silent_from timestamp, alert_time timestamp")
+
+
 def stream_dedup_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Trades of the stream with re-sent copies dropped within the watermark."""
     src, work = _start(spark, root, "stream_dedup_trades")
