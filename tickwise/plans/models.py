@@ -7,9 +7,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.backtest import walk_forward
 from tickwise.operators.dedup import most_complete_candles
 from tickwise.plans.candles import candle_features
 from tickwise.plans.common import candle_messages
@@ -103,3 +104,26 @@ def predict_returns_job(spark: SparkSession, root: str, topic_dir: str | None =
     messages = encode_records(scored.select("symbol", "timestamp", "price", F.col("predicted").alias("predicted_pct_change_1")))
     write_topic(messages, topic_dir, fmt)
     return spark.read.parquet(topic_dir) if fmt == "parquet" else messages
+
+
+def walk_forward_forecasts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each 4-hour candle's next price change as a model of what was known before would have forecast it.
+
+    After a first period of 30 days, every 7 days have a new model. Returns the forecasts
+    beside what really happened.
+    """
+    candles = most_complete_candles(candle_messages(spark, root).where(F.col("interval") == "4h"))
+    following = F.lead("timestamp").over(Window.partitionBy("symbol").orderBy("timestamp"))
+    features = candle_features(candles).withColumn("known", following + F.expr("INTERVAL 4 HOURS"))
+    table = new_work_dir(spark, "backtest_examples")
+    model_inputs(features, "symbol", "timestamp", "known", MODEL_LABEL).write.parquet(table)
+    forecasts = walk_forward(spark.read.parquet(table), MODEL_FEATURES, MODEL_LABEL)
+    return forecasts.select(
+        "fold", "symbol", "timestamp", "price", F.col(MODEL_LABEL).alias("actual_pct_change_1"),
+        F.col("predicted").alias("predicted_pct_change_1"))
+
+
+def weights_of(model: PipelineModel) -> list[float]:
+    """The regression's weights in the order of the model inputs, then its constant."""
+    regression = model.stages[-1]
+    return [*regression.coefficients.toArray().tolist(), float(regression.intercept)]

@@ -7,15 +7,18 @@ available, and returns what the sinks hold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.backtest import linear_prediction
 from tickwise.operators.dedup import latest_bar_versions
 from tickwise.operators.indicators import Preset
-from tickwise.plans.models import fit_returns, model_inputs, training_examples
-from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, NON_LABEL_FEATURES, TRADE_SCHEMA
+from tickwise.plans.models import fit_returns, model_inputs, training_examples, weights_of
+from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, CANDLE_SCHEMA, MODEL_FEATURES, NON_LABEL_FEATURES, TRADE_SCHEMA
 from tickwise.session import new_work_dir, read_table, table_path, use_utc
 from tickwise.sources.topics import encode_records, folder_or_file, raw_messages
 from tickwise.streaming.jobs import (
@@ -127,19 +130,27 @@ def stream_candle_features_job(spark: SparkSession, root: str) -> DataFrame:
     return found.select("symbol", opened, "timestamp", "price", "volume", *NON_LABEL_FEATURES)
 
 
-def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Trade stream to closed candles, features and a predicted change of price for each candle.
+def kept_weights(spark: SparkSession, path: str, train: Callable[[], PipelineModel]) -> list[float]:
+    """The weights of the model stored at ``path``; trains and stores it if there is none yet."""
+    schema = "weights array<double>"
+    if sink_rows(spark, path, schema).isEmpty():
+        spark.createDataFrame([(weights_of(train()),)], schema).write.mode("append").parquet(path)
+    return sink_rows(spark, path, schema).first()["weights"]
+
 
-    The model is trained once, before the stream starts. Candles that lack a model input get
-    no prediction. Returns the rows of the predictions topic.
+def run_predictions(spark: SparkSession, src: TopicSource, work: str, train: Callable[[], PipelineModel]) -> DataFrame:
+    """Publish a predicted change of price for each candle the trade stream closes; returns the topic's rows.
+
+    The model is kept in ``work`` beside the checkpoints, so a restart goes on with the same one.
+    Candles that lack a model input get no prediction.
     """
-    src, work = _start(spark, root, "stream_predictions")
-    model = fit_returns(training_examples(spark, root))
+    weights = F.lit(kept_weights(spark, f"{work}/model", train))
 
     def publish(features: DataFrame, batch_id: int):
         opened = F.unix_millis("window_start").alias("open_time")
-        scored = model.transform(model_inputs(features, "symbol", opened, "timestamp"))
-        rows = scored.select("symbol", "open_time", "timestamp", "price", F.col("predicted").alias("predicted_pct_change_1"))
+        rows = model_inputs(features, "symbol", opened, "timestamp").select(
+            "symbol", "open_time", "timestamp", "price",
+            linear_prediction(weights, MODEL_FEATURES).alias("predicted_pct_change_1"))
         encode_records(rows).write.mode("overwrite").parquet(f"{work}/predictions/batch={batch_id}")
 
     _candle_features(spark, src, work, publish)
@@ -147,6 +158,15 @@ def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     return sink_rows(spark, f"{work}/predictions", "value string").select(F.from_json("value", schema).alias("p")).select("p.*")
 
 
+def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trade stream to closed candles, features and a predicted change of price for each candle.
+
+    The model is trained once, before the stream starts.
+    """
+    src, work = _start(spark, root, "stream_predictions")
+    return run_predictions(spark, src, work, lambda: fit_returns(training_examples(spark, root)))
+
+
 def _features(spark: SparkSession, root: str, name: str, labelled: bool, console: bool = False):
     src, work = _start(spark, root, name)
     paths = PipelinePaths(work)
