@@ -11,11 +11,18 @@ from tickwise.operators.bars import volume_bars
 from tickwise.operators.correlation import candle_changes, symbol_correlations
 from tickwise.operators.dedup import most_complete_candles
 from tickwise.operators.lateness import corrected_bars
+from tickwise.operators.patterns import repeated_patterns
 from tickwise.plans.candles import continuous_candle_features_job
 from tickwise.plans.common import bars, candle_messages, trade_messages
 from tickwise.session import new_work_dir, shared_dir
 
 
+def four_hour_history(spark: SparkSession, root: str) -> DataFrame:
+    """The candle topic's deduplicated 4-hour candles per lower-cased symbol."""
+    history = candle_messages(spark, root).where(F.col("interval") == "4h")
+    return most_complete_candles(history, F.lower("symbol"))
+
+
 def triple_barrier_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars labelled by what comes first within four hours: 1 % up, 1 % down, or neither."""
     return triple_barrier_labels(bars(spark, root, "1 minute"))
@@ -41,8 +48,12 @@ def volume_bars_job(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_correlations_job(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of 4-hour price changes for every pair of symbols in the candle history."""
-    history = candle_messages(spark, root).where(F.col("interval") == "4h")
-    return symbol_correlations(candle_changes(most_complete_candles(history, F.lower("symbol"))))
+    return symbol_correlations(candle_changes(four_hour_history(spark, root)))
+
+
+def repeated_price_patterns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every four-day stretch of a symbol's candles beside the earlier one most like it, and what the price did next."""
+    return repeated_patterns(four_hour_history(spark, root))
 
 
 def late_bar_corrections_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
