@@ -12,6 +12,7 @@ from tickwise.operators.correlation import candle_changes, symbol_correlations
 from tickwise.operators.dedup import most_complete_candles
 from tickwise.operators.lateness import corrected_bars
 from tickwise.operators.patterns import repeated_patterns
+from tickwise.operators.regimes import volatility_regimes
 from tickwise.plans.candles import continuous_candle_features_job
 from tickwise.plans.common import bars, candle_messages, trade_messages
 from tickwise.session import new_work_dir, shared_dir
@@ -56,6 +57,11 @@ def repeated_price_patterns_job(spark: SparkSession, root: str) -> DataFrame:
     return repeated_patterns(four_hour_history(spark, root))
 
 
+def volatility_regimes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's one-minute bars in calm and wild stretches of an hour or more of trading."""
+    return volatility_regimes(bars(spark, root, "1 minute"))
+
+
 def late_bar_corrections_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One-minute bars that closed before all their trades had arrived, corrected and written as a table."""
     out_dir = out_dir or new_work_dir(spark, "late_bar_corrections")

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickwise.functions.calendar import instant
 from tickwise.operators.bars import CANDLE_OUTPUT, interval_label, time_bars
@@ -37,6 +37,7 @@ from tickwise.sources.topics import (
 )
 from tickwise.sources.watchlist import keep_tracked
 from tickwise.streaming.features import feature_schema, stream_features
+from tickwise.streaming.outcomes import forecast_outcomes
 
 TRADE_TABLE = "trade_envelopes.parquet"
 BAR_SCHEMA_WITH_BATCH = StructType(BAR_SCHEMA.fields + [StructField("batch_id", LongType())])
@@ -391,6 +392,20 @@ def candle_bars(spark: SparkSession, candle_dir: str) -> DataFrame:
                     F.col("close").alias("price"), "volume", opened.alias("timestamp"))
 
 
+def decode_forecasts(messages: DataFrame) -> DataFrame:
+    """The forecasts in the messages of the prediction topic."""
+    schema = "symbol string, open_time bigint, timestamp timestamp, price double, predicted_pct_change_1 double"
+    return messages.select(F.from_json(F.col("value").cast("string"), schema).alias("p")).select("p.*")
+
+
+def run_forecast_outcomes(spark: SparkSession, topic_dir: str, candle_dir: str, out_dir: str, checkpoint: str,
+                          available_now: bool = True, every: str | None = None):
+    """Append each published forecast to ``out_dir`` with its outcome, once its symbol's next candle has closed."""
+    forecasts = decode_forecasts(table_stream(spark, topic_dir, StructType([StructField("value", StringType())])))
+    w = forecast_outcomes(forecasts, table_stream(spark, candle_dir, CANDLE_SCHEMA)).writeStream.format("parquet")
+    return _run(w.outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint), available_now, every)
+
+
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: PipelinePaths, duration: str = "1 minute",
                  delay: str = "10 minutes", preset: Preset = Preset(), labelled: bool = False,
                  console: bool = True):

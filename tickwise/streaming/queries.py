@@ -30,8 +30,10 @@ from tickwise.streaming.jobs import (
     run_bar_store_upsert,
     run_console_bars,
     candle_bars,
+    decode_forecasts,
     publish_features,
     run_features,
+    run_forecast_outcomes,
     run_pipeline,
     run_publish_trades,
     run_silence_alerts,
@@ -44,6 +46,7 @@ from tickwise.streaming.jobs import (
     upserted_table,
     warm_up,
 )
+from tickwise.streaming.outcomes import OUTCOME_SCHEMA
 
 
 def _start(spark: SparkSession, root: str, name: str):
@@ -154,8 +157,7 @@ def run_predictions(spark: SparkSession, src: TopicSource, work: str, train: Cal
         encode_records(rows).write.mode("overwrite").parquet(f"{work}/predictions/batch={batch_id}")
 
     _candle_features(spark, src, work, publish)
-    schema = "symbol string, open_time bigint, timestamp timestamp, price double, predicted_pct_change_1 double"
-    return sink_rows(spark, f"{work}/predictions", "value string").select(F.from_json("value", schema).alias("p")).select("p.*")
+    return decode_forecasts(sink_rows(spark, f"{work}/predictions", "value string"))
 
 
 def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -167,6 +169,14 @@ def stream_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     return run_predictions(spark, src, work, lambda: fit_returns(training_examples(spark, root)))
 
 
+def stream_forecast_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The live forecasts, each set against the change of price its symbol's next candle really brought."""
+    src, work = _start(spark, root, "stream_forecast_outcomes")
+    run_predictions(spark, src, work, lambda: fit_returns(training_examples(spark, root)))
+    run_forecast_outcomes(spark, f"{work}/predictions", f"{work}/candles", f"{work}/outcomes", f"{work}/checkpoints/outcomes")
+    return sink_rows(spark, f"{work}/outcomes", OUTCOME_SCHEMA)
+
+
 def _features(spark: SparkSession, root: str, name: str, labelled: bool, console: bool = False):
     src, work = _start(spark, root, name)
     paths = PipelinePaths(work)
