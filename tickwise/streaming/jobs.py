@@ -210,9 +210,10 @@ def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, che
     """Append each trade's first copy to ``out_dir`` and drop the copies sent again later.
 
     The first copy is the earliest in the topic, also among copies that arrive together.
-    Which trades were seen is kept beside the checkpoint until they lie twice ``delay``
-    behind the latest trade, so it stays as small as that stretch of the stream. Messages
-    without a trade time are placed by the time they were written to the topic.
+    A batch is compared with the trades that earlier ones appended, as far as these lie within
+    twice ``delay`` of the latest trade. Beside the checkpoint is only a list of the batches that
+    reach into that stretch, so no trade is written twice. Messages without a trade time are
+    placed by the time they were written to the topic.
     """
     use_utc(spark)
     event = F.coalesce(instant(F.col("timestamp")), F.col("message_time"))
@@ -222,16 +223,22 @@ def run_stream_dedup(spark: SparkSession, source: TopicSource, out_dir: str, che
     def sink(batch: DataFrame, batch_id: int):
         session = batch.sparkSession
         new, written = earliest_trade_copies(batch, "event_time"), f"{out_dir}/batch={batch_id}"
-        if batch_id:
-            # the two folders take turns, so a batch that is replayed finds what it found before
-            seen = session.read.parquet(f"{checkpoint}/seen/{(batch_id - 1) % 2}")
-            new = new.join(seen, trade, "left_anti")
+
+        def recent(time: str, batches: list) -> str:
+            return f"{time} >= timestamp_micros({max(b.newest for b in batches)}) - INTERVAL {delay} * 2"
+
+        # the two lists take turns, so a batch that is replayed finds what it found before
+        held = session.read.parquet(f"{checkpoint}/held/{(batch_id - 1) % 2}").collect() if batch_id else []
+        if held:
+            seen = session.read.parquet(*[f"{out_dir}/batch={b.batch}" for b in held]).where(recent("event_time", held))
+            new = new.join(seen.select(*trade), trade, "left_anti")
         new.drop("partition", "offset").write.mode("overwrite").parquet(written)
-        now = session.read.parquet(written).select(*trade, "event_time")
-        now = now.union(seen) if batch_id else now
-        oldest = now.agg((F.max("event_time") - F.expr(f"INTERVAL {delay}") * 2).alias("oldest"))  # one row
-        kept = now.crossJoin(F.broadcast(oldest)).where("event_time >= oldest").drop("oldest")
-        kept.write.mode("overwrite").parquet(f"{checkpoint}/seen/{batch_id % 2}")
+        newest = session.read.parquet(written).agg(F.max(F.unix_micros("event_time")).alias("newest"))
+        held += newest.where("newest is not null").select(F.lit(batch_id).cast("long").alias("batch"), "newest").collect()
+        listed = session.createDataFrame(held, "batch long, newest long")
+        if held:
+            listed = listed.where(recent("timestamp_micros(newest)", held))
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{checkpoint}/held/{batch_id % 2}")
 
     return _run(decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
 
