@@ -1,6 +1,7 @@
 """Operators on texts against brute force, on small invented rows with odd ones among them."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -123,7 +124,10 @@ def test_language_model_counts_and_gains(frame, rows):
     for i, own in tokens.items():
         assert found[i]["held_out"] == (i not in learned)
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own), sum(w in counts for w in own))
-        assert found[i]["train_tokens"] == sum(counts.values())
+        total = sum(counts.values())
+        assert found[i]["train_tokens"] == total
+        base = sum(math.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own)
+        assert math.isclose(found[i]["base_score"], base, rel_tol=1e-9)
     held = [r for r in found.values() if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
