@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from tickwise.llm import bpe, chunks, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
@@ -295,3 +296,13 @@ def test_a_text_scores_the_same_alone_and_beside_others():
     together = lexicon.score(pa.array(texts)).tolist()
     assert together == [lexicon.score(pa.array([t]))[0] for t in texts]
     assert together[4] == together[5] < together[0] and together[6] == together[7]
+
+
+def test_suffixes_are_sorted_within_their_groups():
+    rng = np.random.default_rng(3)
+    text = np.frombuffer(b"ab" * 60 + bytes(rng.integers(97, 99, 400).tolist()) + b"ab" * 60, np.uint8)
+    places, groups = rng.integers(0, len(text) - 50, 500), rng.integers(0, 3, 500)
+    order, new = passages.suffix_order(text, places, groups)
+    found = [(int(groups[i]), text[places[i] : places[i] + 50].tobytes()) for i in order]
+    assert found == sorted(found) and sorted(order.tolist()) == list(range(500))
+    assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(500)]

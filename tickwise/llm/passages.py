@@ -7,9 +7,8 @@ form a segment. In three steps, over chunks of documents and buckets of anchors:
 1. Chunks name their distinct anchors, and learn which of them occur elsewhere too, and which
    have very many segments.
 2. They send the segments around those, each distinct one once. Where an anchor has several,
-   all suffixes that begin in them are sorted: prefix hashes and a binary search find how far two
-   suffixes agree, so a comparison takes logarithmic time, and suffixes that seem equal are
-   compared byte by byte. Equal neighbours in that order yield the smallest id of each string.
+   all suffixes that begin in them are sorted, a few bytes at a time. Equal neighbours in that
+   order yield the smallest id of each string.
    An anchor with very many segments would fill its bucket, so their strings are sent one by
    one, to buckets that a hash of the whole string names.
 3. Chunks remove what a smaller document begins.
@@ -91,64 +90,32 @@ def _segments(text: np.ndarray, ends: np.ndarray):
     return starts[kept], stops[kept], chosen ^ (chosen >> np.uint64(31)) ^ (chosen << np.uint64(33))
 
 
-class SuffixOrder:
-    """Sorts suffixes of a byte string by their first ``LENGTH`` bytes."""
-
-    def __init__(self, text: np.ndarray):
-        n = len(text)
-        powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]), dtype=np.uint64)
-        self.text = text
-        self.hashes = np.concatenate([[np.uint64(0)], np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers[:n], dtype=np.uint64)])
-        self.level = powers[::-1]  # brings hashes of strings at different places to a common power
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``LENGTH``."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH, np.int64)
-        hashes, level = self.hashes, self.level
-        start_a, start_b, level_a, level_b = hashes[a], hashes[b], level[a], level[b]
-        for _ in range(LENGTH.bit_length()):
-            middle = (low + high + 1) >> 1
-            same = (hashes[a + middle] - start_a) * level_a == (hashes[b + middle] - start_b) * level_b
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
-
-    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Whether suffix ``a`` comes before suffix ``b``; equal ones where ``or_equal`` is set."""
-        n = self.common(a, b)
-        differ = n < LENGTH
-        n = np.minimum(n, LENGTH - 1)
-        return np.where(differ, self.text[a + n] < self.text[b + n], or_equal)
-
-    def sort(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Order of ``places`` that sorts each of the consecutive groups of ``sizes``.
-
-        A bottom-up mergesort of all groups at once: in every round each suffix finds its rank
-        in the neighbouring run by binary search.
-        """
-        order = np.arange(len(places))
-        begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        group = np.repeat(sizes, sizes)
-        run = 1
-        while run < sizes.max(initial=0):
-            active = np.flatnonzero(group > run)
-            start, size = begin[active], group[active]
-            at = active - start
-            left = (at // run) % 2 == 0
-            other = (at // run + np.where(left, 1, -1)) * run
-            low = np.minimum(other, size)
-            high = np.minimum(other + run, size)
-            own, first = places[order[active]], low.copy()
-            while len(open_ := np.flatnonzero(low < high)):
-                middle = (low[open_] + high[open_]) >> 1
-                rival = places[order[start[open_] + middle]]
-                less = self.before(rival, own[open_], ~left[open_])
-                low[open_] = np.where(less, middle + 1, low[open_])
-                high[open_] = np.where(less, high[open_], middle)
-            goal = start + at // (2 * run) * 2 * run + at % run + low - first
-            merged = order.copy()
-            merged[goal] = order[active]
-            order, run = merged, 2 * run
-        return order
+def suffix_order(text: np.ndarray, places: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes at ``places`` by their first ``LENGTH`` bytes within each of the ``groups``.
+
+    Returns their order, and which of them begin a run of equal ones. Each round compares the
+    next few bytes of those that are still equal to a neighbour, next to the number of their run,
+    as one integer.
+    """
+    width = (64 - int(max(len(places), groups.max(initial=0) + 1)).bit_length()) // 8
+    words = np.zeros(len(text), np.uint64)
+    for i in range(width):
+        words[: len(text) - i] |= text[i:].astype(np.uint64) << np.uint64(8 * (width - 1 - i))
+    order = np.argsort(groups)
+    new = np.diff(groups[order], prepend=-1) != 0
+    for depth in range(0, LENGTH, width):
+        alone = new & np.append(new[1:], True)
+        open_ = np.flatnonzero(~alone)
+        if not len(open_):
+            break
+        run, mine = np.cumsum(new[open_]), order[open_]
+        # the last word starts early, so that it ends with the string
+        keys = run.astype(np.uint64) << np.uint64(8 * width) | words[places[mine] + min(depth, LENGTH - width)]
+        by_key = np.argsort(keys)
+        order[open_] = mine[by_key]
+        keys = keys[by_key]
+        new[open_[1:]] = keys[1:] != keys[:-1]
+    return order, new
 
 
 def smallest_ids(parts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
@@ -179,30 +146,12 @@ def smallest_ids(parts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, dict[
     places = begins[owner] + string
     # equal strings have their anchor at the same distance
     group = np.unique(anchors[owner], return_inverse=True)[1] * LENGTH + offsets[owner] - string
-    by_group = np.argsort(group, kind="stable")
-    bounds = np.flatnonzero(np.diff(group[by_group], prepend=-1))
-    sorted_ = SuffixOrder(text)
-    order = by_group[sorted_.sort(places[by_group], np.diff(np.append(bounds, len(by_group))))]
+    order, new = suffix_order(text, places, group)
     found = np.empty(len(places), np.int64)
     if len(order):
-        a, b = order[:-1], order[1:]
-        same = np.concatenate([[False], (group[a] == group[b]) & (sorted_.common(places[a], places[b]) == LENGTH)])
-        check = np.flatnonzero(same)
-        windows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)
-        for i in range(0, len(check), 1 << 17):
-            part = check[i : i + (1 << 17)]
-            if (windows[places[order[part]]] != windows[places[order[part - 1]]]).any():
-                break  # different strings with one hash
-        else:
-            starts = np.flatnonzero(~same)
-            low = np.minimum.reduceat(least[owner[order]], starts)
-            found[order] = np.repeat(low, np.diff(np.append(starts, len(order))))
-            return least[codes], _by_part(codes, chosen, counts, found)
-        exact: dict[bytes, int] = {}
-        strings = [windows[p].tobytes() for p in places]
-        for s, i in zip(strings, least[owner].tolist()):
-            exact[s] = min(i, exact.get(s, _LAST))
-        found[:] = [exact[s] for s in strings]
+        starts = np.flatnonzero(new)
+        low = np.minimum.reduceat(least[owner[order]], starts)
+        found[order] = np.repeat(low, np.diff(np.append(starts, len(order))))
     return least[codes], _by_part(codes, chosen, counts, found)
 
 
