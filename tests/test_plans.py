@@ -43,3 +43,9 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_candles_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = _plan(trades.ohlcv_candles_job(spark, sf001))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 4
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    plan = _plan(trades.bars_1m_job(spark, sf001))
+    physical = plan[plan.rindex("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
+    assert physical.count("from_json(") == 1

@@ -345,3 +345,13 @@ def test_a_warm_start_goes_on_from_the_stored_bars(spark):
     assert got.keys() == expected.keys() and {k[0] for k in got} == {"aaa", "bbb"}
     for key, row in got.items():
         assert all(_close(row[c], expected[key][c]) for c in NON_LABEL_FEATURES), key
+
+
+def test_quarantine_keeps_no_copy_of_the_messages(spark, sf001, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from tickwise.streaming.queries import stream_trade_quarantine_job
+
+    held = []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *_: held.append(df) or df)
+    assert stream_trade_quarantine_job(spark, sf001).count() > 0 and not held

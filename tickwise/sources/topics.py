@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.calendar import instant
-from tickwise.functions.json import finite, is_json_object, parse_object, strict_string, utf8, with_variant_strings
+from tickwise.functions.json import finite, is_json_object, strict_string, utf8, with_parsed_object, with_variant_strings
 from tickwise.schemas import CANDLE_FIELDS, CANDLE_SCHEMA, ENVELOPE_SCHEMA, TRADE_FIELDS, TRADE_SCHEMA
 
 _DOUBLE_TRADE_FIELDS = {"price", "quantity"}
@@ -38,13 +38,13 @@ def decode_trades(envelopes: DataFrame) -> DataFrame:
     null or wrong-typed field (a quoted number, or a number where text belongs) is null.
     """
     value_text = utf8(F.col("value"))
-    parsed = parse_object(value_text, with_variant_strings(TRADE_SCHEMA))
-    return envelopes.select(
+    parsed = with_parsed_object(envelopes, "_trade", value_text, with_variant_strings(TRADE_SCHEMA))
+    return parsed.select(
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("message_time"),
         utf8(F.col("key")).alias("key"),
-        *_decoded_fields(parsed, TRADE_FIELDS, _DOUBLE_TRADE_FIELDS, _STRING_TRADE_FIELDS),
+        *_decoded_fields(F.col("_trade"), TRADE_FIELDS, _DOUBLE_TRADE_FIELDS, _STRING_TRADE_FIELDS),
         value_text.alias("value_text"),
     )
 
@@ -68,12 +68,12 @@ def decode_candles(envelopes: DataFrame) -> DataFrame:
     Numbers must be JSON numbers and text must be JSON strings; missing, wrong-typed or
     malformed gives null.
     """
-    parsed = parse_object(utf8(F.col("value")), with_variant_strings(CANDLE_SCHEMA))
-    return envelopes.select(
+    parsed = with_parsed_object(envelopes, "_candle", utf8(F.col("value")), with_variant_strings(CANDLE_SCHEMA))
+    return parsed.select(
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("message_time"),
-        *_decoded_fields(parsed, CANDLE_FIELDS, _DOUBLE_CANDLE_FIELDS, _STRING_CANDLE_FIELDS),
+        *_decoded_fields(F.col("_candle"), CANDLE_FIELDS, _DOUBLE_CANDLE_FIELDS, _STRING_CANDLE_FIELDS),
     )
 
 
@@ -84,11 +84,12 @@ def message_status(decoded: DataFrame) -> DataFrame:
     'missing_fields' when any trade field is null, else null; status is 'valid'
     or 'quarantined'; raw_value keeps the text of quarantined messages only.
     """
-    complete = is_json_object(F.col("value_text"))
-    any_null = F.lit(False)
+    filled = F.lit(True)
     for name in TRADE_FIELDS:
-        any_null = any_null | F.col(name).isNull()
-    reason = F.when(~complete, F.lit("unparseable")).when(any_null, F.lit("missing_fields"))
+        filled = filled & F.col(name).isNotNull()
+    # only a complete object gives all fields, so the text of a valid trade is not parsed again
+    reason = F.when(filled, F.lit(None).cast("string")).when(
+        is_json_object(F.col("value_text")), F.lit("missing_fields")).otherwise(F.lit("unparseable"))
     return decoded.withColumn("reason", reason).withColumns(
         {
             "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")),

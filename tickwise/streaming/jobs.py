@@ -270,19 +270,18 @@ def run_stream_quarantine(spark: SparkSession, source: TopicSource, out_dir: str
     """Valid trades to ``out_dir/clean``, the rest with a reason to ``out_dir/quarantine``.
 
     Each micro-batch overwrites its own ``batch=<id>`` folder, so a batch replayed
-    after a failure neither loses nor repeats messages.
+    after a failure neither loses nor repeats messages. The messages are read once for each
+    table: kept for both, their decoded text would be many times larger than the topic.
     """
     use_utc(spark)
     judged = message_status(decode_trades(source.read(spark)))
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.persist()
         batch.where(F.col("status") == "valid").select("partition", "offset", "key", *TRADE_FIELDS).write.mode(
             "overwrite").parquet(f"{out_dir}/clean/batch={batch_id}")
         batch.where(F.col("status") == "quarantined").select(
             "partition", "offset", "message_time", "reason", "raw_value").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch={batch_id}")
-        batch.unpersist()
 
     w = judged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
