@@ -347,6 +347,17 @@ def test_a_warm_start_goes_on_from_the_stored_bars(spark):
         assert all(_close(row[c], expected[key][c]) for c in NON_LABEL_FEATURES), key
 
 
+def test_published_text_is_compressed(spark):
+    work = new_work_dir(spark, "test-published-text")
+    paths = PipelinePaths(f"{work}/pipe")
+    spark.createDataFrame(_bar_rows(random.Random(5)), BAR_SCHEMA).write.parquet(f"{work}/bars")
+    run_features(spark, f"{work}/bars", paths, console=True)
+    printed = spark.read.json(paths.console)
+    assert printed.count() == read_features(spark, paths).count() == 360
+    assert all(f.endswith(".json.gz") for f in printed.inputFiles())
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(paths.features_topic).inputFiles())
+
+
 def test_quarantine_keeps_no_copy_of_the_messages(spark, sf001, monkeypatch):
     from pyspark.sql.classic.dataframe import DataFrame
 

@@ -347,25 +347,26 @@ def publish_features(bars: DataFrame, paths: PipelinePaths, preset: Preset = Pre
 
     Every micro-batch is written as keyed JSON to the features topic, as rows to the
     features table (each batch to its own folder, so a replay is idempotent) and,
-    with ``console``, all its changed rows are printed as lines of JSON to the console view.
+    with ``console``, all its changed rows are printed as lines of JSON to the console view. All
+    three are compressed: the text of a row is many times longer than its numbers.
     ``also`` gets each micro-batch of features and its id.
     """
     mode = "update" if console else "append"  # the console shows changed rows; a topic only grows
     feats = stream_features(bars, preset, labelled, mode)
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.persist()
+        table = f"{paths.features_table}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(table, compression="zstd")
+        batch = batch.sparkSession.read.schema(batch.schema).parquet(table)  # the state is gone through only once
         if console:
-            batch.write.mode("overwrite").json(f"{paths.console}/batch={batch_id}")
+            batch.write.mode("overwrite").json(f"{paths.console}/batch={batch_id}", compression="gzip")
         msgs = encode_records(batch)
         if fmt == "kafka":
             msgs.write.format("kafka").options(**(sink_options or {})).option("topic", paths.features_topic).save()
         else:
-            msgs.write.mode("overwrite").parquet(f"{paths.features_topic}/batch={batch_id}")
-        batch.write.mode("overwrite").parquet(f"{paths.features_table}/batch={batch_id}")
+            msgs.write.mode("overwrite").parquet(f"{paths.features_topic}/batch={batch_id}", compression="zstd")
         if also:
             also(batch, batch_id)
-        batch.unpersist()
 
     w = feats.writeStream.outputMode(mode).foreachBatch(sink).option(
         "checkpointLocation", paths.checkpoint(query))
@@ -441,7 +442,10 @@ def read_features(spark: SparkSession, paths: PipelinePaths, preset: Preset = Pr
     """Rows written to the features table, keeping the last write per (symbol, window_start)."""
     f = sink_rows(spark, paths.features_table, feature_schema(preset, labelled).add("batch", LongType()))
     cols = [c for c in f.columns if c not in ("symbol", "window_start", "batch")]
-    latest = f.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    by_bar = f.groupBy("symbol", "window_start")
+    if by_bar.count().where("count > 1").isEmpty():
+        return f.drop("batch")  # the rule; whole rows are regrouped only where a bar was written twice
+    latest = by_bar.agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return latest.select("symbol", "window_start", "_r.*").select(*[c for c in f.columns if c != "batch"])
 
 
