@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,13 @@ def test_preset_over_gives_the_same_for_any_block_length(spark, long_frame):
         for key in got:
             for c in SMALL.feature_names():
                 assert _close(got[key][c], expected[key][c]), (block, key, c)
+
+
+def test_tasks_grow_with_the_rows(spark, capsys):
+    q = min_rows_per_block(SMALL)
+    minute = F.timestamp_seconds(F.col("id") * 60)
+    series = spark.range(20 * q).select(F.lit("a").alias("symbol"), minute.alias("timestamp"), F.col("id").cast("double").alias("price"))
+    preset_over(series, preset=SMALL, rows_per_block=q).explain()
+    plan = capsys.readouterr().out
+    for part in ("_tb", "_q", "_t"):
+        assert re.search(rf"hashpartitioning\(symbol#\d+, {part}#\d+L?, 21\), REPARTITION_BY_NUM", plan)

@@ -56,7 +56,12 @@ def lookback_rows(preset: Preset) -> int:
                max(preset.momentum) + 1, preset.macd_signal) - 1
 
 
-def with_row_index(df: DataFrame, keys, order, bucket: str = "1 day") -> DataFrame:
+def _spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt over ``tasks`` partitions by its keys; left to Spark without a number."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def with_row_index(df: DataFrame, keys, order, bucket: str = "1 day", tasks: int | None = None) -> DataFrame:
     """Add ``_i``, the 1-based position of each row in its key's order.
 
     ``order`` starts with the time column; further columns break ties.
@@ -74,7 +79,7 @@ def with_row_index(df: DataFrame, keys, order, bucket: str = "1 day") -> DataFra
         F.lit(0),
     )
     offsets = counts.select(*keys, "_tb", before.alias("_before"))
-    numbered = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_tb").orderBy(*order)))
+    numbered = _spread(d, tasks, *keys, "_tb").withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_tb").orderBy(*order)))
     out = numbered.join(offsets, [*keys, "_tb"])
     return out.withColumn("_i", (F.col("_before") + F.col("_rn")).cast("long")).drop("_tb", "_rn", "_before")
 
@@ -126,7 +131,7 @@ def _ema_block_columns(n: int, keys, value: str):
     return ids, parts, carries, local, final
 
 
-def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int) -> DataFrame:
+def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int, tasks: int | None = None) -> DataFrame:
     """``ema_{n}`` per period over (key, row block) partitions; needs ``_i``."""
     keys = list(keys)
     x = F.col(value)
@@ -135,6 +140,7 @@ def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int)
         "_q": F.floor((i - 1) / F.lit(rows_per_block)),
         "_u": (i - 1) - F.floor((i - 1) / F.lit(rows_per_block)) * F.lit(rows_per_block),
     })
+    d = _spread(d, tasks, *keys, "_q")
     in_q = Window.partitionBy(*keys, "_q").orderBy("_i")
     cum = in_q.rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumns({
@@ -188,11 +194,13 @@ def add_ema_long(df: DataFrame, periods, keys, value: str, rows_per_block: int)
 
 
 def add_all_features_long(df: DataFrame, series: Series = Series(), preset: Preset = Preset(),
-                          labels: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bucket: str = "1 day") -> DataFrame:
+                          labels: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bucket: str = "1 day",
+                          tasks: int | None = None) -> DataFrame:
     """The same columns as :func:`tickwise.operators.indicators.add_all_features`,
     computed over (key, row block) partitions instead of one partition per key.
 
-    ``series.order`` starts with the time column; further columns break ties.
+    ``series.order`` starts with the time column; further columns break ties. A row takes a few
+    kilobytes in the window stages, so ``tasks`` should grow with the number of rows.
     """
     time_column = series.order[0]
     minimum = min_rows_per_block(preset)
@@ -200,8 +208,8 @@ def add_all_features_long(df: DataFrame, series: Series = Series(), preset: Pres
         raise ValueError(f"rows_per_block must be at least {minimum} for this preset")
     keys = list(series.keys)
     ema_periods = list(dict.fromkeys(list(preset.ema) + [preset.macd_fast, preset.macd_slow]))
-    indexed = with_row_index(df, keys, series.order, bucket)
-    with_ema = add_ema_long(indexed, ema_periods, keys, series.value, rows_per_block)
+    indexed = with_row_index(df, keys, series.order, bucket, tasks)
+    with_ema = add_ema_long(indexed, ema_periods, keys, series.value, rows_per_block, tasks)
     with_ema = with_ema.withColumn("macd_line", F.col(f"ema_{preset.macd_fast}") - F.col(f"ema_{preset.macd_slow}"))
     before = lookback_rows(preset)
     after = max(preset.horizons) if labels else 0
@@ -214,6 +222,7 @@ def add_all_features_long(df: DataFrame, series: Series = Series(), preset: Pres
     )
     spread = with_ema.withColumn("_c", F.explode(F.filter(copies, lambda c: c.isNotNull()))).select(
         "*", F.col("_c._t").alias("_t"), F.col("_c._home").alias("_home")).drop("_c")
+    spread = _spread(spread, tasks, *keys, "_t")
     s = Series(tuple(keys) + ("_t",), ("_i",), series.value)
     first = {}
     first.update(calendar_columns(F.col(time_column)))

@@ -34,10 +34,14 @@ def preset_over(series_df: DataFrame, series: Series = Series(), labels: bool =
     The series is materialized first with a reliable checkpoint in the shared folder,
     which also cuts lineage, so a lost executor during the window stage does not re-run
     the decoding upstream. It is then cut into row blocks, so a key with a long history
-    spreads over many tasks.
+    spreads over many tasks. There is a task for each block's worth of rows, so that the memory
+    of a task does not grow with the table.
     """
-    shared_dir(series_df.sparkSession)
-    return add_all_features_long(series_df.checkpoint(), series, preset=preset, labels=labels, rows_per_block=rows_per_block)
+    spark = series_df.sparkSession
+    shared_dir(spark)
+    stored = series_df.checkpoint()
+    tasks = max(spark.sparkContext.defaultParallelism, stored.count() // rows_per_block + 1)
+    return add_all_features_long(stored, series, preset=preset, labels=labels, rows_per_block=rows_per_block, tasks=tasks)
 
 
 def sma_job(spark: SparkSession, root: str, periods=(3, 6, 12, 24, 72)) -> DataFrame:
