@@ -33,7 +33,7 @@ STEMS = range(4, 9)
 SLICE_ROWS = 2000
 
 
-@lru_cache(maxsize=1 << 17)
+@lru_cache(maxsize=1 << 15)
 def fold(word: str) -> str:
     """Word in plain letters, with ``^`` at each end and in place of other signs."""
     word = unicodedata.normalize("NFKC", word).lower().strip("!?.,;:\"'()[]")
