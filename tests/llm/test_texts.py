@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import bpe, chunks, fingerprints, language_model, ngram_join, packing, passages, personal, sharding, toxicity
@@ -306,3 +308,30 @@ def test_suffixes_are_sorted_within_their_groups():
     found = [(int(groups[i]), text[places[i] : places[i] + 50].tobytes()) for i in order]
     assert found == sorted(found) and sorted(order.tolist()) == list(range(500))
     assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(500)]
+
+
+def test_words_merged_side_by_side_equal_the_library(monkeypatch):
+    # invented words of mixed alphabets, some of them longer than what is merged side by side
+    rng = random.Random(3)
+    letters = [*"theingouraé́ßΣςжя中½²'.,!?$9 \n"] + ["the", "ing", " ", "<|endoftext|>", "<|", "İ", "q" * 40]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 80))) for _ in range(800)]
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    for most in (bpe.SIDE_BY_SIDE, 1):
+        monkeypatch.setattr(bpe, "SIDE_BY_SIDE", most)
+        counts, ids = bpe.WordBpe(bpe.read_vocabulary()).encode_all(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+def test_encoder_keeps_no_words_between_batches():
+    rng = random.Random(5)
+    encoder = bpe.WordBpe(bpe.read_vocabulary())
+    encoder.encode("some words first")
+    tracemalloc.start()
+    for _ in range(5):
+        encoder.encode(prose(rng, 10_000))
+    grown = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert grown < 200_000

@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding with the vocabulary file of a word-level tokenizer.
 
-Each word is a doubly linked list of symbols. A priority queue holds the merge rank of
-every neighbouring pair; the lowest rank is merged first, and entries whose symbols have
-changed meanwhile are skipped. Words repeat, so each worker remembers those it has seen.
+In each word the neighbouring pair with the lowest merge rank is merged first. The distinct
+words of a batch are merged side by side, all those with equally many symbols left at once.
+Very long ones are doubly linked lists with a priority queue of their pairs instead, where
+entries whose symbols have changed meanwhile are skipped. Nothing is kept between batches.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import json
 import os
 import re
 import unicodedata
-from array import array
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -23,13 +25,17 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.common import group_sums, list_array, map_batches, split_words, spread, texts
 
-#: Pieces of text that a worker remembers before it starts anew.
-CACHED_WORDS = 500_000
+#: Most symbols of a piece that is merged side by side with others.
+SIDE_BY_SIDE = 32
+#: Stands for the rank of a pair that is never merged.
+_NEVER = np.iinfo(np.int64).max
 
 #: Unicode white space, which is less than what ``\s`` matches in Python.
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Signs that are a piece of their own after letters.
-_STOPS = frozenset(".,;:!?")
+_STOPS = ".,;:!?"
+#: Words of plain or accented Latin letters, whose lower case is the same in every library.
+_EASY = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_STOPS}]?$"
 
 
 def default_vocabulary() -> str:
@@ -58,12 +64,13 @@ class WordBpe:
             self.pairs[self.vocab[a] << 32 | self.vocab[b]] = rank << 32 | merged
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in [*self.vocab.items(), *self.added.items()]}
-        self.inner = [self.vocab.get(s) for s in byte_symbols()]
-        self.last = [self.vocab.get(s + end) for s in byte_symbols()]
+        self.pair_index = pd.Index(np.array([*self.pairs], np.int64))
+        self.pair_ranks = np.array([*self.pairs.values(), _NEVER], np.int64)  # the last for pairs that are not there
+        self.inner = np.array([self.vocab.get(s, -1) for s in byte_symbols()], np.int32)
+        self.last = np.array([self.vocab.get(s + end, -1) for s in byte_symbols()], np.int32)
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", _SPACE))
         self.special = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
-        self.known = _Cache(self._piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge neighbouring symbols by rank until no known pair is left."""
@@ -93,45 +100,107 @@ class WordBpe:
                 heapq.heappush(queue, (r, h, p))
         return [x for x in ids if x >= 0]
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of one piece: letters, a digit or a run of other signs."""
-        found = piece.encode("utf-8", "replace")
-        symbols = [self.inner[x] for x in found[:-1]]
-        symbols.append(self.last[found[-1]])
-        if None in symbols:
-            symbols = [x for x in symbols if x is not None]
-        return array("i", self.merge(symbols)).tobytes()
-
-    def _plain(self, word: str) -> bytes:
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and merged symbol of each pair, as in ``pairs``."""
+        return self.pair_ranks[self.pair_index.get_indexer((left.astype(np.int64) << 32 | right).ravel())].reshape(left.shape)
+
+    def merge_all(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the symbols of many pieces, which lie in a row; gives new lengths and symbols."""
+        starts, done = np.cumsum(lengths) - lengths, []
+        for i in np.flatnonzero(lengths > SIDE_BY_SIDE).tolist():
+            own = self.merge(symbols[starts[i] : starts[i] + lengths[i]].tolist())
+            done.append((np.array([i]), np.array([own], np.int32)))
+        longest = int(lengths[lengths <= SIDE_BY_SIDE].max(initial=0))
+        pieces, ids, ranks = np.zeros(0, np.int64), np.zeros((0, longest), np.int32), np.zeros((0, max(0, longest - 1)), np.int64)
+        for n in range(longest, 1, -1):
+            # those that had n symbols from the start join those that have n left
+            fresh = np.flatnonzero(lengths == n)
+            own = symbols[starts[fresh, None] + np.arange(n)]
+            pieces, ids = np.concatenate([pieces, fresh]), np.concatenate([ids, own])
+            ranks = np.concatenate([ranks, self.ranks(own[:, :-1], own[:, 1:])])
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            ended, going = np.flatnonzero(best == _NEVER), np.flatnonzero(best != _NEVER)
+            done.append((pieces[ended], ids[ended]))
+            pieces, ids, ranks, at = pieces[going], ids[going], ranks[going], at[going]
+            ids[np.arange(len(at)), at] = best[going] & 0xFFFFFFFF
+            ids = ids[np.arange(n) != at[:, None] + 1].reshape(len(at), n - 1)
+            ranks = ranks[np.arange(n - 1) != at[:, None]].reshape(len(at), n - 2)
+            for side in (at - 1, at):  # the pairs that the merged symbol is now part of
+                row = np.flatnonzero((side >= 0) & (side < n - 2))
+                ranks[row, side[row]] = self.ranks(ids[row, side[row]], ids[row, side[row] + 1])
+        single = np.flatnonzero(lengths == 1)
+        done += [(pieces, ids), (single, symbols[starts[single], None])]
+        merged = np.zeros(len(lengths), np.int64)
+        for places, own in done:
+            merged[places] = own.shape[1]
+        starts, out = np.cumsum(merged) - merged, np.empty(merged.sum(), np.int32)
+        for places, own in done:
+            out[starts[places, None] + np.arange(own.shape[1])] = own
+        return merged, out
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per piece and the ids of all pieces in a row; a special string has a blank before it."""
+        lengths = np.asarray(pc.binary_length(pieces)).astype(np.int64)
+        data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "")[0].as_buffer(), np.uint8)
+        ends = np.cumsum(lengths)
+        symbols = self.inner[data]
+        symbols[ends - 1] = self.last[data[ends - 1]]
+        for i in np.flatnonzero(data[ends - lengths] == 32).tolist():
+            symbols[ends[i] - lengths[i] : ends[i]] = -1
+            symbols[ends[i] - 1] = self.added[pieces[i].as_py()[1:]]
+        known = symbols >= 0
+        return self.merge_all(symbols[known], group_sums(known, lengths))
+
+    def _plain(self, word: str) -> list[str]:
+        """Pieces of a word: letters, a digit or a run of other signs."""
         if not word.isascii():
             word = unicodedata.normalize("NFC", word)
             # letter by letter: no rule depends on a letter's neighbours
             word = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
         else:
             word = word.lower()
-        known = self.known
         if word.isalpha():
-            return known[word]
-        if word[-1:] in _STOPS and word[:-1].isalpha():
-            return known[word[:-1]] + known[word[-1]]
-        return b"".join([known[p] for p in self.pieces.findall(word)])
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a stretch without ASCII white space."""
-        if not self.special.search(word):
-            return self._plain(word)
+            return [word]
+        return self.pieces.findall(word)
+
+    def _marked(self, word: str) -> list[str]:
+        """Pieces of a stretch that holds special strings, each of these with a blank before it."""
         out, at = [], 0
         for m in self.special.finditer(word):
-            out += [self._plain(word[at : m.start()]), np.int32(self.added[m[0]]).tobytes()]
+            out += [*self._plain(word[at : m.start()]), f" {m[0]}"]
             at = m.end()
-        return b"".join([*out, self._plain(word[at:])])
+        return [*out, *self._plain(word[at:])]
+
+    def _split(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Pieces per word, and the pieces of all words in a row."""
+        marked = reduce(np.logical_or, [np.asarray(pc.match_substring(words, s)) for s in self.added], np.zeros(len(words), bool))
+        easy = np.asarray(pc.match_substring_regex(words, _EASY)) & ~marked
+        lower = pc.utf8_lower(words.filter(pa.array(easy)))
+        letters = pc.utf8_rtrim(lower, _STOPS)
+        stopped = np.asarray(pc.binary_length(lower)) > np.asarray(pc.binary_length(letters))
+        stops = pc.utf8_slice_codeunits(lower.filter(pa.array(stopped)), -1)
+        other = zip(words.filter(pa.array(~easy)).to_pylist(), marked[~easy].tolist())
+        other = [self._marked(w) if special else self._plain(w) for w, special in other]
+        counts = np.ones(len(words), np.int64)
+        counts[easy] += stopped
+        counts[~easy] = np.fromiter(map(len, other), np.int64, len(other))
+        # where the pieces of each kind stand, as all words are in one row again
+        starts = np.cumsum(counts) - counts
+        first, last = starts[easy], starts[easy][stopped] + 1
+        order = np.empty(counts.sum(), np.int64)
+        order[first] = np.arange(len(first))
+        order[last] = np.arange(len(last)) + len(first)
+        order[np.repeat(~easy, counts)] = np.arange(len(first) + len(last), len(order))
+        pieces = pa.concat_arrays([letters, stops, pa.array([p for own in other for p in own], pa.string())])
+        return counts, pieces.dictionary_encode(), order
 
     def encode_all(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens per text, and the token ids of all texts in a row."""
         counts, codes, words = split_words(strings)
-        found = [*map(self._word, words.to_pylist())]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        sizes, ids = spread(lengths, np.frombuffer(b"".join(found), np.int32), codes)
+        parts, pieces, order = self._split(words)
+        sizes, ids = spread(*self._encode_pieces(pieces.dictionary), np.asarray(pieces.indices)[order])
+        sizes, ids = spread(group_sums(sizes, parts), ids, codes)
         return group_sums(sizes, counts), ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -144,20 +213,6 @@ class WordBpe:
         return " ".join([strings[i] for i in ids if i in strings])
 
 
-class _Cache(dict):
-    """Remembers what ``make`` returned; starts anew when full, so its size is bounded."""
-
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[key] = value = self.make(key)
-        return value
-
-
 _LOADED: dict[int, WordBpe] = {}
 
 
