@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pytest
@@ -53,3 +54,10 @@ def test_regimes_of_bars(spark):
     assert calm.bars + wild.bars == 299 and abs(calm.bars - 199) <= 3 and calm.volatility < 0.02 < 0.5 < wild.volatility
     assert (got["b", 1].bars, got["b", 1].volatility) == (60, 0.0)
     assert volatility_regimes(df.limit(0)).count() == 0
+
+
+def test_long_steady_series_takes_little_time():
+    changes = np.random.default_rng(8).normal(0, 0.1, 40_000)
+    began = time.process_time()
+    assert regime_ends(changes) == [40_000]
+    assert time.process_time() - began < 8  # trying every start for every end takes far longer

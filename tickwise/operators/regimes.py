@@ -18,30 +18,45 @@ def regime_ends(changes: np.ndarray, least: int = 60, toll: float = 3.0, pairs:
     A regime of m values with mean square v costs ``m ln(v + FLOOR) + toll ln(n)``. Of equally
     cheap cuts the one with fewer regimes counts, then the one with earlier breaks. The best cut up
     to each end builds on those up to earlier ones. A start that is no better than breaking at a
-    later place is given up as soon as a regime can begin there, so few starts are left to try.
+    later place is given up as soon as a regime can begin there. Of the others, only those close to
+    the best one are tried for each end.
     """
     n = len(changes)
     if n < least:
         return []
     squares = np.concatenate([[0], np.cumsum(np.square(changes, dtype=np.longdouble))])  # calm after wild needs the digits
+
+    def price(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        length = np.maximum(end - start, 1)
+        return length * np.log((squares[end] - squares[start]).astype(float) / length + FLOOR)
+
     cost, regimes, begin = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
     until = np.full(n + 1, n)  # the last end that a start is tried for
     starts, at, new = np.zeros(1, np.int64), least, least
     while at <= n:
         starts = starts[until[starts] >= at]
-        ends = np.arange(at, min(at + max(1, min(least, pairs // len(starts))), n + 1))
-        starts = np.append(starts, np.arange(new, ends[-1] - least + 1))
+        ends = np.arange(at, min(at + least, n + 1))
+        # a regime costs no less than its two parts, so a start too far behind the best one here stays behind at all these ends
+        first = cost[starts] + price(starts, np.array([at]))
+        lead = starts[first.argmin()]
+        most = np.max(cost[lead] + price(lead, ends[1:]) - price(ends[:1], ends[1:]), initial=first.min())
+        close = first <= most + 2 * TIE
+        behind, behind_by = starts[~close], first[~close]
+        ends = ends[: max(1, pairs // (least + int(close.sum())))]
+        fresh = np.arange(new, ends[-1] - least + 1)
+        tried, starts = np.append(starts[close], fresh), np.append(starts, fresh)
         at, new = ends[-1] + 1, max(new, ends[-1] - least + 1)
-        length = ends - starts[:, None]
-        mean = (squares[ends] - squares[starts, None]).astype(float) / length
-        total = np.where(length >= least, cost[starts, None] + length * np.log(mean + FLOOR), np.inf)
+        long_enough = ends - tried[:, None] >= least
+        total = np.where(long_enough, cost[tried, None] + price(tried[:, None], ends), np.inf)
         tied = total <= total.min(axis=0) + TIE
-        chosen = np.where(tied, regimes[starts, None], n + 1).argmin(axis=0)
+        chosen = np.where(tied, regimes[tried, None], n + 1).argmin(axis=0)
         cost[ends] = total[chosen, np.arange(len(ends))] + toll * np.log(n)
-        regimes[ends], begin[ends] = regimes[starts[chosen]] + 1, starts[chosen]
-        worse = (total >= cost[ends] - TIE) & (length >= least)
+        regimes[ends], begin[ends] = regimes[tried[chosen]] + 1, tried[chosen]
+        worse = (total >= cost[ends] - TIE) & long_enough
         beaten = worse.any(axis=1)
-        until[starts[beaten]] = np.minimum(until[starts[beaten]], ends[worse[beaten].argmax(axis=1)] + least - 1)
+        until[tried[beaten]] = np.minimum(until[tried[beaten]], ends[worse[beaten].argmax(axis=1)] + least - 1)
+        beaten = behind[behind_by >= cost[ends[0]] - TIE]
+        until[beaten] = np.minimum(until[beaten], ends[0] + least - 1)
     found = [n]
     while begin[found[-1]]:
         found.append(int(begin[found[-1]]))
