@@ -44,6 +44,21 @@ def test_incremental_state_equals_batch(spark):
             assert _close(value, row[name]), (i, name, value, row[name])
 
 
+@pytest.mark.parametrize("missing", [0, 0.02, 0.3])
+def test_bars_taken_together_equal_bars_taken_one_by_one(missing):
+    rng = random.Random(3)
+    prices = [None if rng.random() < missing else rng.choice([0.0, 5.0, rng.uniform(0, 20)]) for _ in range(500)]
+    single, saved, start = FeatureState(Preset()), None, 0
+    for size in (1, 2, 90, 7, 400):
+        together = FeatureState(Preset(), saved)
+        part = prices[start : start + size]
+        found = together.steps([float("nan") if x is None else x for x in part])
+        for i, x in enumerate(part):
+            assert single.step(x) == {name: None if v[i] != v[i] else v[i] for name, v in found.items()}
+        saved, start = together.dump(), start + size
+        assert saved == single.dump()
+
+
 def _bar_rows(rng, symbols=("a", "b", "c"), n=120):
     t0 = dt.datetime(2026, 5, 1)
     rows = []

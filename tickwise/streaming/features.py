@@ -47,35 +47,30 @@ def feature_schema(preset: Preset = Preset(), labelled: bool = False) -> StructT
     return StructType([*BAR_SCHEMA.fields, *more])
 
 
-def _nullable(v):
-    return None if v is None or (isinstance(v, float) and v != v) else float(v)
-
-
 def make_updater(preset: Preset, labelled: bool):
     """The ``applyInPandasWithState`` function: sort each symbol's new bars, skip any
     at or before the last processed bar, step the state, emit feature rows."""
-    names = _value_names(preset, labelled)
-    columns = _BAR_IN + names
+    columns = _BAR_IN + _value_names(preset, labelled)
 
     def update(key, batches, state):
         saved = state.get[0] if state.exists else None
         st = FeatureState(preset, saved)
         parts = [b for b in batches if len(b)]
-        out = []
+        out = pd.DataFrame([], columns=columns)
         if parts:
-            bars = pd.concat(parts, ignore_index=True).sort_values("ts_us", kind="stable")
-            for sym, start, end, price, volume, ts in bars[_BAR_IN].itertuples(index=False, name=None):
-                ts = int(ts)
-                if st.last is not None and ts <= st.last:
-                    continue
-                x = _nullable(price)
-                row = {"symbol": sym, "start_us": int(start), "end_us": int(end), "price": x,
-                       "volume": _nullable(volume), "ts_us": ts}
-                row.update(st.step(x))
-                st.last = ts
-                out.extend(st.hold(row) if labelled else [row])
+            bars = pd.concat(parts, ignore_index=True)[_BAR_IN].sort_values("ts_us", kind="stable")
+            bars = bars.drop_duplicates("ts_us")
+            if st.last is not None:
+                bars = bars[bars["ts_us"] > st.last]
+            if len(bars):
+                bars = bars.reset_index(drop=True)
+                out = pd.concat([bars, pd.DataFrame(st.steps(bars["price"].to_numpy(float)))], axis=1)
+                st.last = int(bars["ts_us"].iloc[-1])
+                if labelled:
+                    rows = out.astype(object).where(out.notna(), None).to_dict("records")
+                    out = pd.DataFrame([r for row in rows for r in st.hold(row)], columns=columns)
         state.update((st.dump(),))
-        yield pd.DataFrame(out, columns=columns)
+        yield out
 
     return update
 
