@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.llm import phrases
 
@@ -32,6 +33,13 @@ def direct(rows, least, most):
     return sorted(out)
 
 
+def direct_counts(strings, least):
+    counts = Counter()
+    for piece in (p.split() for text in strings for p in text.split(".")):
+        counts.update(" ".join(piece[i : i + size]) for size in range(2, 6) for i in range(len(piece) - size + 1))
+    return [(p, a) for p, a in counts.items() if a >= least]
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(4)
@@ -52,6 +60,17 @@ def test_scores_equal_plain_counts(spark, rows, monkeypatch, shard_bytes, bucket
     assert {r[0] for r in found} == {"en", "de", "es", "und"}
 
 
+def test_a_phrase_is_passed_on_once_however_many_shards_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 100)
+    df = spark.createDataFrame([("ka lo mi. ka lo " * 10, "en")] * 20, "text string, lang string").withColumn("doc_id", F.lit(1))
+    shards = phrases.build_shards(df.repartition(4))
+    assert shards.count() > 1
+    numbered = phrases.number_words(spark.createDataFrame([("en", w) for w in ("ka", "lo", "mi")], "lang string, phrase string"))
+    numbers = {r.number: r.phrase for r in numbered.collect()}
+    found = [(" ".join(numbers[i] for i in r.numbers), r.a) for r in phrases.count_phrases(shards, numbered, 100, 1000).collect()]
+    assert sorted(found) == sorted(direct_counts(["ka lo mi. ka lo " * 10] * 20, 100))
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert phrases.collocations(df).collect() == []

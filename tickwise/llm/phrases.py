@@ -6,30 +6,30 @@ places in the shard, sorted by the words that follow, and it holds the word befo
 one word more follow from those of the shorter ones, a word added on the left, and a phrase is
 only looked at if it is frequent in all shards both without its first and without its last word.
 
-Shards first exchange hashes of their phrases with counts, to learn which can be frequent at
-all. Only those are then written out in words and added up exactly.
+Words that are frequent themselves are numbered for the whole corpus, so a phrase is a short row of
+numbers that is the same in every shard. Shards send these with their counts, first for two words
+and then for more, and each phrase found frequent is put into words once, after all is added up.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tickwise.llm.chunks import by_bucket, pack_counts, pack_keys, unpack_counts, unpack_keys, whole_keys
-from tickwise.llm.common import texts, write_and_read
+from tickwise.llm.chunks import pack_counts, runs_of, unpack_counts
+from tickwise.llm.common import list_array, texts, write_and_read
 
 #: Most words of a phrase.
 LONGEST = 5
 #: Bytes of text in a shard; a longer text makes a shard of its own.
 SHARD_BYTES = 16 << 20
-#: Words of the corpus for each bucket of phrase hashes.
+#: Words of the corpus for each bucket of phrases.
 WORDS_PER_BUCKET = 1 << 20
 #: Signs that no phrase spans, and blanks between words.
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
@@ -81,12 +81,15 @@ def word_before(text: np.ndarray) -> np.ndarray:
 
 
 class PhraseIndex:
-    """Ranges of rows for all phrases of a shard; 0 stands for a break and words count from 1."""
+    """Ranges of rows for all phrases of a shard; 0 stands for a break and words count from 1.
 
-    def __init__(self, before: np.ndarray, hashes: np.ndarray):
-        self.first = np.repeat(np.arange(len(hashes) + 1, dtype=np.int32), np.bincount(before, minlength=len(hashes) + 1))
+    ``numbers`` has the number of each word in the whole corpus, and 0 for breaks and rare words.
+    """
+
+    def __init__(self, before: np.ndarray, numbers: np.ndarray):
+        self.first = np.repeat(np.arange(len(numbers), dtype=np.int32), np.bincount(before, minlength=len(numbers)))
         self.forward = stable_order(before)  # row of the next place
-        self.hashes = np.concatenate([np.zeros(1, np.uint64), hashes])
+        self.numbers = numbers
 
     def levels(self) -> Iterator[np.ndarray]:
         """Where the ranges of phrases of two, three and more words begin."""
@@ -98,41 +101,45 @@ class PhraseIndex:
             number = np.cumsum(begins, dtype=np.int32)
             yield np.flatnonzero(begins)
 
-    def words_of(self, rows: np.ndarray, size: int) -> list[np.ndarray]:
-        """Numbers of the ``size`` words from each row on, one array for each place in the phrase."""
-        out = []
-        for _ in range(size):
-            out.append(self.first[rows])
+    def words_of(self, rows: np.ndarray, size: int) -> np.ndarray:
+        """Numbers of the ``size`` words from each row on, a line for each row."""
+        out = np.empty((len(rows), size), np.uint32)
+        for place in range(size):
+            out[:, place] = self.numbers[self.first[rows]]
             rows = self.forward[rows]
         return out
 
-    def keys(self, rows: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of phrases, equal in every shard."""
-        return reduce(lambda key, word: (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + self.hashes[word], self.words_of(rows, size), np.full(len(rows), size, np.uint64))
-
-    def search(self, answers: dict[int, np.ndarray], longest: int, bits: int):
+    def search(self, longest: int, bits: int, pairs: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Phrases of up to ``longest`` words whose shorter parts may all be frequent.
 
-        ``answers`` says of the phrases of a size whether they are frequent. Yields the size,
-        the rows and counts of the phrases that are or may be, and the keys of all asked about, by bucket.
+        ``pairs`` says of those of two words whether they are frequent. Yields the size, and the
+        buckets, words and counts of the phrases, sorted by bucket.
         """
-        frequent = self.first > 0
+        frequent = self.numbers[self.first] > 0
         for size, begins in enumerate(self.levels(), 2):
-            if size > longest:
-                return
             counts = np.diff(begins, append=len(self.first))
             chosen = np.flatnonzero(frequent[begins] & frequent[self.forward[begins]])
-            keys = self.keys(begins[chosen], size)
-            order = stable_order(keys >> np.uint64(1 + len(keys).bit_length()))  # near enough, as buckets are named by the upper bits
-            chosen, keys = chosen[order], whole_keys(keys[order], bits)
-            found = chosen[answers[size]] if size in answers else chosen
-            yield size, begins[found], counts[found], keys
+            words = self.words_of(begins[chosen], size)
+            buckets = buckets_of(words, bits)
+            order = stable_order(buckets)
+            chosen = chosen[order]
+            yield size, buckets[order], words[order], counts[chosen]
+            if size == longest:
+                return
             is_chosen = np.zeros(len(begins), bool)
-            # those of three and more words are asked about at once, so what is known of pairs alone leads on
-            is_chosen[found if size == 2 else chosen] = True
+            # those of three and more words are sent at once, so what is known of pairs alone leads on
+            is_chosen[chosen[pairs] if size == 2 else chosen] = True
             frequent = np.repeat(is_chosen, counts)
 
 
+def buckets_of(words: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket in which each phrase is added up, whatever shard it comes from."""
+    key = np.zeros(len(words), np.uint64)
+    for word in words.T:
+        key = (key ^ key >> np.uint64(29) ^ word) * np.uint64(0x9E3779B97F4A7C15)
+    return (key >> np.uint64(64 - bits)).astype(np.int64)
+
+
 def build_shards(docs: DataFrame) -> DataFrame:
     """Shards of the corpus: their words with language and count, and the word before each place."""
     source = texts(docs, "doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")).select("text", "lang")
@@ -168,72 +175,97 @@ def build_shards(docs: DataFrame) -> DataFrame:
     return write_and_read(source.mapInArrow(run, fields), "phrase-shards")
 
 
-def opened(row: dict) -> PhraseIndex:
-    hashes = [xxhash.xxh3_64_intdigest(f"{lang} {word}") for lang, word in zip(row["langs"], row["words"])]
-    before = np.frombuffer(pa.decompress(row["before"], 4 * row["places"], "zstd"), np.int32)
-    return PhraseIndex(before, np.array(hashes, np.uint64))
+def number_words(words: DataFrame) -> DataFrame:
+    """``words`` with a ``number`` from 1 on for each row, about as large as their count at most."""
+    parts = words.withColumn("part", F.pmod(F.xxhash64("lang", "phrase"), F.lit(256)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("lang", "phrase"))
+    return write_and_read(parts.select("lang", "phrase", ((place - 1) * 256 + F.col("part") + 1).alias("number")), "word-numbers")
 
 
-def frequent_phrases(shards: DataFrame, least: int, words: int) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``a`` of all phrases that occur ``least`` times or more."""
+def count_phrases(shards: DataFrame, numbered: DataFrame, least: int, words: int) -> DataFrame:
+    """``numbers`` of the words and count ``a`` of each phrase that occurs ``least`` times or more, once."""
     bits = max(3, (words // WORDS_PER_BUCKET).bit_length())
-    asked_fields = "bucket long, size long, shard string, keys binary, counts binary"
-    indexes = shards.drop("counts")
+    sent_fields = "bucket long, size long, shard string, words binary, counts binary"
+    local = shards.select("shard", F.posexplode(F.arrays_zip("langs", "words")).alias("at", "w")).select("shard", "at", F.col("w.langs").alias("lang"), F.col("w.words").alias("phrase"))
+    known = local.join(numbered, ["lang", "phrase"]).groupBy("shard").agg(F.collect_list(F.struct("at", "number")).alias("known"))
+    known = write_and_read(known, "shard-words")
+    indexes = shards.select("shard", "places", "before", F.size("words").alias("distinct")).join(known, "shard").groupBy("shard")
+
+    def opened(shard: pa.Table) -> PhraseIndex:
+        row, pairs = shard.drop_columns("known").to_pylist()[0], shard["known"][0].values
+        numbers = np.zeros(row["distinct"] + 1, np.uint32)
+        numbers[np.asarray(pairs.field("at")) + 1] = np.asarray(pairs.field("number"))
+        return PhraseIndex(np.frombuffer(pa.decompress(row["before"], 4 * row["places"], "zstd"), np.int32), numbers)
+
+    def messages(rows: list[tuple]) -> pa.Table:
+        kinds = {"bucket": pa.int64(), "size": pa.int64(), "shard": pa.string(), "words": pa.binary(), "counts": pa.binary()}
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())], [*kinds])
+
+    def sent(shard: pa.Table, sizes: range, pairs: np.ndarray | None = None) -> pa.Table:
+        out = []
+        for size, buckets, words, counts in opened(shard).search(sizes[-1], bits, pairs):
+            if size in sizes:
+                for bucket, p in zip(*runs_of(buckets)):
+                    out.append((int(bucket), size, shard["shard"][0].as_py(), words[p].tobytes(), pack_counts(counts[p])))
+        return messages(out)
+
+    def send_pairs(shard: pa.Table) -> pa.Table:
+        return sent(shard, range(2, 3))
+
+    def send_longer(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(shard) or not len(answers):
+            return messages([])
+        parts = [np.unpackbits(np.frombuffer(r["frequent"], np.uint8), count=r["n"]) for r in answers.sort_by("bucket").to_pylist()]
+        return sent(shard, range(3, LONGEST + 1), np.concatenate(parts).astype(bool))
+
+    def received(bucket: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All phrases of a size in a row with their counts, and how many each shard sent."""
+        words = bucket["words"].to_pylist()
+        lengths = np.array([len(w) // (4 * size) for w in words], np.int64)
+        counts = [unpack_counts(c, n) for c, n in zip(bucket["counts"].to_pylist(), lengths.tolist())]
+        return np.frombuffer(b"".join(words), np.uint32).reshape(-1, size), np.concatenate(counts), lengths
+
+    def add_up_pairs(bucket: pa.Table) -> pa.Table:
+        """An answer for each shard, and the frequent pairs themselves."""
+        words, counts, lengths = received(bucket, 2)
+        pairs, places = np.unique(words.view(np.uint64).ravel(), return_inverse=True)
+        totals = np.bincount(places, counts).astype(np.int64)
+        frequent = totals >= least
+        flags = [np.packbits(p).tobytes() for p in np.split(frequent[places], np.cumsum(lengths)[:-1])]
+        answers = bucket.select(["bucket", "shard"]).append_column("n", pa.array(lengths)).append_column("frequent", pa.array(flags, pa.binary()))
+        return pa.concat_tables([answers, phrases_of(pairs[frequent].view(np.uint32).reshape(-1, 2), totals[frequent])], promote_options="default").select(["bucket", "shard", "n", "frequent", "numbers", "a"])
+
+    def add_up_longer(bucket: pa.Table) -> pa.Table:
+        out = []
+        for size in sorted(set(bucket["size"].to_pylist())):
+            words, counts, _ = received(bucket.filter(pc.field("size") == size), size)
+            names = [f"w{i}" for i in range(size)]
+            totals = pa.table([*map(pa.array, np.ascontiguousarray(words.T)), pa.array(counts)], [*names, "a"])
+            totals = totals.group_by(names, use_threads=False).aggregate([("a", "sum")]).filter(pc.field("a_sum") >= least)
+            out.append(phrases_of(np.stack([totals[n].to_numpy() for n in names], 1), totals["a_sum"].to_numpy()))
+        return pa.concat_tables(out)
 
-    def known(answers: pa.Table) -> dict[int, np.ndarray]:
-        """Whether each phrase that the shard asked about is frequent, by size and in the order of the search."""
-        out = {size: [np.zeros(0, bool)] for size in range(2, LONGEST + 1)}
-        for r in answers.sort_by("bucket").to_pylist():
-            out[r["size"]].append(np.unpackbits(np.frombuffer(r["frequent"], np.uint8), count=r["n"]).astype(bool))
-        return {size: np.concatenate(parts) for size, parts in out.items()}
+    def phrases_of(words: np.ndarray, totals: np.ndarray) -> pa.Table:
+        return pa.table({"numbers": list_array(np.full(len(words), words.shape[1]), words.ravel().astype(np.int32)), "a": pa.array(totals, pa.int64())})
 
-    def ask(shards: pa.Table, answers: dict[int, np.ndarray], longest: int) -> pa.Table:
-        out = []
-        for row in shards.to_pylist():
-            for size, _, counts, keys in opened(row).search(answers, longest, bits):
-                if size not in answers and len(keys):
-                    for bucket, p in zip(*by_bucket(keys, bits)):
-                        out.append((int(bucket), size, row["shard"], pack_keys(keys[p]), pack_counts(counts[p])))
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary())
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], ["bucket", "size", "shard", "keys", "counts"])
-
-    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from ask(pa.Table.from_batches([batch]), {}, 2).to_batches()
-
-    def ask_longer(shards: pa.Table, answers: pa.Table) -> pa.Table:
-        return ask(shards, {2: known(answers)[2]}, LONGEST)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        keys, sizes = unpack_keys(bucket["keys"].to_pylist())
-        counts = np.concatenate([unpack_counts(c, n) for c, n in zip(bucket["counts"].to_pylist(), sizes)])
-        _, places = np.unique(keys, return_inverse=True)
-        frequent = (np.bincount(places, counts) >= least)[places]
-        parts = np.split(frequent, np.cumsum(sizes)[:-1])
-        flags = pa.array([np.packbits(p).tobytes() for p in parts], pa.binary())
-        return bucket.select(["bucket", "size", "shard"]).append_column("n", pa.array(sizes)).append_column("frequent", flags)
-
-    def answered(asked: DataFrame) -> DataFrame:
-        found = asked.groupBy("bucket").applyInArrow(add_up, "bucket long, size long, shard string, n long, frequent binary")
-        return write_and_read(found, "frequent-phrases")
-
-    def write_out(shards: pa.Table, answers: pa.Table) -> pa.Table:
-        out = {"lang": [], "phrase": [], "size": [], "a": []}
-        for row in shards.to_pylist():
-            index = opened(row)
-            for size, rows, counts, _ in index.search(known(answers), LONGEST, bits):
-                numbers = index.words_of(rows, size)
-                out["lang"] += [row["langs"][i - 1] for i in numbers[0].tolist()]
-                out["phrase"] += [" ".join([row["words"][i - 1] for i in p]) for p in zip(*(n.tolist() for n in numbers))]
-                out["size"] += [size] * len(rows)
-                out["a"] += counts.tolist()
-        return pa.table([pa.array(v, t) for v, t in zip(out.values(), (pa.string(), pa.string(), pa.int64(), pa.int64()))], [*out])
-
-    pairs = answered(indexes.mapInArrow(ask_pairs, asked_fields))
-    longer = answered(indexes.groupBy("shard").cogroup(pairs.groupBy("shard")).applyInArrow(ask_longer, asked_fields))
-    answers = pairs.unionByName(longer)
-    counted = indexes.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(write_out, "lang string, phrase string, size long, a long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    pairs = indexes.applyInArrow(send_pairs, sent_fields).groupBy("bucket").applyInArrow(add_up_pairs, "bucket long, shard string, n long, frequent binary, numbers array<int>, a long")
+    pairs = write_and_read(pairs, "frequent-pairs")
+    answers = pairs.where("shard is not null").select("bucket", "shard", "n", "frequent")
+    longer = indexes.cogroup(answers.groupBy("shard")).applyInArrow(send_longer, sent_fields)
+    longer = longer.groupBy("bucket").applyInArrow(add_up_longer, "numbers array<int>, a long")
+    return write_and_read(pairs.where("shard is null").select("numbers", "a").unionByName(longer), "phrase-counts")
+
+
+def frequent_phrases(shards: DataFrame, words: DataFrame, least: int, total: int) -> DataFrame:
+    """``lang``, ``phrase``, ``size`` and ``a`` of all phrases that occur ``least`` times or more.
+
+    ``words`` are those that do so themselves, and ``total`` is the count of all words.
+    """
+    numbered = number_words(words)
+    found = count_phrases(shards, numbered, least, total)
+    spelled = found.select("numbers", "a", F.posexplode("numbers").alias("at", "number")).join(numbered, "number")
+    spelled = spelled.groupBy("numbers", "a").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "phrase"))).alias("words"))
+    return spelled.select("lang", F.array_join("words.phrase", " ").alias("phrase"), F.size("numbers").cast("long").alias("size"), "a")
 
 
 def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:
@@ -255,7 +287,8 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     words = words.groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a"))
     words = write_and_read(words, "words")
     all_words = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    found = write_and_read(frequent_phrases(shards, least, words.agg(F.sum("a")).first()[0] or 0), "phrases")
+    often = words.where(F.col("a") >= least)
+    found = write_and_read(frequent_phrases(shards, often.drop("a"), least, words.agg(F.sum("a")).first()[0] or 0), "phrases")
 
     parts = F.split("phrase", " ")
     cuts = found.select("lang", "phrase", "size", "a", parts.alias("parts"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("size") - 1)).alias("k"))
@@ -264,7 +297,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
         return F.array_join(F.slice("parts", start.cast("int"), length.cast("int")), " ")
 
     cuts = cuts.select("lang", "phrase", "size", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("size")).alias("right"))
-    counts = words.where(F.col("a") >= least).unionByName(found.drop("size"))
+    counts = often.unionByName(found.drop("size"))
     for side, count in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
     cuts = write_and_read(cuts, "phrase-cuts")
