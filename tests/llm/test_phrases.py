@@ -71,6 +71,23 @@ def test_a_phrase_is_passed_on_once_however_many_shards_hold_it(spark, monkeypat
     assert sorted(found) == sorted(direct_counts(["ka lo mi. ka lo " * 10] * 20, 100))
 
 
+def test_shards_send_packed_words_and_bounds_of_rare_phrases(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(1, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000)), "en") for _ in range(40)], "doc_id long, text string, lang string")
+    shards = phrases.build_shards(df.coalesce(1))
+    row = shards.select(F.size("words").alias("words"), F.size("slots").alias("slots"), F.expr("aggregate(slots, 0, (n, s) -> n + length(s.slots) + length(s.counts))").alias("bytes")).first()
+    assert row.words <= 8 and row.slots <= 8, "one message for each bucket, however many words there are"
+    assert row.bytes < 3 * 2 * 40_000, "each phrase of two or three words takes less than three bytes"
+
+
+def test_phrases_count_exactly_whatever_shares_their_slots(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_PER_SLOT", phrases.WORDS_PER_BUCKET)  # nearly all phrases share a slot
+    rng = random.Random(6)
+    rows = [(1, " ".join(rng.choices("abcdefgh", k=200)), "en") for _ in range(20)]
+    found = phrases.collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3), 9, 500).collect()
+    assert sorted(map(tuple, found)) == direct([(t, g) for _, t, g in rows], 9, 500)
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert phrases.collocations(df).collect() == []

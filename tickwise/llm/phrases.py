@@ -3,18 +3,23 @@
 Texts are gathered into shards, and the words of each shard into an index: its rows are all
 places in the shard, sorted by the words that follow, and it holds the word before each place
 (the Burrows-Wheeler transform). A phrase is a range of rows. The ranges of all phrases with
-one word more follow from those of the shorter ones, a word added on the left, and a phrase is
-only looked at if it is frequent in all shards both without its first and without its last word.
+one word more follow from those of the shorter ones, a word added on the left.
+
+Most phrases are rare, so none is sent before a bound of its count is known. Each phrase of two or
+three words falls into one of many slots by a hash, and shards send only how much each of their slots
+holds, which takes about a byte. A phrase can be frequent only if its slot is, and a longer one only
+if this holds for all its parts. Those left are sent and counted exactly.
 
 Words that are frequent themselves are numbered for the whole corpus, so a phrase is a short row of
-numbers that is the same in every shard. Shards send these with their counts, first for two words
-and then for more, and each phrase found frequent is put into words once, after all is added up.
+numbers that is the same in every shard, and each one found frequent is put into words once, after
+all is added up. Whatever passes between shards and the buckets that add up goes in packed messages.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,8 +34,12 @@ from tickwise.llm.common import list_array, texts, write_and_read
 LONGEST = 5
 #: Bytes of text in a shard; a longer text makes a shard of its own.
 SHARD_BYTES = 16 << 20
-#: Words of the corpus for each bucket of phrases.
-WORDS_PER_BUCKET = 1 << 20
+#: Words of the corpus for each bucket of words, slots or phrases.
+WORDS_PER_BUCKET = 1 << 22
+#: Most words of a phrase that has a slot.
+LONGEST_IN_SLOTS = 3
+#: Words of the corpus for each slot.
+WORDS_PER_SLOT = 8
 #: Signs that no phrase spans, and blanks between words.
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 
@@ -80,16 +89,69 @@ def word_before(text: np.ndarray) -> np.ndarray:
     return text[order - 1]
 
 
+def squeeze(data: bytes) -> bytes:
+    """``data`` compressed, with its length in front."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(packed: bytes) -> bytes:
+    """What ``squeeze`` was given."""
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones; most numbers are small, so this compresses well."""
+    return squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers from ``pack_numbers``."""
+    lines = np.frombuffer(expand(packed), np.uint8).reshape(4, -1).T
+    return np.ascontiguousarray(lines).view("<u4").ravel().astype(np.int32)
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as the steps between them."""
+    return pack_numbers(np.diff(numbers, prepend=0))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The numbers from ``pack_sorted``."""
+    return np.cumsum(unpack_numbers(packed), dtype=np.int64)
+
+
+def unpack_words(messages: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """How many words each message has, and all of them in a row with their languages."""
+    lists = pc.split_pattern(pa.array([*map(expand, messages["words"].to_pylist())], pa.binary()), "\n")
+    lengths = np.diff(np.asarray(lists.offsets))
+    langs = messages["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
+    return lengths, pa.table({"lang": langs, "phrase": lists.flatten().view(pa.string())})
+
+
+def join_names(words: pa.Table) -> pa.Array:
+    """Language and word in one; words have no blanks, so no two of these are the same."""
+    return pc.binary_join_element_wise(words["lang"], words["phrase"], " ").combine_chunks()
+
+
+def bucket_bits(words: int) -> int:
+    """Bits of a bucket's number in a corpus of so many words."""
+    return max(3, (words // WORDS_PER_BUCKET).bit_length())
+
+
+def slot_bits() -> int:
+    """Bits of a slot's number within its bucket."""
+    return max(1, WORDS_PER_BUCKET // WORDS_PER_SLOT - 1).bit_length()
+
+
 class PhraseIndex:
     """Ranges of rows for all phrases of a shard; 0 stands for a break and words count from 1.
 
-    ``numbers`` has the number of each word in the whole corpus, and 0 for breaks and rare words.
+    ``before`` has the word before each place, for ``distinct`` words.
     """
 
-    def __init__(self, before: np.ndarray, numbers: np.ndarray):
-        self.first = np.repeat(np.arange(len(numbers), dtype=np.int32), np.bincount(before, minlength=len(numbers)))
+    def __init__(self, before: np.ndarray, distinct: int):
+        self.first = np.repeat(np.arange(distinct + 1, dtype=np.int32), np.bincount(before, minlength=distinct + 1))
         self.forward = stable_order(before)  # row of the next place
-        self.numbers = numbers
 
     def levels(self) -> Iterator[np.ndarray]:
         """Where the ranges of phrases of two, three and more words begin."""
@@ -101,39 +163,36 @@ class PhraseIndex:
             number = np.cumsum(begins, dtype=np.int32)
             yield np.flatnonzero(begins)
 
-    def words_of(self, rows: np.ndarray, size: int) -> np.ndarray:
-        """Numbers of the ``size`` words from each row on, a line for each row."""
+    def words_of(self, rows: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+        """``values`` of the ``size`` words from each row on, a line for each row."""
         out = np.empty((len(rows), size), np.uint32)
         for place in range(size):
-            out[:, place] = self.numbers[self.first[rows]]
+            out[:, place] = values[self.first[rows]]
             rows = self.forward[rows]
         return out
 
-    def search(self, longest: int, bits: int, pairs: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Phrases of up to ``longest`` words whose shorter parts may all be frequent.
+    def search(self, longest: int, words: np.ndarray, keep: Callable[[np.ndarray, int], np.ndarray] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Phrases of up to ``longest`` words whose shorter parts are all kept.
 
-        ``pairs`` says of those of two words whether they are frequent. Yields the size, and the
-        buckets, words and counts of the phrases, sorted by bucket.
+        ``words`` says which words are kept, and ``keep`` which phrases, given their rows and size.
+        Yields the size, and a row and the count of each phrase.
         """
-        frequent = self.numbers[self.first] > 0
+        kept = words[self.first]
         for size, begins in enumerate(self.levels(), 2):
             counts = np.diff(begins, append=len(self.first))
-            chosen = np.flatnonzero(frequent[begins] & frequent[self.forward[begins]])
-            words = self.words_of(begins[chosen], size)
-            buckets = buckets_of(words, bits)
-            order = stable_order(buckets)
-            chosen = chosen[order]
-            yield size, buckets[order], words[order], counts[chosen]
+            chosen = np.flatnonzero(kept[begins] & kept[self.forward[begins]])
+            if keep:
+                chosen = chosen[keep(begins[chosen], size)]
+            yield size, begins[chosen], counts[chosen]
             if size == longest:
                 return
             is_chosen = np.zeros(len(begins), bool)
-            # those of three and more words are sent at once, so what is known of pairs alone leads on
-            is_chosen[chosen[pairs] if size == 2 else chosen] = True
-            frequent = np.repeat(is_chosen, counts)
+            is_chosen[chosen] = True
+            kept = np.repeat(is_chosen, counts)
 
 
-def buckets_of(words: np.ndarray, bits: int) -> np.ndarray:
-    """The bucket in which each phrase is added up, whatever shard it comes from."""
+def hash_phrases(words: np.ndarray, bits: int) -> np.ndarray:
+    """A number of so many bits for each phrase, the same in whatever shard it is."""
     key = np.zeros(len(words), np.uint64)
     for word in words.T:
         key = (key ^ key >> np.uint64(29) ^ word) * np.uint64(0x9E3779B97F4A7C15)
@@ -141,8 +200,30 @@ def buckets_of(words: np.ndarray, bits: int) -> np.ndarray:
 
 
 def build_shards(docs: DataFrame) -> DataFrame:
-    """Shards of the corpus: their words with language and count, and the word before each place."""
+    """Shards of the corpus: the word before each place, and messages on their words and slots."""
     source = texts(docs, "doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")).select("text", "lang")
+    bits = bucket_bits((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6)  # a word and its blank, roughly
+    in_bucket = slot_bits()
+
+    def word_messages(words: pa.Array, langs: np.ndarray, names: list[str], buckets: np.ndarray, counts: np.ndarray) -> list[dict]:
+        """One for each bucket and language; the words are sorted by language."""
+        order = stable_order(buckets)
+        langs, buckets, counts = langs[order], buckets[order], counts[order]
+        runs = runs_of(buckets * len(names) + langs)[1]
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([*(r.start for r in runs), len(words)], pa.int32()), words.take(pa.array(order))), "\n").cast(pa.binary())
+        return [
+            {"bucket": int(buckets[r.start]), "at": r.start, "lang": names[langs[r.start]], "words": squeeze(w.as_py()), "counts": squeeze(pack_counts(counts[r]))}
+            for r, w in zip(runs, joined)
+        ]
+
+    def slot_messages(index: PhraseIndex, hashes: np.ndarray) -> list[dict]:
+        """One for each bucket, with its slots that the shard uses."""
+        found = [(hash_phrases(index.words_of(rows, size, hashes), bits + in_bucket), counts) for size, rows, counts in index.search(LONGEST_IN_SLOTS, np.arange(len(hashes)) > 0)]
+        slots, counts = map(np.concatenate, zip(*found))
+        order = stable_order(slots)
+        slots, counts = slots[order], counts[order]
+        buckets, runs = runs_of(slots >> in_bucket)
+        return [{"bucket": b, "slots": pack_sorted(slots[r] & (1 << in_bucket) - 1), "counts": squeeze(pack_counts(counts[r]))} for b, r in zip(buckets.tolist(), runs)]
 
     def shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
@@ -153,12 +234,22 @@ def build_shards(docs: DataFrame) -> DataFrame:
         order = stable_order(both)
         numbers, distinct = ranks_of(order, both), both[order][np.diff(both[order], prepend=-1) != 0]
         counts = np.bincount(numbers, minlength=len(distinct))
+        names, spelled = langs.dictionary.to_pylist(), coded.dictionary.cast(pa.binary()).to_pylist()
+        starts = [zlib.crc32(name.encode() + b" ") for name in names]
+        hashes = np.array([0, *(zlib.crc32(spelled[w], starts[g]) for g, w in zip(*(a.tolist() for a in np.divmod(distinct, known))))], np.uint32)
+        buckets = (hashes[1:] >> 32 - bits).astype(np.int64)
         text = np.zeros(len(numbers) + int(after_break.sum()) + 1, np.int32)
         text[np.arange(len(numbers)) + np.cumsum(after_break)] = numbers + 1
-        packed = pa.compress(word_before(text).tobytes(), "zstd", asbytes=True)
-        row = {"words": coded.dictionary.take(pa.array(distinct % known)), "langs": langs.dictionary.take(pa.array(distinct // known)), "counts": pa.array(counts, pa.int64())}
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), v) for v in row.values()]
-        return pa.record_batch([pa.array([uuid.uuid4().hex]), *lists, pa.array([len(text)]), pa.array([packed], pa.binary())], ["shard", *row, "places", "before"])
+        before = word_before(text)
+        row = {
+            "shard": uuid.uuid4().hex,
+            "bits": bits,
+            "buckets": pack_numbers(buckets),
+            "before": pack_numbers(before),
+            "words": word_messages(coded.dictionary.take(pa.array(distinct % known)), distinct // known, names, buckets, counts),
+            "slots": slot_messages(PhraseIndex(before, len(distinct)), hashes),
+        }
+        return pa.RecordBatch.from_pylist([row], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -171,10 +262,28 @@ def build_shards(docs: DataFrame) -> DataFrame:
         if size:
             yield shard(held)
 
-    fields = "shard string, words array<string>, langs array<string>, counts array<long>, places long, before binary"
+    of_words = {"bucket": pa.int64(), "at": pa.int64(), "lang": pa.string(), "words": pa.binary(), "counts": pa.binary()}
+    of_slots = {"bucket": pa.int64(), "slots": pa.binary(), "counts": pa.binary()}
+    lists = {k: pa.list_(pa.struct([*v.items()])) for k, v in (("words", of_words), ("slots", of_slots))}
+    schema = pa.schema({"shard": pa.string(), "bits": pa.int64(), "buckets": pa.binary(), "before": pa.binary(), **lists})
+    fields = """shard string, bits long, buckets binary, before binary,
+        words array<struct<bucket: long, at: long, lang: string, words: binary, counts: binary>>,
+        slots array<struct<bucket: long, slots: binary, counts: binary>>"""
     return write_and_read(source.mapInArrow(run, fields), "phrase-shards")
 
 
+def count_words(shards: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and count ``a`` of all words."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        lengths, words = unpack_words(bucket)
+        counts = [unpack_counts(expand(c), n) for c, n in zip(bucket["counts"].to_pylist(), lengths.tolist())]
+        totals = words.append_column("a", pa.array(np.concatenate(counts))).group_by(["lang", "phrase"], use_threads=False).aggregate([("a", "sum")])
+        return totals.select(["lang", "phrase", "a_sum"]).rename_columns(["lang", "phrase", "a"])
+
+    return shards.select(F.explode("words").alias("w")).select("w.*").groupBy("bucket").applyInArrow(add_up, "lang string, phrase string, a long")
+
+
 def number_words(words: DataFrame) -> DataFrame:
     """``words`` with a ``number`` from 1 on for each row, about as large as their count at most."""
     parts = words.withColumn("part", F.pmod(F.xxhash64("lang", "phrase"), F.lit(256)).cast("int"))
@@ -184,76 +293,79 @@ def number_words(words: DataFrame) -> DataFrame:
 
 def count_phrases(shards: DataFrame, numbered: DataFrame, least: int, words: int) -> DataFrame:
     """``numbers`` of the words and count ``a`` of each phrase that occurs ``least`` times or more, once."""
-    bits = max(3, (words // WORDS_PER_BUCKET).bit_length())
-    sent_fields = "bucket long, size long, shard string, words binary, counts binary"
-    local = shards.select("shard", F.posexplode(F.arrays_zip("langs", "words")).alias("at", "w")).select("shard", "at", F.col("w.langs").alias("lang"), F.col("w.words").alias("phrase"))
-    known = local.join(numbered, ["lang", "phrase"]).groupBy("shard").agg(F.collect_list(F.struct("at", "number")).alias("known"))
-    known = write_and_read(known, "shard-words")
-    indexes = shards.select("shard", "places", "before", F.size("words").alias("distinct")).join(known, "shard").groupBy("shard")
-
-    def opened(shard: pa.Table) -> PhraseIndex:
-        row, pairs = shard.drop_columns("known").to_pylist()[0], shard["known"][0].values
-        numbers = np.zeros(row["distinct"] + 1, np.uint32)
-        numbers[np.asarray(pairs.field("at")) + 1] = np.asarray(pairs.field("number"))
-        return PhraseIndex(np.frombuffer(pa.decompress(row["before"], 4 * row["places"], "zstd"), np.int32), numbers)
-
-    def messages(rows: list[tuple]) -> pa.Table:
-        kinds = {"bucket": pa.int64(), "size": pa.int64(), "shard": pa.string(), "words": pa.binary(), "counts": pa.binary()}
-        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())], [*kinds])
-
-    def sent(shard: pa.Table, sizes: range, pairs: np.ndarray | None = None) -> pa.Table:
+    bits, in_bucket = bucket_bits(words), slot_bits()
+    first = shards.select("bits").first()
+    shard_bits = first.bits if first else bits
+
+    def number(sent: pa.Table, known: pa.Table) -> pa.Table:
+        """Number and hash of each word that a shard sent, 0 for rare ones."""
+        lengths, names = unpack_words(sent)
+        at = np.asarray(pc.index_in(join_names(names), join_names(known)).fill_null(len(known)))
+        columns = []
+        for name in ("number", "hash"):
+            values = np.append(np.asarray(known[name]), 0).astype(np.uint32)[at]
+            columns.append(pa.array([squeeze(v.tobytes()) for v in np.split(values, np.cumsum(lengths)[:-1])][: len(sent)], pa.binary()))
+        return pa.table([sent["shard"], sent["at"], *columns], ["shard", "at", "numbers", "hashes"])
+
+    def find_full(bucket: pa.Table) -> pa.Table:
+        """Slots of each shard that hold ``least`` phrases or more in all shards together."""
+        totals = np.zeros(1 << in_bucket, np.int64)
+        sent = [unpack_sorted(s) for s in bucket["slots"].to_pylist()]
+        for slots, counts in zip(sent, bucket["counts"].to_pylist()):
+            np.add.at(totals, slots, unpack_counts(expand(counts), len(slots)))
+        full = [pack_sorted(np.unique(s[totals[s] >= least])) for s in sent]
+        return pa.table([bucket["shard"], bucket["bucket"], pa.array(full, pa.binary())], ["shard", "at", "slots"])
+
+    def send(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        """Phrases of a shard that may be frequent, with their counts, for the buckets that add them up."""
         out = []
-        for size, buckets, words, counts in opened(shard).search(sizes[-1], bits, pairs):
-            if size in sizes:
-                for bucket, p in zip(*runs_of(buckets)):
-                    out.append((int(bucket), size, shard["shard"][0].as_py(), words[p].tobytes(), pack_counts(counts[p])))
-        return messages(out)
-
-    def send_pairs(shard: pa.Table) -> pa.Table:
-        return sent(shard, range(2, 3))
-
-    def send_longer(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(shard) or not len(answers):
-            return messages([])
-        parts = [np.unpackbits(np.frombuffer(r["frequent"], np.uint8), count=r["n"]) for r in answers.sort_by("bucket").to_pylist()]
-        return sent(shard, range(3, LONGEST + 1), np.concatenate(parts).astype(bool))
-
-    def received(bucket: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All phrases of a size in a row with their counts, and how many each shard sent."""
-        words = bucket["words"].to_pylist()
-        lengths = np.array([len(w) // (4 * size) for w in words], np.int64)
-        counts = [unpack_counts(c, n) for c, n in zip(bucket["counts"].to_pylist(), lengths.tolist())]
-        return np.frombuffer(b"".join(words), np.uint32).reshape(-1, size), np.concatenate(counts), lengths
-
-    def add_up_pairs(bucket: pa.Table) -> pa.Table:
-        """An answer for each shard, and the frequent pairs themselves."""
-        words, counts, lengths = received(bucket, 2)
-        pairs, places = np.unique(words.view(np.uint64).ravel(), return_inverse=True)
-        totals = np.bincount(places, counts).astype(np.int64)
-        frequent = totals >= least
-        flags = [np.packbits(p).tobytes() for p in np.split(frequent[places], np.cumsum(lengths)[:-1])]
-        answers = bucket.select(["bucket", "shard"]).append_column("n", pa.array(lengths)).append_column("frequent", pa.array(flags, pa.binary()))
-        return pa.concat_tables([answers, phrases_of(pairs[frequent].view(np.uint32).reshape(-1, 2), totals[frequent])], promote_options="default").select(["bucket", "shard", "n", "frequent", "numbers", "a"])
-
-    def add_up_longer(bucket: pa.Table) -> pa.Table:
+        if len(shard) and len(answers):
+            answers = answers.sort_by("at")
+            of_words, of_slots = answers.filter(pc.field("slots").is_null()), answers.filter(pc.field("slots").is_valid())
+            buckets = unpack_numbers(shard["buckets"][0].as_py())
+            numbers, hashes = np.zeros((2, len(buckets) + 1), np.uint32)
+            for values, column in ((numbers, "numbers"), (hashes, "hashes")):
+                values[stable_order(buckets) + 1] = np.frombuffer(b"".join(map(expand, of_words[column].to_pylist())), np.uint32)
+            full = [unpack_sorted(s) + (b << in_bucket) for b, s in zip(of_slots["at"].to_pylist(), of_slots["slots"].to_pylist())]
+            full = np.concatenate([*full, [1 << 62]])
+            index = PhraseIndex(unpack_numbers(shard["before"][0].as_py()), len(buckets))
+
+            def keep(rows: np.ndarray, size: int) -> np.ndarray:
+                if size > LONGEST_IN_SLOTS:
+                    return np.ones(len(rows), bool)
+                slots = hash_phrases(index.words_of(rows, size, hashes), shard_bits + in_bucket)
+                return full[np.searchsorted(full, slots)] == slots
+
+            for size, rows, counts in index.search(LONGEST, numbers > 0, keep):
+                phrases = index.words_of(rows, size, numbers)
+                buckets = hash_phrases(phrases, bits)
+                order = np.lexsort((*phrases.T[::-1], buckets))
+                for bucket, p in zip(*runs_of(buckets[order])):
+                    out.append((int(bucket), size, squeeze(phrases[order[p]].T.tobytes()), squeeze(pack_counts(counts[order[p]]))))
+        kinds = {"bucket": pa.int64(), "size": pa.int64(), "words": pa.binary(), "counts": pa.binary()}
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds.values())], [*kinds])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
         out = []
         for size in sorted(set(bucket["size"].to_pylist())):
-            words, counts, _ = received(bucket.filter(pc.field("size") == size), size)
+            sent = bucket.filter(pc.field("size") == size)
+            words = [np.frombuffer(expand(w), np.uint32).reshape(size, -1) for w in sent["words"].to_pylist()]
+            counts = [unpack_counts(expand(c), w.shape[1]) for c, w in zip(sent["counts"].to_pylist(), words)]
             names = [f"w{i}" for i in range(size)]
-            totals = pa.table([*map(pa.array, np.ascontiguousarray(words.T)), pa.array(counts)], [*names, "a"])
+            totals = pa.table([*map(pa.array, np.concatenate(words, 1)), pa.array(np.concatenate(counts))], [*names, "a"])
             totals = totals.group_by(names, use_threads=False).aggregate([("a", "sum")]).filter(pc.field("a_sum") >= least)
-            out.append(phrases_of(np.stack([totals[n].to_numpy() for n in names], 1), totals["a_sum"].to_numpy()))
+            found = np.stack([totals[n].to_numpy() for n in names], 1).astype(np.int32)
+            out.append(pa.table({"numbers": list_array(np.full(len(found), size), found.ravel()), "a": totals["a_sum"]}))
         return pa.concat_tables(out)
 
-    def phrases_of(words: np.ndarray, totals: np.ndarray) -> pa.Table:
-        return pa.table({"numbers": list_array(np.full(len(words), words.shape[1]), words.ravel().astype(np.int32)), "a": pa.array(totals, pa.int64())})
-
-    pairs = indexes.applyInArrow(send_pairs, sent_fields).groupBy("bucket").applyInArrow(add_up_pairs, "bucket long, shard string, n long, frequent binary, numbers array<int>, a long")
-    pairs = write_and_read(pairs, "frequent-pairs")
-    answers = pairs.where("shard is not null").select("bucket", "shard", "n", "frequent")
-    longer = indexes.cogroup(answers.groupBy("shard")).applyInArrow(send_longer, sent_fields)
-    longer = longer.groupBy("bucket").applyInArrow(add_up_longer, "numbers array<int>, a long")
-    return write_and_read(pairs.where("shard is null").select("numbers", "a").unionByName(longer), "phrase-counts")
+    hashed = numbered.withColumn("hash", F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")))
+    hashed = hashed.withColumn("bucket", F.shiftright("hash", 32 - shard_bits))
+    sent = shards.select("shard", F.explode("words").alias("w")).select("shard", "w.bucket", "w.at", "w.lang", "w.words")
+    known = sent.groupBy("bucket").cogroup(hashed.groupBy("bucket")).applyInArrow(number, "shard string, at long, numbers binary, hashes binary")
+    full = shards.select("shard", F.explode("slots").alias("s")).select("shard", "s.*").groupBy("bucket").applyInArrow(find_full, "shard string, at long, slots binary")
+    answers = known.unionByName(full, allowMissingColumns=True)
+    found = shards.select("shard", "buckets", "before").groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(send, "bucket long, size long, words binary, counts binary")
+    return write_and_read(found.groupBy("bucket").applyInArrow(add_up, "numbers array<int>, a long"), "phrase-counts")
 
 
 def frequent_phrases(shards: DataFrame, words: DataFrame, least: int, total: int) -> DataFrame:
@@ -283,9 +395,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     columns are not used.
     """
     shards = build_shards(docs)
-    words = shards.select(F.explode(F.arrays_zip("langs", "words", "counts")).alias("w"))
-    words = words.groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a"))
-    words = write_and_read(words, "words")
+    words = write_and_read(count_words(shards), "words")
     all_words = words.groupBy("lang").agg(F.sum("a").alias("n"))
     often = words.where(F.col("a") >= least)
     found = write_and_read(frequent_phrases(shards, often.drop("a"), least, words.agg(F.sum("a")).first()[0] or 0), "phrases")
