@@ -76,7 +76,7 @@ def test_shards_send_packed_words_and_bounds_of_rare_phrases(spark):
     df = spark.createDataFrame([(1, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000)), "en") for _ in range(40)], "doc_id long, text string, lang string")
     shards = phrases.build_shards(df.coalesce(1))
     row = shards.select(F.size("words").alias("words"), F.size("slots").alias("slots"), F.expr("aggregate(slots, 0, (n, s) -> n + length(s.slots) + length(s.counts))").alias("bytes")).first()
-    assert row.words <= 8 and row.slots <= 8, "one message for each bucket, however many words there are"
+    assert row.words <= 8 and row.slots <= 16, "one message for each bucket and size, however many words there are"
     assert row.bytes < 3 * 2 * 40_000, "each phrase of two or three words takes less than three bytes"
 
 

@@ -62,6 +62,19 @@ def read_words(strings: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, owner, np.diff(breaks, prepend=-1) > 0
 
 
+def number_words_of_shard(strings: list[bytes], langs: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The places of a shard, 0 for a break, and the count, word and language of each number from 1 on."""
+    words, owner, after_break = read_words(strings)
+    coded = words.dictionary_encode()
+    known = max(1, len(coded.dictionary))
+    both = np.asarray(langs.indices, np.int64)[owner] * known + np.asarray(coded.indices, np.int64)
+    order = stable_order(both)
+    numbers, distinct = ranks_of(order, both), both[order][np.diff(both[order], prepend=-1) != 0]
+    text = np.zeros(len(numbers) + int(after_break.sum()) + 1, np.int32)
+    text[np.arange(len(numbers)) + np.cumsum(after_break)] = numbers + 1
+    return text, np.bincount(numbers, minlength=len(distinct)), coded.dictionary.take(pa.array(distinct % known)), distinct // known
+
+
 def stable_order(numbers: np.ndarray) -> np.ndarray:
     """Places sorted by their number, equal ones as they stand; sorts numbers and places in one."""
     bits = len(numbers).bit_length()
@@ -195,8 +208,11 @@ def hash_phrases(words: np.ndarray, bits: int) -> np.ndarray:
     """A number of so many bits for each phrase, the same in whatever shard it is."""
     key = np.zeros(len(words), np.uint64)
     for word in words.T:
-        key = (key ^ key >> np.uint64(29) ^ word) * np.uint64(0x9E3779B97F4A7C15)
-    return (key >> np.uint64(64 - bits)).astype(np.int64)
+        key ^= key >> np.uint64(29)
+        key ^= word
+        key *= np.uint64(0x9E3779B97F4A7C15)
+    key >>= np.uint64(64 - bits)
+    return key.view(np.int64)
 
 
 def build_shards(docs: DataFrame) -> DataFrame:
@@ -217,37 +233,33 @@ def build_shards(docs: DataFrame) -> DataFrame:
         ]
 
     def slot_messages(index: PhraseIndex, hashes: np.ndarray) -> list[dict]:
-        """One for each bucket, with its slots that the shard uses."""
-        found = [(hash_phrases(index.words_of(rows, size, hashes), bits + in_bucket), counts) for size, rows, counts in index.search(LONGEST_IN_SLOTS, np.arange(len(hashes)) > 0)]
-        slots, counts = map(np.concatenate, zip(*found))
-        order = stable_order(slots)
-        slots, counts = slots[order], counts[order]
-        buckets, runs = runs_of(slots >> in_bucket)
-        return [{"bucket": b, "slots": pack_sorted(slots[r] & (1 << in_bucket) - 1), "counts": squeeze(pack_counts(counts[r]))} for b, r in zip(buckets.tolist(), runs)]
+        """One for each bucket and size of phrases, with the slots that the shard uses."""
+        out = []
+        for size, rows, counts in index.search(LONGEST_IN_SLOTS, np.arange(len(hashes)) > 0):
+            slots = hash_phrases(index.words_of(rows, size, hashes), bits + in_bucket)
+            order = stable_order(slots)
+            slots, counts = slots[order], counts[order]
+            for bucket, p in zip(*runs_of(slots >> in_bucket)):
+                out.append({"bucket": int(bucket), "slots": pack_sorted(slots[p] & (1 << in_bucket) - 1), "counts": squeeze(pack_counts(counts[p]))})
+        return out
 
     def shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        words, owner, after_break = read_words(table["text"].cast(pa.large_binary()).to_pylist())
-        coded, langs = words.dictionary_encode(), table["lang"].combine_chunks().dictionary_encode()
-        known = max(1, len(coded.dictionary))
-        both = np.asarray(langs.indices, np.int64)[owner] * known + np.asarray(coded.indices, np.int64)
-        order = stable_order(both)
-        numbers, distinct = ranks_of(order, both), both[order][np.diff(both[order], prepend=-1) != 0]
-        counts = np.bincount(numbers, minlength=len(distinct))
-        names, spelled = langs.dictionary.to_pylist(), coded.dictionary.cast(pa.binary()).to_pylist()
+        langs = table["lang"].combine_chunks().dictionary_encode()
+        text, counts, words, lang = number_words_of_shard(table["text"].cast(pa.large_binary()).to_pylist(), langs)
+        names = langs.dictionary.to_pylist()
         starts = [zlib.crc32(name.encode() + b" ") for name in names]
-        hashes = np.array([0, *(zlib.crc32(spelled[w], starts[g]) for g, w in zip(*(a.tolist() for a in np.divmod(distinct, known))))], np.uint32)
+        hashes = np.zeros(len(words) + 1, np.uint32)
+        hashes[1:] = np.fromiter((zlib.crc32(w.as_buffer(), starts[g]) for w, g in zip(words.cast(pa.binary()), lang)), np.uint32, len(words))
         buckets = (hashes[1:] >> 32 - bits).astype(np.int64)
-        text = np.zeros(len(numbers) + int(after_break.sum()) + 1, np.int32)
-        text[np.arange(len(numbers)) + np.cumsum(after_break)] = numbers + 1
         before = word_before(text)
         row = {
             "shard": uuid.uuid4().hex,
             "bits": bits,
             "buckets": pack_numbers(buckets),
             "before": pack_numbers(before),
-            "words": word_messages(coded.dictionary.take(pa.array(distinct % known)), distinct // known, names, buckets, counts),
-            "slots": slot_messages(PhraseIndex(before, len(distinct)), hashes),
+            "words": word_messages(words, lang, names, buckets, counts),
+            "slots": slot_messages(PhraseIndex(before, len(words)), hashes),
         }
         return pa.RecordBatch.from_pylist([row], schema)
 
@@ -327,7 +339,7 @@ def count_phrases(shards: DataFrame, numbered: DataFrame, least: int, words: int
             for values, column in ((numbers, "numbers"), (hashes, "hashes")):
                 values[stable_order(buckets) + 1] = np.frombuffer(b"".join(map(expand, of_words[column].to_pylist())), np.uint32)
             full = [unpack_sorted(s) + (b << in_bucket) for b, s in zip(of_slots["at"].to_pylist(), of_slots["slots"].to_pylist())]
-            full = np.concatenate([*full, [1 << 62]])
+            full = np.sort(np.concatenate([*full, [1 << 62]]))
             index = PhraseIndex(unpack_numbers(shard["before"][0].as_py()), len(buckets))
 
             def keep(rows: np.ndarray, size: int) -> np.ndarray:
